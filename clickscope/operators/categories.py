@@ -51,12 +51,9 @@ def category_action_counts(actions: DataFrame) -> DataFrame:
     )
 
 
-RANK_ORDER = (
-    F.desc("click_count"),
-    F.desc("order_count"),
-    F.desc("pay_count"),
-    F.asc("category_id"),
-)
+def rank_order() -> list:
+    """Clicks, orders, payments descending, then category id ascending."""
+    return [F.desc("click_count"), F.desc("order_count"), F.desc("pay_count"), F.asc("category_id")]
 
 
 def top_categories(counts: DataFrame, n: int = 10) -> DataFrame:
@@ -65,9 +62,9 @@ def top_categories(counts: DataFrame, n: int = 10) -> DataFrame:
     ``orderBy().limit()`` plans a distributed top-k: each partition keeps n
     rows, so the final ranking sees at most n rows per partition.
     """
-    top = counts.orderBy(*RANK_ORDER).limit(n)
+    top = counts.orderBy(*rank_order()).limit(n)
     return top.select(
-        F.row_number().over(Window.orderBy(*RANK_ORDER)).alias("rank"),
+        F.row_number().over(Window.orderBy(*rank_order())).alias("rank"),
         "category_id",
         "click_count",
         "order_count",
@@ -122,7 +119,7 @@ def area_top_categories(
     counts = _kind_counts(joined, "area", "category_id", weight="n").where(
         F.col("click_count") > 0
     )
-    w = Window.partitionBy("area").orderBy(*RANK_ORDER)
+    w = Window.partitionBy("area").orderBy(*rank_order())
     return (
         counts.withColumn("rank", F.row_number().over(w))
         .where(F.col("rank") <= F.lit(n))

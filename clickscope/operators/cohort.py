@@ -94,4 +94,4 @@ def cohort_actions(
     if use_time_range and (params.start_time or params.end_time):
         actions = filter_time_range(actions, params, load_delay_days)
     cohort = filter_user_cohort(users, params).select("user_id")
-    return actions.join(cohort, "user_id", "left_semi")
+    return actions.join(cohort, "user_id", "left_semi").select(*actions.columns)

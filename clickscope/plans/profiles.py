@@ -39,6 +39,18 @@ where try_strptime(action_time, '%Y-%m-%d %H:%M:%S') is not null
 group by 1, 2
 """
 
+SEARCH_KEYWORD_RANKING_SQL = """
+with k as (select try_strptime(action_time, '%Y-%m-%d %H:%M:%S')::date as day,
+                  lower(regexp_replace(search_keyword, '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g'))
+                    as keyword
+           from user_visit_action where search_keyword is not null),
+c as (select day, keyword, count(*) as searches from k
+      where day is not null and keyword <> '' group by 1, 2)
+select day, keyword, searches, rank from (
+  select *, (row_number() over (partition by day order by searches desc, keyword))::int as rank
+  from c) where rank <= 10
+"""
+
 
 def user_activity_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sessions, actions by kind and active span per user."""

@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from clickscope.operators import categories, cohort, ingest, pages, products, sampling, sessions
 from clickscope.operators.areas import user_areas
 from clickscope.operators import text as text_ops
+from clickscope.plans.products import AREA_LEVEL_SQL, PRODUCT_STATUS_LABELS_SQL
+from clickscope.plans.sessions import SESSION_AGGR_STAT_SQL
+from clickscope.plans.text import WORD_COUNT_SQL
 from clickscope.session import new_run_folder
 from clickscope.sinks.tables import read_task_result, stamp_task, write_task_result
 from clickscope.sources.tables import Tables
@@ -44,6 +47,123 @@ PAGE_SPLIT_CONVERT_RATE = "page_split_convert_rate"
 HOT_GOODS_INFO = "hot_goods_info"
 
 
+_COHORT_USERS_SQL = """
+with p as (select task_param::json as j from task where task_id = {task_id})
+select u.* from user_info u, p
+where (json_type(j, '$.ages') is null or json_type(j, '$.ages') = 'NULL'
+       or u.age between json_extract(j, '$.ages[0]')::int and json_extract(j, '$.ages[1]')::int)
+  and (coalesce(json_array_length(j, '$.genders'), 0) = 0
+       or list_contains(from_json(json_extract(j, '$.genders'), '["VARCHAR"]'), u.sex))
+  and (coalesce(json_array_length(j, '$.professionals'), 0) = 0
+       or list_contains(from_json(json_extract(j, '$.professionals'), '["VARCHAR"]'), u.professional))
+  and (coalesce(json_array_length(j, '$.cities'), 0) = 0
+       or list_contains(from_json(json_extract(j, '$.cities'), '["VARCHAR"]'), u.city))
+"""
+
+_TIME_RANGE_SQL = """
+with p as (select task_param::json as j from task where task_id = {task_id})
+select a.* from user_visit_action a, p
+where try_strptime(a.action_time, '%Y-%m-%d %H:%M:%S') is not null
+  and (json_extract_string(j, '$.start_time') is null
+       or try_strptime(a.action_time, '%Y-%m-%d %H:%M:%S')
+          >= json_extract_string(j, '$.start_time')::timestamp)
+  and (json_extract_string(j, '$.end_time') is null
+       or try_strptime(a.action_time, '%Y-%m-%d %H:%M:%S')
+          <= json_extract_string(j, '$.end_time')::timestamp)
+"""
+
+_COHORT_ACTIONS_SQL = """
+select * from ({time_range}) a
+where a.user_id in (select user_id from ({cohort}) c)
+"""
+
+_HOT_PRODUCTS_SQL = """
+with c as (select ci.area, ci.city_name, a.click_product_id as product_id
+           from ({actions}) a join user_info u on a.user_id = u.user_id
+           join city_info ci on u.city = ci.city_name
+           where a.click_product_id is not null),
+g as (select area, product_id, count(*) as click_count,
+             array_to_string(list_sort(list_distinct(list(city_name))), ',') as city_names
+      from c group by area, product_id),
+j as (select g.*, p.product_name, p.product_status from g
+      join ({labels}) p on g.product_id = p.product_id)
+select {task_id}::bigint as task_id, area, {level} as area_level, product_id, city_names,
+       click_count, product_name, product_status
+from (select *, row_number() over (partition by area order by click_count desc, product_id) rk
+      from j) where rk <= 3
+"""
+
+
+def hot_products_sql(task_id: int, use_cohort: bool) -> str:
+    """Reference SQL of a task's top three products per area."""
+    time_range = _TIME_RANGE_SQL.format(task_id=task_id)
+    actions = (
+        _COHORT_ACTIONS_SQL.format(
+            time_range=time_range, cohort=_COHORT_USERS_SQL.format(task_id=task_id)
+        )
+        if use_cohort
+        else time_range
+    )
+    return _HOT_PRODUCTS_SQL.format(
+        actions=actions, labels=PRODUCT_STATUS_LABELS_SQL, task_id=task_id, level=AREA_LEVEL_SQL
+    )
+
+
+FILTER_USER_COHORT_SQL = _COHORT_USERS_SQL.format(task_id=DEFAULT_SESSION_TASK)
+FILTER_TIME_RANGE_SQL = _TIME_RANGE_SQL.format(task_id=DEFAULT_PAGE_TASK)
+COHORT_ACTIONS_SQL = _COHORT_ACTIONS_SQL.format(
+    time_range=_TIME_RANGE_SQL.format(task_id=DEFAULT_COHORT_TASK),
+    cohort=_COHORT_USERS_SQL.format(task_id=DEFAULT_COHORT_TASK),
+)
+COHORT_HOT_PRODUCTS_SQL = hot_products_sql(DEFAULT_COHORT_TASK, use_cohort=True)
+HOT_PRODUCTS_JOB_SQL = hot_products_sql(DEFAULT_HOT_GOODS_TASK, use_cohort=False)
+
+SESSION_ANALYSIS_JOB_SQL = f"""
+select {DEFAULT_SESSION_TASK}::bigint as task_id, * from (
+  {SESSION_AGGR_STAT_SQL.replace(
+      "from user_visit_action",
+      "from (select * from user_visit_action where user_id in (select user_id from ("
+      + _COHORT_USERS_SQL.format(task_id=DEFAULT_SESSION_TASK) + ") c))")})
+"""
+
+PAGE_CONVERSION_JOB_SQL = f"""
+with a as ({_COHORT_ACTIONS_SQL.format(
+    time_range=_TIME_RANGE_SQL.format(task_id=DEFAULT_PAGE_TASK),
+    cohort=_COHORT_USERS_SQL.format(task_id=DEFAULT_PAGE_TASK))}),
+f as (select unnest(from_json(json_extract(task_param, '$.page_flow'), '["BIGINT"]')) as page_id,
+             generate_subscripts(from_json(json_extract(task_param, '$.page_flow'), '["BIGINT"]'), 1)
+               as pos
+      from task where task_id = {DEFAULT_PAGE_TASK}),
+v as (select f.pos, f.page_id, (select count(*) from a where a.page_id = f.page_id) as views from f),
+r as (select x.pos as step, x.page_id as from_page, y.page_id as to_page,
+             coalesce(y.views / nullif(x.views, 0), 0.0) as rate
+      from v x join v y on y.pos = x.pos + 1)
+select {DEFAULT_PAGE_TASK}::bigint as task_id,
+       string_agg(from_page || '_' || to_page || '=' || round(rate::decimal(38, 10), 4)::decimal(38, 4)::varchar,
+                  '|' order by step) as convert_rate
+from r
+"""
+
+WORD_COUNT_JOB_SQL = WORD_COUNT_SQL
+
+INGEST_USER_VISIT_ACTION_SQL = """
+select try_strptime(action_time, '%Y-%m-%d %H:%M:%S')::date as date, user_id, session_id, page_id,
+       try_strptime(action_time, '%Y-%m-%d %H:%M:%S') as action_time, search_keyword,
+       click_category_id, click_product_id,
+       list_sort(list_distinct(list_filter(list_transform(string_split(order_category_ids, ','),
+         lambda x: try_cast(trim(x) as bigint)), lambda x: x is not null))) as order_category_ids,
+       list_sort(list_distinct(list_filter(list_transform(string_split(order_product_ids, ','),
+         lambda x: try_cast(trim(x) as bigint)), lambda x: x is not null))) as order_product_ids,
+       list_sort(list_distinct(list_filter(list_transform(string_split(pay_category_ids, ','),
+         lambda x: try_cast(trim(x) as bigint)), lambda x: x is not null))) as pay_category_ids,
+       list_sort(list_distinct(list_filter(list_transform(string_split(pay_product_ids, ','),
+         lambda x: try_cast(trim(x) as bigint)), lambda x: x is not null))) as pay_product_ids,
+       date <> strftime(try_strptime(action_time, '%Y-%m-%d %H:%M:%S'), '%Y-%m-%d') as late
+from user_visit_action
+where try_strptime(action_time, '%Y-%m-%d %H:%M:%S') is not null
+"""
+
+
 def _output(spark: SparkSession, output_dir: str | None, label: str) -> str:
     return output_dir.rstrip("/") if output_dir else new_run_folder(spark, label)
 
@@ -77,7 +197,8 @@ def cohort_actions(
     return cohort.cohort_actions(t.actions(), t.users(), load_task_params(t.tasks(), task_id))
 
 
-def _hot_products(t: Tables, params, use_cohort: bool) -> DataFrame:
+def hot_products_result(t: Tables, params, use_cohort: bool) -> DataFrame:
+    """Top three products per area in the task's time range, stamped with the task."""
     actions = cohort.filter_time_range(t.actions(), params)
     if use_cohort:
         actions = cohort.cohort_actions(actions, t.users(), params, use_time_range=False)
@@ -90,7 +211,7 @@ def cohort_hot_products(
 ) -> DataFrame:
     """Top three products per area from the clicks of a task's cohort in range."""
     t = Tables(spark, tables_dir)
-    return _hot_products(t, load_task_params(t.tasks(), task_id), use_cohort=True)
+    return hot_products_result(t, load_task_params(t.tasks(), task_id), use_cohort=True)
 
 
 def hot_products_job(
@@ -103,7 +224,7 @@ def hot_products_job(
     t = Tables(spark, tables_dir)
     params = load_task_params(t.tasks(), task_id)
     out = _output(spark, output_dir, "hot-products")
-    write_task_result(_hot_products(t, params, use_cohort=False), f"{out}/{HOT_GOODS_INFO}", task_id)
+    write_task_result(hot_products_result(t, params, use_cohort=False), f"{out}/{HOT_GOODS_INFO}", task_id)
     return read_task_result(spark, f"{out}/{HOT_GOODS_INFO}").where(F.col("task_id") == task_id)
 
 

@@ -178,3 +178,24 @@ class ChangeLog:
 
 def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
+
+
+def upsert_into(table: VersionedTable, updates: DataFrame, keys: Sequence[str]) -> int:
+    """Write a new version where ``updates`` replace or add rows by key."""
+    return table.write(merge_upsert(table.read(), updates, keys))
+
+
+def refresh_groups(table: VersionedTable, replacement: DataFrame, group_keys: Sequence[str]) -> int:
+    """Write a new version where every group in ``replacement`` is replaced whole."""
+    return table.write(replace_groups(table.read(), replacement, group_keys))
+
+
+def append_absent(spark: SparkSession, path: str, candidates: DataFrame, keys: Sequence[str]) -> None:
+    """Append the candidates whose key the table at ``path`` lacks.
+
+    Existing rows are never changed or removed, and running it again with
+    the same candidates appends nothing.
+    """
+    current = spark.read.parquet(path)
+    fresh = new_rows_only(current, candidates.select(*current.columns), keys)
+    fresh.write.mode("append").parquet(path)
