@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickscope.functions.times import ad_batch_end, ad_batch_id, epoch_ms_to_ts
+from clickscope.operators.joins import broadcast_if_small
 
 # Daily clicks on one ad above which a user is treated as a click-fraud account.
 DEFAULT_CLICK_LIMIT = 100
@@ -127,8 +128,11 @@ def listed_users(blacklist: DataFrame) -> DataFrame:
 
 
 def exclude_blacklisted(clicks: DataFrame, blacklist: DataFrame) -> DataFrame:
-    """Clicks of users not on the blacklist; a listed user loses every ad."""
-    return clicks.join(listed_users(blacklist), "user_id", "left_anti").select(
+    """Clicks of users not on the blacklist; a listed user loses every ad.
+
+    A blacklist within the broadcast bound is shipped to every task.
+    """
+    return clicks.join(broadcast_if_small(listed_users(blacklist)), "user_id", "left_anti").select(
         *clicks.columns
     )
 
@@ -285,11 +289,13 @@ def with_removed_flag(
 ) -> DataFrame:
     """Add ``batch_id`` and ``removed``: the user was listed before the click's batch.
 
-    The listed users are far fewer than the clicks; adaptive execution
-    broadcasts them when small and shuffles otherwise.
+    The listed users are far fewer than the clicks; they are broadcast
+    when within the bound and shuffled otherwise.
     """
     batched = with_batch(clicks)
-    listed = live_blacklist(batched, blacklist, limit).withColumn("_listed", F.lit(True))
+    listed = broadcast_if_small(
+        live_blacklist(batched, blacklist, limit).withColumn("_listed", F.lit(True)), persist=True
+    )
     removed = (
         F.when(F.col("_listed").isNull(), F.lit(False))
         .when(F.col("listed_batch").isNull(), F.lit(True))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickscope.functions.ids import id_list
+from clickscope.operators.joins import broadcast_if_small
 
 CLICK, ORDER, PAY = "click", "order", "pay"
 
@@ -75,9 +76,10 @@ def top_categories(counts: DataFrame, n: int = 10) -> DataFrame:
 def category_session_clicks(actions: DataFrame, top: DataFrame) -> DataFrame:
     """Click rows per (category, session) for the given top categories.
 
-    ``top`` holds at most n rows (n is the ranking size), so it is broadcast.
+    ``top`` holds at most n rows (n is the ranking size); its size is checked
+    before it is broadcast.
     """
-    ids = F.broadcast(top.select("category_id"))
+    ids = broadcast_if_small(top.select("category_id"), persist=True)
     clicks = actions.where(F.col("click_category_id").isNotNull()).select(
         F.col("click_category_id").alias("category_id"), "session_id"
     )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from clickscope.functions.numbers import floor_div
 from clickscope.functions.times import format_action_time, parse_action_time, utc_hour
+from clickscope.operators.joins import broadcast_bounded, broadcast_if_small
 from clickscope.sources.tables import ACTION_SCHEMA
 
 DEFAULT_SAMPLE_SIZE = 1000
@@ -70,7 +71,9 @@ def sample_actions_by_hour(
     buckets_per_hour = F.greatest(
         F.lit(1), F.ceil(F.col("action_count") / F.lit(_TARGET_BUCKET_ROWS))
     ).cast("long")
-    hour_info = quota.select("hour", "action_count", "quota", buckets_per_hour.alias("_nb"))
+    hour_info = broadcast_if_small(
+        quota.select("hour", "action_count", "quota", buckets_per_hour.alias("_nb")), persist=True
+    )
     rows = rows.join(hour_info.select("hour", "_nb"), "hour", "inner").withColumn(
         "_b", F.pmod(F.col("_h"), F.col("_nb"))
     )
@@ -97,10 +100,10 @@ def sample_actions_by_hour(
     ).select("hour", "_b", (F.col("_pos") - F.col("_start") + 1).alias("_rn"), "draw")
     order = [F.col("_h")] + [F.col(c).asc_nulls_first() for c in cols]
     needed = located.select("hour", "_b").distinct()
-    numbered = rows.join(F.broadcast(needed), ["hour", "_b"], "left_semi").withColumn(
+    numbered = rows.join(broadcast_bounded(needed, n), ["hour", "_b"], "left_semi").withColumn(
         "_rn", F.row_number().over(Window.partitionBy("hour", "_b").orderBy(*order))
     )
-    picked = numbered.join(F.broadcast(located), ["hour", "_b", "_rn"], "inner")
+    picked = numbered.join(broadcast_bounded(located, n), ["hour", "_b", "_rn"], "inner")
     return picked.select("hour", "session_id", "action_time", "search_keyword")
 
 
@@ -164,7 +167,7 @@ def sample_sessions_by_hour(
         F.col("_rank") <= F.lit(n)
     )
     return (
-        ranked.join(F.broadcast(quotas.select("hour", "quota")), "hour")
+        ranked.join(broadcast_if_small(quotas.select("hour", "quota"), persist=True), "hour")
         .where(F.col("_rank") <= F.col("quota"))
         .select("hour", "session_id")
     )
@@ -173,10 +176,10 @@ def sample_sessions_by_hour(
 def session_random_extract(actions: DataFrame, sampled: DataFrame) -> DataFrame:
     """First and last time and distinct keywords of each sampled session.
 
-    ``sampled`` holds at most n session ids (the sample size), so it is
-    broadcast into a semi join.
+    ``sampled`` holds at most n session ids (the sample size); its size is
+    checked before it is broadcast into a semi join.
     """
-    ids = F.broadcast(sampled.select("session_id"))
+    ids = broadcast_if_small(sampled.select("session_id"), persist=True)
     rows = actions.join(ids, "session_id", "left_semi").select(
         "session_id", parse_action_time().alias("ts"), "search_keyword"
     )
@@ -191,7 +194,7 @@ def session_random_extract(actions: DataFrame, sampled: DataFrame) -> DataFrame:
 
 def session_detail(actions: DataFrame, sampled: DataFrame) -> DataFrame:
     """Every action of the sampled sessions, all columns but ``date``."""
-    ids = F.broadcast(sampled.select("session_id"))
+    ids = broadcast_if_small(sampled.select("session_id"), persist=True)
     return actions.join(ids, "session_id", "left_semi").select(
         *[f.name for f in ACTION_SCHEMA.fields if f.name != "date"]
     )
