@@ -77,5 +77,5 @@ def page_transition_rank(transitions: DataFrame, damping: float = 0.85) -> DataF
     """PageRank of pages, edges weighted by the number of moves."""
     edges = transitions.groupBy(
         F.col("from_page").alias("src"), F.col("to_page").alias("dst")
-    ).agg(F.count(F.lit(1)).alias("weight"))
+    ).agg(F.sum("moves").alias("weight"))
     return page_rank(edges, damping=damping)

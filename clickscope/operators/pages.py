@@ -7,10 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickscope.functions.numbers import floor_div
 from clickscope.functions.times import parse_action_time
 
 DEFAULT_PAGE_FLOW: tuple[int, ...] = (1, 2, 3, 4, 5, 6, 7, 8, 9)
 
+# Length in seconds of the time chunks in which a session's rows are ordered.
+CHUNK_SECONDS = 60
+
 
 def flow_pages(spark: SparkSession, flow: Sequence[int]) -> DataFrame:
     """Distinct pages of a flow as a one-column DataFrame."""
@@ -96,27 +100,61 @@ def ordered_page_rows(actions: DataFrame) -> DataFrame:
 
 
 def page_transitions(actions: DataFrame) -> DataFrame:
-    """(session_id, from_page, to_page): each row and the next in its session.
+    """(session_id, from_page, to_page, moves): each row and the next in its session.
 
     Rows are ordered by time, then page; repeated rows and self-moves count.
-    Only three narrow columns enter the per-session sort.
+    Equal (time, page) rows of a session are first collapsed into one key
+    with a repeat count (map-side combined), as k such rows make k - 1
+    self-moves and one move onwards. The keys are then ordered a chunk of
+    ``CHUNK_SECONDS`` at a time, so a session holding a large share of all
+    rows is spread over many tasks, each sorting at most that many seconds of
+    distinct pages. The last key of each chunk is joined to the first key of
+    the session's next chunk through a small per-chunk table.
+
+    A session may appear in several rows for the same move; ``moves`` sums
+    to the number of transitions.
     """
-    rows = ordered_page_rows(actions)
-    w = Window.partitionBy("session_id").orderBy("ts", "page_id")
-    return (
-        rows.select(
-            "session_id",
-            F.col("page_id").alias("from_page"),
-            F.lead("page_id").over(w).alias("to_page"),
+    chunk = floor_div(F.unix_seconds("ts"), F.lit(CHUNK_SECONDS)).alias("chunk")
+    keys = (
+        ordered_page_rows(actions)
+        .groupBy("session_id", chunk, "ts", "page_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    in_chunk = Window.partitionBy("session_id", "chunk").orderBy("ts", "page_id")
+    within = keys.select(
+        "session_id",
+        "chunk",
+        "page_id",
+        "n",
+        F.lead("page_id").over(in_chunk).alias("next_page"),
+        (F.row_number().over(in_chunk) == 1).alias("_head"),
+    )
+    next_heads = within.where("_head").select(
+        "session_id",
+        "chunk",
+        F.lead("page_id").over(Window.partitionBy("session_id").orderBy("chunk")).alias(
+            "next_head"
+        ),
+    )
+    to_page = F.coalesce("next_page", "next_head")
+    onward = F.when(to_page.isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("long")
+    moves = F.inline(
+        F.array(
+            F.struct(F.col("page_id").alias("to_page"), (F.col("n") - 1).alias("moves")),
+            F.struct(to_page.alias("to_page"), onward.alias("moves")),
         )
-        .where(F.col("to_page").isNotNull())
+    )
+    return (
+        within.join(next_heads, ["session_id", "chunk"], "left")
+        .select("session_id", F.col("page_id").alias("from_page"), moves)
+        .where(F.col("moves") > 0)
     )
 
 
 def page_transition_counts(transitions: DataFrame) -> DataFrame:
     """Moves and distinct sessions per (from_page, to_page)."""
     return transitions.groupBy("from_page", "to_page").agg(
-        F.count(F.lit(1)).alias("moves"),
+        F.sum("moves").cast("long").alias("moves"),
         F.count_distinct("session_id").alias("sessions"),
     )
 
@@ -138,7 +176,7 @@ def session_page_funnel(actions: DataFrame, flow: Sequence[int]) -> DataFrame:
         page_transitions(actions)
         .where(F.col("from_page").isin(pages) & F.col("to_page").isin(pages))
         .groupBy("from_page", "to_page")
-        .agg(F.count(F.lit(1)).alias("moves"))
+        .agg(F.sum("moves").alias("moves"))
     )
     return (
         flow_steps(spark, pages)
