@@ -83,11 +83,14 @@ def _run_counts(
     clicks = _click_stream(spark, tables_dir)
     if clean:
         clicks = sc.clean_click_stream(clicks, Tables(spark, tables_dir).ad_blacklist())
-    sink = ChangeLog(spark, f"{out}/counts", list(spec.names))
+    partition_by = "date" if "date" in spec.names else None
+    sink = ChangeLog(spark, f"{out}/counts", list(spec.names), partition_by=partition_by)
     top_sink = None
     on_batch = None
     if top_n is not None:
-        top_sink = ChangeLog(spark, f"{out}/top", ["date", "province", "ad_id"], ["date", "province"])
+        top_sink = ChangeLog(
+            spark, f"{out}/top", ["date", "province", "ad_id"], ["date", "province"], "date"
+        )
         on_batch = sc.province_top_refresher(sink, top_sink, top_n)
     query = sc.start_count_query(
         sc.running_counts(clicks, spec), sink, f"{out}/_checkpoint", _REPLAY, on_batch

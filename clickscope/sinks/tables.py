@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -126,9 +126,15 @@ class ChangeLog:
 
     With ``group_keys`` the log holds whole groups instead: the table is every
     row of the latest batch of each group, which replaces groups as a unit.
+
+    With ``partition_by`` (a key column, such as the day) the log is stored
+    in one folder per value, and readers that name the values they need
+    (``parts``) scan only those folders. A micro-batch touches few days, so
+    its reads stay the size of those days however long the log grows.
     """
 
     BATCH = "_batch_id"
+    PART = "_part"
 
     def __init__(
         self,
@@ -136,18 +142,32 @@ class ChangeLog:
         path: str,
         keys: Sequence[str],
         group_keys: Sequence[str] | None = None,
+        partition_by: str | None = None,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.group_keys = list(group_keys) if group_keys else None
+        self.partition_by = partition_by
 
-    def append(self, df: DataFrame, batch_id: int) -> None:
-        df.withColumn(self.BATCH, F.lit(batch_id).cast("long")).write.mode("append").parquet(
-            self.path
-        )
+    def _folder_name(self, value: Column) -> Column:
+        # A letter in front keeps folder names from being read back as numbers or dates.
+        return F.concat(F.lit("v"), value.cast("string"))
 
-    def _log(self, before_batch: int | None) -> DataFrame | None:
+    def append(self, df: DataFrame, batch_id: int) -> None:
+        out = df.withColumn(self.BATCH, F.lit(batch_id).cast("long"))
+        if self.partition_by is None:
+            out.write.mode("append").parquet(self.path)
+            return
+        out.withColumn(self.PART, self._folder_name(F.col(self.partition_by))).write.mode(
+            "append"
+        ).partitionBy(self.PART).parquet(self.path)
+
+    def parts_of(self, df: DataFrame) -> list:
+        """Distinct values of the partition column in ``df``, such as a micro-batch's days."""
+        return [r[0] for r in df.select(self.partition_by).distinct().collect()]
+
+    def _log(self, before_batch: int | None, parts: Sequence | None = None) -> DataFrame | None:
         try:
             log = self.spark.read.parquet(self.path)
         except Exception as exc:
@@ -156,14 +176,23 @@ class ChangeLog:
             raise
         if before_batch is not None:
             log = log.where(F.col(self.BATCH) < F.lit(before_batch))
+        if parts is not None and self.partition_by is not None:
+            named = [self._folder_name(F.lit(v)) for v in parts if v is not None]
+            keep = F.col(self.PART).isin(*named) if named else F.lit(False)
+            if any(v is None for v in parts):
+                keep = keep | F.col(self.PART).isNull()
+            log = log.where(keep)
         return log
 
-    def current(self, before_batch: int | None = None) -> DataFrame | None:
-        """The table as of the last batch before ``before_batch`` (or now)."""
-        log = self._log(before_batch)
+    def current(self, before_batch: int | None = None, parts: Sequence | None = None) -> DataFrame | None:
+        """The table as of the last batch before ``before_batch`` (or now).
+
+        ``parts`` limits the result to those values of the partition column.
+        """
+        log = self._log(before_batch, parts)
         if log is None:
             return None
-        cols = [c for c in log.columns if c != self.BATCH]
+        cols = [c for c in log.columns if c not in (self.BATCH, self.PART)]
         if self.group_keys:
             latest = log.groupBy(*self.group_keys).agg(F.max(self.BATCH).alias("_latest"))
             rows = log.join(latest, self.group_keys).where(F.col(self.BATCH) == F.col("_latest"))

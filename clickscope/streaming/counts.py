@@ -107,7 +107,10 @@ def province_top_refresher(
 
     def refresh(changed: DataFrame, batch_id: int) -> None:
         touched = changed.select("date", "province").distinct()
-        totals = geo_sink.current(before_batch=batch_id + 1).join(touched, ["date", "province"], "left_semi")
+        parts = geo_sink.parts_of(changed) if geo_sink.partition_by else None
+        totals = geo_sink.current(before_batch=batch_id + 1, parts=parts).join(
+            touched, ["date", "province"], "left_semi"
+        )
         top = ads.province_top_ads(ads.sum_to_province(totals), n)
         top_sink.append(top, batch_id)
 

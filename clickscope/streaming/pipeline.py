@@ -52,12 +52,14 @@ class AdTables:
     spark: SparkSession
     root: str
 
-    def _log(self, name: str, keys, group_keys=None) -> ChangeLog:
-        return ChangeLog(self.spark, f"{self.root.rstrip('/')}/{name}", keys, group_keys)
+    def _log(self, name: str, keys, group_keys=None, partition_by=None) -> ChangeLog:
+        return ChangeLog(
+            self.spark, f"{self.root.rstrip('/')}/{name}", keys, group_keys, partition_by
+        )
 
     @property
     def user_counts(self) -> ChangeLog:
-        return self._log(AD_USER_CLICK_COUNT, ["date", "user_id", "ad_id"])
+        return self._log(AD_USER_CLICK_COUNT, ["date", "user_id", "ad_id"], partition_by="date")
 
     @property
     def blacklist(self) -> ChangeLog:
@@ -65,15 +67,17 @@ class AdTables:
 
     @property
     def geo_counts(self) -> ChangeLog:
-        return self._log(AD_STAT, ["date", "province", "city", "ad_id"])
+        return self._log(AD_STAT, ["date", "province", "city", "ad_id"], partition_by="date")
 
     @property
     def province_top3(self) -> ChangeLog:
-        return self._log(AD_PROVINCE_TOP3, ["date", "province", "ad_id"], ["date", "province"])
+        return self._log(
+            AD_PROVINCE_TOP3, ["date", "province", "ad_id"], ["date", "province"], "date"
+        )
 
     @property
     def trend(self) -> ChangeLog:
-        return self._log(AD_CLICK_TREND, ["date", "ad_id", "minute"])
+        return self._log(AD_CLICK_TREND, ["date", "ad_id", "minute"], partition_by="date")
 
     @property
     def clean_clicks(self) -> ChangeLog:
@@ -143,9 +147,21 @@ def process_click_batch(
                 "ad_id",
             )
         )
+        # The days, dates and hours this micro-batch touches: the only parts of
+        # the count logs it reads. Clean clicks are a subset, so the same lists
+        # bound their reads too.
+        touched = clicks.select(
+            ads.day_key().alias("day"), ads.date_key().alias("date"), ads.hour_key().alias("hour")
+        ).distinct().collect()
+        days = sorted({r.day for r in touched}, key=str)
+        dates = sorted({r.date for r in touched}, key=str)
+        hours = sorted({r.hour for r in touched}, key=str)
+
         keys = ["date", "user_id", "ad_id"]
         batch_counts = ads.user_ad_counts(clicks)
-        prior_counts = _touching(tables.user_counts.current(before_batch=batch_id), batch_counts, keys)
+        prior_counts = _touching(
+            tables.user_counts.current(before_batch=batch_id, parts=days), batch_counts, keys
+        )
         tables.user_counts.append(_add_counts(prior_counts, batch_counts, keys), batch_id)
 
         listed_before = tables.blacklist.current(before_batch=batch_id)
@@ -177,18 +193,22 @@ def process_click_batch(
 
             geo_keys = ["date", "province", "city", "ad_id"]
             geo_batch = ads.geo_ad_counts(clean)
-            geo_prior = _touching(tables.geo_counts.current(before_batch=batch_id), geo_batch, geo_keys)
+            geo_prior = _touching(
+                tables.geo_counts.current(before_batch=batch_id, parts=dates), geo_batch, geo_keys
+            )
             tables.geo_counts.append(_add_counts(geo_prior, geo_batch, geo_keys), batch_id)
 
-            touched = geo_batch.select("date", "province").distinct()
-            totals = tables.geo_counts.current(before_batch=batch_id + 1).join(
-                touched, ["date", "province"], "left_semi"
+            touched_groups = geo_batch.select("date", "province").distinct()
+            totals = tables.geo_counts.current(before_batch=batch_id + 1, parts=dates).join(
+                touched_groups, ["date", "province"], "left_semi"
             )
             tables.province_top3.append(ads.province_top_ads(ads.sum_to_province(totals)), batch_id)
 
             trend_keys = ["date", "ad_id", "minute"]
             trend_batch = ads.ad_minute_trend(clean)
-            trend_prior = _touching(tables.trend.current(before_batch=batch_id), trend_batch, trend_keys)
+            trend_prior = _touching(
+                tables.trend.current(before_batch=batch_id, parts=hours), trend_batch, trend_keys
+            )
             tables.trend.append(_add_counts(trend_prior, trend_batch, trend_keys), batch_id)
         finally:
             clean.unpersist()

@@ -79,6 +79,24 @@ def test_change_log_latest_row_and_replay(spark):
     assert _rows(log.current(before_batch=1), "k", "n") == [(1, 1), (2, 1)]
 
 
+def test_partitioned_change_log_reads_only_named_parts(spark):
+    schema = "date string, k int, n int"
+    log = ChangeLog(spark, _folder(spark, "plog"), ["date", "k"], partition_by="date")
+    log.append(spark.createDataFrame([("20240101", 1, 1), ("2024-01-02", 1, 2), (None, 2, 1)], schema), 0)
+    log.append(spark.createDataFrame([("20240101", 1, 5)], schema), 1)
+    assert log.current().columns == ["date", "k", "n"]
+    everything = {(r.date, r.k): r.n for r in log.current().collect()}
+    assert everything == {("20240101", 1): 5, ("2024-01-02", 1): 2, (None, 2): 1}
+    one_day = log.current(parts=["20240101"])
+    assert {(r.date, r.k): r.n for r in one_day.collect()} == {("20240101", 1): 5}
+    assert {(r.date, r.k) for r in log.current(parts=[None]).collect()} == {(None, 2)}
+    assert log.current(parts=[]).count() == 0
+    assert log.current(before_batch=1, parts=["20240101"]).first().n == 1
+    plan = one_day._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(_part" in plan
+    assert sorted(log.parts_of(spark.createDataFrame([("a", 1, 1), ("a", 2, 1), ("b", 1, 1)], schema))) == ["a", "b"]
+
+
 def test_pure_merges(spark):
     cur = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
     new = spark.createDataFrame([(2, "B"), (3, "C")], "k int, v string")
