@@ -84,7 +84,9 @@ def _run_counts(
     if clean:
         clicks = sc.clean_click_stream(clicks, Tables(spark, tables_dir).ad_blacklist())
     partition_by = "date" if "date" in spec.names else None
-    sink = ChangeLog(spark, f"{out}/counts", list(spec.names), partition_by=partition_by)
+    sink = ChangeLog(
+        spark, f"{out}/counts", list(spec.names), partition_by=partition_by, partition_chars=8
+    )
     top_sink = None
     on_batch = None
     if top_n is not None:

@@ -128,9 +128,12 @@ class ChangeLog:
     row of the latest batch of each group, which replaces groups as a unit.
 
     With ``partition_by`` (a key column, such as the day) the log is stored
-    in one folder per value, and readers that name the values they need
-    (``parts``) scan only those folders. A micro-batch touches few days, so
-    its reads stay the size of those days however long the log grows.
+    in one folder per value, or per leading ``partition_chars`` characters of
+    it (the day of a yyyyMMddHH hour key), and readers that name the values
+    they need (``parts``) scan only those folders. A micro-batch touches few
+    days, so its reads stay the size of those days however long the log
+    grows. Each append is rebalanced on the folder, so a folder gets about
+    one file per append while adaptive execution splits one that is too big.
     """
 
     BATCH = "_batch_id"
@@ -143,25 +146,30 @@ class ChangeLog:
         keys: Sequence[str],
         group_keys: Sequence[str] | None = None,
         partition_by: str | None = None,
+        partition_chars: int | None = None,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.group_keys = list(group_keys) if group_keys else None
         self.partition_by = partition_by
+        self.partition_chars = partition_chars
 
     def _folder_name(self, value: Column) -> Column:
+        text = value.cast("string")
+        if self.partition_chars:
+            text = F.substring(text, 1, self.partition_chars)
         # A letter in front keeps folder names from being read back as numbers or dates.
-        return F.concat(F.lit("v"), value.cast("string"))
+        return F.concat(F.lit("v"), text)
 
     def append(self, df: DataFrame, batch_id: int) -> None:
         out = df.withColumn(self.BATCH, F.lit(batch_id).cast("long"))
         if self.partition_by is None:
             out.write.mode("append").parquet(self.path)
             return
-        out.withColumn(self.PART, self._folder_name(F.col(self.partition_by))).write.mode(
-            "append"
-        ).partitionBy(self.PART).parquet(self.path)
+        out.withColumn(self.PART, self._folder_name(F.col(self.partition_by))).hint(
+            "rebalance", self.PART
+        ).write.mode("append").partitionBy(self.PART).parquet(self.path)
 
     def parts_of(self, df: DataFrame) -> list:
         """Distinct values of the partition column in ``df``, such as a micro-batch's days."""

@@ -52,9 +52,16 @@ class AdTables:
     spark: SparkSession
     root: str
 
-    def _log(self, name: str, keys, group_keys=None, partition_by=None) -> ChangeLog:
+    def _log(
+        self, name: str, keys, group_keys=None, partition_by=None, partition_chars=None
+    ) -> ChangeLog:
         return ChangeLog(
-            self.spark, f"{self.root.rstrip('/')}/{name}", keys, group_keys, partition_by
+            self.spark,
+            f"{self.root.rstrip('/')}/{name}",
+            keys,
+            group_keys,
+            partition_by,
+            partition_chars,
         )
 
     @property
@@ -77,7 +84,10 @@ class AdTables:
 
     @property
     def trend(self) -> ChangeLog:
-        return self._log(AD_CLICK_TREND, ["date", "ad_id", "minute"], partition_by="date")
+        # The trend's date is a yyyyMMddHH hour; its log is kept per day.
+        return self._log(
+            AD_CLICK_TREND, ["date", "ad_id", "minute"], partition_by="date", partition_chars=8
+        )
 
     @property
     def clean_clicks(self) -> ChangeLog:
