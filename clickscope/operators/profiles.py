@@ -89,3 +89,40 @@ def approx_distinct_users_per_page(actions: DataFrame, lg_config_k: int = 14) ->
         .groupBy("day", "page_id")
         .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_config_k)).alias("users"))
     )
+
+
+def user_retention_by_week(actions: DataFrame) -> DataFrame:
+    """Share of each first-week cohort still active k weeks later.
+
+    Weeks start on Monday; a user's cohort is the week of their first action
+    with a parseable time. Activity is first reduced to distinct (user, week)
+    pairs with map-side combining, so a user with a huge number of actions
+    weighs no more than one with a single action per week; each user's first
+    week then comes from a window over that user's few weeks.
+    Columns: cohort_week, week_offset, cohort_users, active_users, retention.
+    """
+    weeks = (
+        actions.where(F.col("user_id").isNotNull())
+        .select("user_id", F.to_date(F.date_trunc("week", parse_action_time())).alias("week"))
+        .where(F.col("week").isNotNull())
+        .groupBy("user_id", "week")
+        .agg(F.lit(1).alias("_active"))
+    )
+    first = F.min("week").over(Window.partitionBy("user_id"))
+    offsets = weeks.select(
+        first.alias("cohort_week"),
+        (F.datediff("week", first) / F.lit(7)).cast("int").alias("week_offset"),
+    )
+    active = offsets.groupBy("cohort_week", "week_offset").agg(
+        F.count(F.lit(1)).alias("active_users")
+    )
+    size = F.max(F.when(F.col("week_offset") == 0, F.col("active_users"))).over(
+        Window.partitionBy("cohort_week")
+    )
+    return active.select(
+        "cohort_week",
+        "week_offset",
+        size.alias("cohort_users"),
+        "active_users",
+        (F.col("active_users") / size).alias("retention"),
+    )

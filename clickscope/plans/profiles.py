@@ -52,6 +52,21 @@ select day, keyword, searches, rank from (
 """
 
 
+USER_RETENTION_BY_WEEK_SQL = """
+with w as (select distinct user_id,
+                  date_trunc('week', try_strptime(action_time, '%Y-%m-%d %H:%M:%S'))::date as week
+           from user_visit_action
+           where user_id is not null
+             and try_strptime(action_time, '%Y-%m-%d %H:%M:%S') is not null),
+f as (select user_id, min(week) as cohort_week from w group by user_id),
+a as (select f.cohort_week, ((w.week - f.cohort_week) // 7)::int as week_offset,
+             count(*) as active_users
+      from w join f using (user_id) group by 1, 2)
+select a.cohort_week, a.week_offset, c.active_users as cohort_users, a.active_users,
+       a.active_users / c.active_users as retention
+from a join a c on c.cohort_week = a.cohort_week and c.week_offset = 0
+"""
+
 def user_activity_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sessions, actions by kind and active span per user."""
     return ops.user_activity_profile(Tables(spark, tables_dir).actions())
@@ -71,3 +86,8 @@ def search_keyword_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_distinct_users_per_page(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct users per day and page."""
     return ops.approx_distinct_users_per_page(Tables(spark, tables_dir).actions())
+
+
+def user_retention_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly retention of users grouped by the week of their first action."""
+    return ops.user_retention_by_week(Tables(spark, tables_dir).actions())

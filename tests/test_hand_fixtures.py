@@ -285,3 +285,31 @@ def test_sliding_windows_hold_each_click_sixty_times(spark):
     )
     windows = ads.sliding_ad_clicks(clicks).where(F.col("click_count") == 1)
     assert windows.count() == 60
+
+
+def test_weekly_retention_by_first_week(spark):
+    from clickscope.operators.profiles import user_retention_by_week
+
+    rows = [
+        # User 1: weeks of 2024-01-01 (Monday) and 2024-01-15; repeated rows.
+        dict(user_id=1, session_id="a", page_id=1, action_time="2024-01-01 09:00:00"),
+        dict(user_id=1, session_id="a", page_id=1, action_time="2024-01-01 09:00:00"),
+        dict(user_id=1, session_id="b", page_id=1, action_time="2024-01-17 09:00:00"),
+        # User 2: Sunday 2024-01-07 is still the first week; then the next week.
+        dict(user_id=2, session_id="c", page_id=1, action_time="2024-01-07 23:59:59"),
+        dict(user_id=2, session_id="d", page_id=1, action_time="2024-01-08 00:00:00"),
+        # User 3 starts a week later; a bad time and a null user take no part.
+        dict(user_id=3, session_id="e", page_id=1, action_time="2024-01-10 12:00:00"),
+        dict(user_id=3, session_id="e", page_id=1, action_time="2024-01-01 bad"),
+        dict(user_id=None, session_id="f", page_id=1, action_time="2023-12-01 00:00:00"),
+    ]
+    got = {
+        (str(r.cohort_week), r.week_offset): (r.cohort_users, r.active_users, r.retention)
+        for r in user_retention_by_week(b.actions(spark, rows)).collect()
+    }
+    assert got == {
+        ("2024-01-01", 0): (2, 2, 1.0),
+        ("2024-01-01", 1): (2, 1, 0.5),
+        ("2024-01-01", 2): (2, 1, 0.5),
+        ("2024-01-08", 0): (1, 1, 1.0),
+    }

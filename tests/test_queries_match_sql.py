@@ -55,6 +55,7 @@ BATCH = [
     (profiles.user_activity_profile, profiles.USER_ACTIVITY_PROFILE_SQL),
     (profiles.hourly_traffic_profile, profiles.HOURLY_TRAFFIC_PROFILE_SQL),
     (profiles.search_keyword_ranking, profiles.SEARCH_KEYWORD_RANKING_SQL),
+    (profiles.user_retention_by_week, profiles.USER_RETENTION_BY_WEEK_SQL),
     (tasks.filter_user_cohort, tasks.FILTER_USER_COHORT_SQL),
     (tasks.filter_time_range, tasks.FILTER_TIME_RANGE_SQL),
     (tasks.cohort_actions, tasks.COHORT_ACTIONS_SQL),
