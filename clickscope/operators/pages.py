@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickscope.functions.numbers import floor_div
@@ -99,6 +99,17 @@ def ordered_page_rows(actions: DataFrame) -> DataFrame:
     ).where(F.col("ts").isNotNull() & F.col("page_id").isNotNull())
 
 
+def page_keys(rows: DataFrame) -> DataFrame:
+    """(session_id, chunk, ts, page_id, n): equal (time, page) rows of a session as one key.
+
+    ``chunk`` numbers the ``CHUNK_SECONDS``-long time slices; ``n`` counts
+    the rows collapsed into the key. Counting is combined map-side, so
+    repeated rows cost nothing in the shuffle.
+    """
+    chunk = floor_div(F.unix_seconds("ts"), F.lit(CHUNK_SECONDS)).alias("chunk")
+    return rows.groupBy("session_id", chunk, "ts", "page_id").agg(F.count(F.lit(1)).alias("n"))
+
+
 def page_transitions(actions: DataFrame) -> DataFrame:
     """(session_id, from_page, to_page, moves): each row and the next in its session.
 
@@ -114,12 +125,7 @@ def page_transitions(actions: DataFrame) -> DataFrame:
     A session may appear in several rows for the same move; ``moves`` sums
     to the number of transitions.
     """
-    chunk = floor_div(F.unix_seconds("ts"), F.lit(CHUNK_SECONDS)).alias("chunk")
-    keys = (
-        ordered_page_rows(actions)
-        .groupBy("session_id", chunk, "ts", "page_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    keys = page_keys(ordered_page_rows(actions))
     in_chunk = Window.partitionBy("session_id", "chunk").orderBy("ts", "page_id")
     within = keys.select(
         "session_id",
@@ -192,3 +198,124 @@ def session_page_funnel(actions: DataFrame, flow: Sequence[int]) -> DataFrame:
             ).alias("rate"),
         )
     )
+
+
+# Chunks whose state maps are composed together before a session's are.
+CHUNKS_PER_GROUP = 1024
+
+
+def _advance(flow: Column, length: int, state: Column, page: Column, times: Column) -> Column:
+    """State after seeing ``page`` ``times`` times in a row, from ``state``.
+
+    A state is the number of flow steps matched so far; a page moves it on
+    when it is the next step's page.
+    """
+    return F.aggregate(
+        F.sequence(F.lit(1), times),
+        state,
+        lambda s, _: F.when(
+            (s < F.lit(length)) & (F.element_at(flow, s + 1) == page), s + 1
+        ).otherwise(s),
+    )
+
+
+def _compose(maps: Column, length: int) -> Column:
+    """Apply state maps (arrays indexed by state) in order, as one map."""
+    identity = F.sequence(F.lit(0), F.lit(length))
+    return F.aggregate(
+        maps,
+        identity,
+        lambda acc, m: F.transform(acc, lambda s: F.element_at(m, s + 1)),
+    )
+
+
+def session_flow_depth(actions: DataFrame, flow: Sequence[int]) -> DataFrame:
+    """(session_id, depth): how many leading steps of ``flow`` a session visits in order.
+
+    Rows are ordered by time, then page, as for page moves; other pages may
+    come in between. Only rows on flow pages matter. Each time chunk of a
+    session becomes a map from the state before it to the state after it
+    (built from at most ``CHUNK_SECONDS`` x flow-pages distinct keys); maps
+    are composed per group of ``CHUNKS_PER_GROUP`` chunks and then per
+    session, so no step gathers more than a bounded number of entries, however
+    many rows one session has. Sessions without any flow page are absent.
+    """
+    pages = [int(p) for p in flow]
+    length = len(pages)
+    flow_col = F.array(*[F.lit(p).cast("bigint") for p in pages])
+    keys = page_keys(ordered_page_rows(actions).where(F.col("page_id").isin(pages)))
+    # A key repeated more often than the flow is long moves no further.
+    times = F.least(F.col("n"), F.lit(length)).cast("int")
+    per_chunk = keys.groupBy("session_id", "chunk").agg(
+        F.array_sort(F.collect_list(F.struct("ts", "page_id", times.alias("k")))).alias("_keys")
+    )
+    chunk_map = F.transform(
+        F.sequence(F.lit(0), F.lit(length)),
+        lambda s0: F.aggregate(
+            F.col("_keys"),
+            s0,
+            lambda s, key: _advance(flow_col, length, s, key["page_id"], key["k"]),
+        ),
+    )
+    group = floor_div(F.col("chunk"), F.lit(CHUNKS_PER_GROUP)).alias("_group")
+    groups = (
+        per_chunk.select("session_id", group, "chunk", chunk_map.alias("_map"))
+        .groupBy("session_id", "_group")
+        .agg(F.array_sort(F.collect_list(F.struct("chunk", "_map"))).alias("_maps"))
+        .select(
+            "session_id",
+            "_group",
+            _compose(F.transform("_maps", lambda m: m["_map"]), length).alias("_map"),
+        )
+    )
+    return (
+        groups.groupBy("session_id")
+        .agg(F.array_sort(F.collect_list(F.struct("_group", "_map"))).alias("_maps"))
+        .select(
+            "session_id",
+            F.element_at(
+                _compose(F.transform("_maps", lambda m: m["_map"]), length), 1
+            ).alias("depth"),
+        )
+    )
+
+
+def session_funnel_depth(actions: DataFrame, flow: Sequence[int]) -> DataFrame:
+    """Sessions reaching each step of a flow in order, and the share kept at each step.
+
+    (step, page_id, sessions, step_rate, overall_rate): ``sessions`` counts
+    sessions that visit the flow's first ``step`` pages in this order;
+    ``step_rate`` divides by the previous step's sessions (null for step 1),
+    ``overall_rate`` by step 1's; 0.0 when the divisor is 0.
+    """
+    spark = actions.sparkSession
+    pages = [int(p) for p in flow]
+    reached = (
+        session_flow_depth(actions, pages)
+        .where(F.col("depth") > 0)
+        .select(F.explode(F.sequence(F.lit(1), F.col("depth"))).alias("step"))
+        .groupBy("step")
+        .agg(F.count(F.lit(1)).alias("sessions"))
+    )
+    steps = spark.createDataFrame(
+        [(i + 1, p) for i, p in enumerate(pages)], "step int, page_id bigint"
+    )
+    counted = steps.join(reached, "step", "left").select(
+        "step", "page_id", F.coalesce("sessions", F.lit(0)).cast("long").alias("sessions")
+    )
+    # One row per flow step: the windows below see only those few rows.
+    order = Window.orderBy("step")
+    previous = F.lag("sessions").over(order)
+    first = F.first("sessions").over(order)
+    return counted.select(
+        "step",
+        "page_id",
+        "sessions",
+        F.when(
+            previous.isNotNull(),
+            F.coalesce(F.try_divide(F.col("sessions").cast("double"), previous), F.lit(0.0)),
+        ).alias("step_rate"),
+        F.coalesce(F.try_divide(F.col("sessions").cast("double"), first), F.lit(0.0)).alias(
+            "overall_rate"
+        ),
+    )

@@ -72,3 +72,8 @@ def session_page_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_transition_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PageRank of pages over the weighted in-session move graph."""
     return rank_pages(ops.page_transitions(Tables(spark, tables_dir).actions()))
+
+
+def session_funnel_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions completing each step of the standard flow 1-9 in order."""
+    return ops.session_funnel_depth(Tables(spark, tables_dir).actions(), ops.DEFAULT_PAGE_FLOW)

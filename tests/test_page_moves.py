@@ -3,6 +3,8 @@
 import random
 from collections import Counter
 
+import pytest
+
 from clickscope.operators import pages
 from clickscope.operators.pagerank import page_transition_rank
 from tests import builders as b
@@ -86,3 +88,76 @@ def test_rank_weights_are_move_counts(spark):
     got = {r.page_id: r.rank for r in ranks.collect()}
     assert abs(sum(got.values()) - 1.0) < 1e-9
     assert set(got) == {p for pair in brute_force_moves(rows) for p in pair}
+
+
+def brute_force_depth(rows: list[dict], flow: list[int]) -> dict[str, int]:
+    """session -> number of leading flow steps visited in order."""
+    by_session: dict[str, list[tuple[str, int]]] = {}
+    for r in rows:
+        t, p = r.get("action_time"), r.get("page_id")
+        if p is None or t is None or len(t) != 19 or t[10] != " ":
+            continue
+        by_session.setdefault(r["session_id"], []).append((t, p))
+    depth = {}
+    for sid, seq in by_session.items():
+        state = 0
+        for _, p in sorted(seq):
+            if state < len(flow) and flow[state] == p:
+                state += 1
+        if any(p in flow for _, p in seq):
+            depth[sid] = state
+    return depth
+
+
+def funnel_rows(seed: int = 11) -> list[dict]:
+    rows = long_session_rows(seed)
+    rng = random.Random(seed)
+    # A sparse session over three days: more than a thousand one-minute chunks.
+    for i in range(400):
+        minute = rng.randrange(0, 3 * 24 * 60)
+        t = f"2024-01-{1 + minute // 1440:02d} {minute % 1440 // 60:02d}:{minute % 60:02d}:00"
+        rows.append(dict(user_id=5, session_id="days", page_id=rng.randrange(1, 5), action_time=t))
+    # Repeated identical rows matter when the flow repeats a page.
+    rows += [dict(user_id=6, session_id="twice", page_id=2, action_time="2024-01-01 12:00:00")] * 3
+    rows += [dict(user_id=6, session_id="twice", page_id=1, action_time="2024-01-01 11:59:59")]
+    return rows
+
+
+@pytest.mark.parametrize("flow", [[1, 2, 3, 4], [1, 2, 2, 3], [4, 3, 2, 1, 7, 8]])
+def test_flow_depth_matches_brute_force(spark, flow):
+    rows = funnel_rows()
+    got = {r.session_id: r.depth for r in pages.session_flow_depth(b.actions(spark, rows), flow).collect()}
+    assert got == brute_force_depth(rows, flow)
+
+
+def test_funnel_counts_sessions_per_step(spark):
+    rows = funnel_rows()
+    flow = [1, 2, 2, 3]
+    depth = brute_force_depth(rows, flow)
+    got = pages.session_funnel_depth(b.actions(spark, rows), flow).orderBy("step").collect()
+    expected = [sum(1 for d in depth.values() if d >= k) for k in range(1, len(flow) + 1)]
+    assert [r.sessions for r in got] == expected
+    assert [r.page_id for r in got] == flow
+    assert got[0].step_rate is None and got[0].overall_rate == 1.0
+    for prev, cur in zip(got, got[1:]):
+        assert cur.step_rate == (cur.sessions / prev.sessions if prev.sessions else 0.0)
+
+
+def test_funnel_reports_unreached_steps(spark):
+    rows = [dict(user_id=1, session_id="s", page_id=1, action_time="2024-01-01 10:00:00")]
+    got = pages.session_funnel_depth(b.actions(spark, rows), [1, 9]).orderBy("step").collect()
+    assert [(r.step, r.sessions, r.step_rate, r.overall_rate) for r in got] == [
+        (1, 1, None, 1.0),
+        (2, 0, 0.0, 0.0),
+    ]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_flow_depth_on_whole_table(spark, data_root, folder):
+    from clickscope.sources.tables import Tables
+
+    actions = Tables(spark, f"{data_root}/{folder}").actions()
+    rows = [r.asDict() for r in actions.select("session_id", "page_id", "action_time").collect()]
+    flow = list(pages.DEFAULT_PAGE_FLOW)
+    got = {r.session_id: r.depth for r in pages.session_flow_depth(actions, flow).collect()}
+    assert got == brute_force_depth(rows, flow)
