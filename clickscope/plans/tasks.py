@@ -7,6 +7,7 @@ only that task's rows. Results are stamped with the task id.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -361,31 +362,40 @@ _RUNNERS = {
 
 
 def run_saved_tasks(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    parallel_tasks: int = 4,
 ) -> DataFrame:
     """Run every saved task with the job of its type and report the outcome.
 
     Validation of all tasks is one Spark pass; only the small report of task
-    ids, types and errors reaches the driver, which then starts one job per
-    valid task. A rejected or failing task does not stop the others.
+    ids, types and errors reaches the driver, which then submits the job of
+    each valid task. Up to ``parallel_tasks`` jobs run at once, so the
+    cluster's slots stay busy while one job waits on a small stage. Each job
+    replaces only its own task's partition of the result tables (a staged
+    dynamic overwrite), so concurrent jobs do not touch each other's rows. A
+    rejected task does not stop the others.
     """
     t = Tables(spark, tables_dir)
     report = task_params_report(t.tasks()).select("task_id", "task_type", "valid", "error")
     out = _output(spark, output_dir, "saved-tasks")
-    outcomes = []
-    for row in report.orderBy("task_id").collect():
+    rows = report.orderBy("task_id").collect()
+
+    def run(row) -> tuple:
         task_id, task_type = row["task_id"], row["task_type"]
         if task_type not in TASK_TYPES:
-            outcomes.append((task_id, task_type, "rejected", f"unknown task type {task_type!r}"))
-            continue
+            return (task_id, task_type, "rejected", f"unknown task type {task_type!r}")
         if not row["valid"]:
-            outcomes.append((task_id, task_type, "rejected", row["error"]))
-            continue
+            return (task_id, task_type, "rejected", row["error"])
         try:
             _RUNNERS[task_type](spark, tables_dir, task_id=task_id, output_dir=out)
-            outcomes.append((task_id, task_type, "done", None))
         except TaskParameterError as exc:
-            outcomes.append((task_id, task_type, "rejected", str(exc)))
+            return (task_id, task_type, "rejected", str(exc))
+        return (task_id, task_type, "done", None)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_tasks)) as pool:
+        outcomes = list(pool.map(run, rows))
     return spark.createDataFrame(
         outcomes, "task_id bigint, task_type string, status string, error string"
     )
