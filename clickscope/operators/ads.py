@@ -294,7 +294,8 @@ def with_removed_flag(
     """
     batched = with_batch(clicks)
     listed = broadcast_if_small(
-        live_blacklist(batched, blacklist, limit).withColumn("_listed", F.lit(True)), persist=True
+        live_blacklist(batched, blacklist, limit).withColumn("_listed", F.lit(True)),
+        materialize=True,
     )
     removed = (
         F.when(F.col("_listed").isNull(), F.lit(False))

@@ -79,7 +79,7 @@ def category_session_clicks(actions: DataFrame, top: DataFrame) -> DataFrame:
     ``top`` holds at most n rows (n is the ranking size); its size is checked
     before it is broadcast.
     """
-    ids = broadcast_if_small(top.select("category_id"), persist=True)
+    ids = broadcast_if_small(top.select("category_id"), materialize=True)
     clicks = actions.where(F.col("click_category_id").isNotNull()).select(
         F.col("click_category_id").alias("category_id"), "session_id"
     )

@@ -2,30 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickscope.session import work_root
+
 # Rows up to which a join side is broadcast to every task.
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def broadcast_if_small(
-    df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, persist: bool = False
+    df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, materialize: bool = False
 ) -> DataFrame:
     """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` itself.
 
     The check counts at most ``max_rows + 1`` rows. Beyond the bound the
     planner keeps its shuffled join (with adaptive skew handling). Set
-    ``persist`` when ``df`` is derived from a large input, so that counting it
-    does not compute it a second time.
+    ``materialize`` when ``df`` is derived from a large input: it is then
+    written once as a reliable checkpoint in the session's shared work
+    folder, so the count and the join read the stored rows instead of
+    computing them twice, and no executor memory is held for it.
     """
-    side = df.persist(StorageLevel.MEMORY_AND_DISK) if persist else df
-    rows = side.limit(max_rows + 1).count()
-    return F.broadcast(side) if rows <= max_rows else side
+    if materialize:
+        work_root(df.sparkSession)
+        df = df.checkpoint()
+    rows = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if rows <= max_rows else df
 
 
-def broadcast_bounded(df: DataFrame, bound: int, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def broadcast_bounded(
+    df: DataFrame, bound: int, max_rows: int = DEFAULT_BROADCAST_ROWS
+) -> DataFrame:
     """Broadcast a side whose row count is known not to exceed ``bound``.
 
     The bound follows from the operator's parameters (a sample size, a rank

@@ -72,7 +72,8 @@ def sample_actions_by_hour(
         F.lit(1), F.ceil(F.col("action_count") / F.lit(_TARGET_BUCKET_ROWS))
     ).cast("long")
     hour_info = broadcast_if_small(
-        quota.select("hour", "action_count", "quota", buckets_per_hour.alias("_nb")), persist=True
+        quota.select("hour", "action_count", "quota", buckets_per_hour.alias("_nb")),
+        materialize=True,
     )
     rows = rows.join(hour_info.select("hour", "_nb"), "hour", "inner").withColumn(
         "_b", F.pmod(F.col("_h"), F.col("_nb"))
@@ -167,7 +168,7 @@ def sample_sessions_by_hour(
         F.col("_rank") <= F.lit(n)
     )
     return (
-        ranked.join(broadcast_if_small(quotas.select("hour", "quota"), persist=True), "hour")
+        ranked.join(broadcast_if_small(quotas.select("hour", "quota"), materialize=True), "hour")
         .where(F.col("_rank") <= F.col("quota"))
         .select("hour", "session_id")
     )
@@ -179,7 +180,7 @@ def session_random_extract(actions: DataFrame, sampled: DataFrame) -> DataFrame:
     ``sampled`` holds at most n session ids (the sample size); its size is
     checked before it is broadcast into a semi join.
     """
-    ids = broadcast_if_small(sampled.select("session_id"), persist=True)
+    ids = broadcast_if_small(sampled.select("session_id"), materialize=True)
     rows = actions.join(ids, "session_id", "left_semi").select(
         "session_id", parse_action_time().alias("ts"), "search_keyword"
     )
@@ -194,7 +195,7 @@ def session_random_extract(actions: DataFrame, sampled: DataFrame) -> DataFrame:
 
 def session_detail(actions: DataFrame, sampled: DataFrame) -> DataFrame:
     """Every action of the sampled sessions, all columns but ``date``."""
-    ids = broadcast_if_small(sampled.select("session_id"), persist=True)
+    ids = broadcast_if_small(sampled.select("session_id"), materialize=True)
     return actions.join(ids, "session_id", "left_semi").select(
         *[f.name for f in ACTION_SCHEMA.fields if f.name != "date"]
     )
