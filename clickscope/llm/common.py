@@ -45,3 +45,16 @@ def unit_hash(*keys: str | Column) -> Column:
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file; the folder defaults to ``TOKENIZER_DIR``."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, per_class: int) -> DataFrame:
+    """(text, y): whole texts of about ``per_class`` documents of each value of a
+    0/1 label, chosen by hash; fewer where there are fewer.
+
+    Only the chosen ids, a bounded number, are broadcast to the documents.
+    """
+    known = labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull())
+    sizes = {r[0]: r[1] for r in known.groupBy(label).count().collect()}
+    share = F.when(F.col(label) == 1, per_class / sizes.get(1, 1)).otherwise(per_class / sizes.get(0, 1))
+    chosen = known.where(unit_hash("doc_id") < share).groupBy("doc_id").agg(F.max(label).alias("y"))
+    return docs.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "y")
