@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickscope.llm.common import checkpointed, read_table, tokenizer_file
-from clickscope.llm.token_ids import map_token_ids
+from clickscope.llm.token_ids import id_type, map_token_ids
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
@@ -200,12 +200,12 @@ def cut_documents(
     Only longer documents are cut; the first piece takes what is left over, so
     all others fill a sequence. Null text counts as empty.
     """
-    end = np.uint32(end_id).tobytes()
+    ids_as = id_type(tokenizer)
 
     def rows(keys: pa.Array, ids: list[bytes]) -> pa.RecordBatch:
         owner, number, start, length, pieces = [], [], [], [], []
         for i, raw in enumerate(ids):
-            raw, at = raw + end, 0
+            raw, at = np.append(np.frombuffer(raw, ids_as), end_id).astype("<u4").tobytes(), 0
             n = len(raw) // 4
             for k in range(-(-n // capacity)):
                 to = (n - 1) % capacity + 1 + k * capacity

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickscope.llm.common import read_table, stored, tokenizer_file
-from clickscope.llm.token_ids import map_token_ids
+from clickscope.llm.token_ids import id_type, map_token_ids
 from clickscope.session import new_run_folder
 
 #: Lengths of the four ids of every control byte.
@@ -53,9 +53,9 @@ def decode_ranks(control: bytes, data: bytes, n: int) -> np.ndarray:
 
 
 def tokenize(docs: DataFrame, tokenizer: str, end_id: int | None = END_ID) -> DataFrame:
-    """(doc_id, ids): token ids of every document as little-endian unsigned
-    32-bit integers, closed by ``end_id``. Null text counts as empty."""
-    end = b"" if end_id is None else np.uint32(end_id).tobytes()
+    """(doc_id, ids): token ids of every document, laid out as ``id_type`` says
+    and closed by ``end_id``. Null text counts as empty."""
+    end = b"" if end_id is None else np.array(end_id, id_type(tokenizer)).tobytes()
 
     def rows(keys: pa.Array, ids: list[bytes]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([keys, pa.array([x + end for x in ids], pa.binary())], ["doc_id", "ids"])
@@ -64,14 +64,14 @@ def tokenize(docs: DataFrame, tokenizer: str, end_id: int | None = END_ID) -> Da
     return map_token_ids(docs, tokenizer, rows, f"doc_id {kind}, ids binary")
 
 
-def token_counts(tokens: DataFrame) -> DataFrame:
+def token_counts(tokens: DataFrame, ids_as: np.dtype) -> DataFrame:
     """(id, n): how often each token id occurs, counted per task first."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
             for ids in batch.column(0):
-                found = np.bincount(np.frombuffer(ids.as_py() or b"", "<u4"), minlength=len(total))
+                found = np.bincount(np.frombuffer(ids.as_py() or b"", ids_as), minlength=len(total))
                 found[: len(total)] += total
                 total = found
         seen = np.flatnonzero(total)
@@ -80,14 +80,16 @@ def token_counts(tokens: DataFrame) -> DataFrame:
     return tokens.select("ids").mapInArrow(run, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n"))
 
 
-def write_token_files(tokens: DataFrame, folder: str) -> None:
+def write_token_files(tokens: DataFrame, folder: str, ids_as: np.dtype) -> None:
     """Write (doc_id, ids) under ``folder`` in ascending ``doc_id`` order.
 
+    ``ids_as`` is the layout of the binary ``ids``.
+
     Null ids come first; repeated ids follow each other. The rank table has at
     most one row per vocabulary entry, so every task can hold it.
     """
     spark = tokens.sparkSession
-    counts = token_counts(tokens).orderBy(F.desc("n"), "id").toPandas()
+    counts = token_counts(tokens, ids_as).orderBy(F.desc("n"), "id").toPandas()
     by_rank = counts["id"].to_numpy(np.uint32)
     table = spark.createDataFrame(
         [(i, int(x)) for i, x in enumerate(by_rank)], "rank bigint, id bigint"
@@ -97,8 +99,8 @@ def write_token_files(tokens: DataFrame, folder: str) -> None:
     rank_of[by_rank] = np.arange(len(by_rank))
 
     def block(shard: int, position: int, keys: list, ids: list[bytes]) -> pa.RecordBatch:
-        control, data = encode_ranks(rank_of[np.frombuffer(b"".join(ids), "<u4")])
-        row = {"shard": shard, "position": position, "doc_ids": keys, "lengths": [len(x) // 4 for x in ids]}
+        control, data = encode_ranks(rank_of[np.frombuffer(b"".join(ids), ids_as)])
+        row = {"shard": shard, "position": position, "doc_ids": keys, "lengths": [len(x) // ids_as.itemsize for x in ids]}
         return pa.RecordBatch.from_pylist([row | {"control": control, "data": data}], schema=arrow)
 
     kind = tokens.schema["doc_id"].dataType.simpleString()
@@ -118,7 +120,7 @@ def write_token_files(tokens: DataFrame, folder: str) -> None:
             for key, x in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 keys.append(key)
                 ids.append(x.as_py() or b"")
-                size += len(ids[-1]) // 4
+                size += len(ids[-1]) // ids_as.itemsize
                 if size >= _BLOCK_TOKENS:
                     yield block(shard, position, keys, ids)
                     keys, ids, size, position = [], [], 0, position + size
@@ -130,7 +132,8 @@ def write_token_files(tokens: DataFrame, folder: str) -> None:
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """(doc_id, start, n_tokens, ids) of every document in the files.
+    """(doc_id, start, n_tokens, ids) of every document in the files, ids as
+    little-endian unsigned 32-bit integers.
 
     ``start`` counts the ids of all documents before it.
     """
@@ -166,7 +169,8 @@ def token_file_report(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
     document's place, length and checksum of its ids."""
     docs = read_table(spark, tables_dir, "documents")
     folder = new_run_folder(spark, "token-files")
-    write_token_files(stored(tokenize(docs, tokenizer_file("byte_bpe_50k.json", tokenizer_dir)), "tokens"), folder)
+    tokenizer = tokenizer_file("byte_bpe_50k.json", tokenizer_dir)
+    write_token_files(stored(tokenize(docs, tokenizer), "tokens"), folder, id_type(tokenizer))
     return read_token_files(spark, folder).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
     )

@@ -12,68 +12,91 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-#: A single space between two other characters always starts a new token of a
-#: byte-level vocabulary, so what stands between such spaces encodes alone.
-_SPLIT = re.compile(r"(?<=\S) (?=\S)").split
+#: Letters, then what starts with an ASCII sign or digit: these encode apart as well.
+_STEM = re.compile(r"([A-Za-zÀ-ÖØ-öø-ɏ]+)([!-@\[-`{-~].*)", re.DOTALL).fullmatch
 
-#: Words a worker remembers with their ids (about 120 MB); others are encoded anew.
-REMEMBERED_WORDS = 500_000
-_TEXTS_AT_ONCE = 500
+#: Words a worker remembers with their ids (about 150 MB); others are encoded anew.
+REMEMBERED_WORDS = 800_000
+_TEXTS_AT_ONCE = 1000
 _WORDS_AT_ONCE = 20_000
 
 
 class TextEncoder:
     """Encodes texts with a tokenizer file; texts never yield control tokens.
 
-    With a byte-level vocabulary each distinct word is encoded once and
-    remembered; results equal the tokenizer's own on the whole text. Other
-    tokenizers encode each text directly.
+    In a byte-level vocabulary a space that no other white space touches starts
+    a new token, so the words between spaces encode one by one: each distinct
+    one once, then it is remembered. Results equal the tokenizer's own on the
+    whole text. Other tokenizers, and texts with loose white space, are encoded
+    directly.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.words: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}  # as they stand after a space
+        self.tails: dict[str, bytes] = {}  # what follows the letters of a word
         vocab = self.tokenizer.get_vocab()
-        self.size = max(vocab.values()) + 1
-        self.starts = np.zeros(self.size, bool)
+        #: Ids take two bytes where the vocabulary allows it, else four.
+        self.id_type = np.dtype("<u2" if max(vocab.values()) < 1 << 16 else "<u4")
+        self.starts = np.zeros(max(vocab.values()) + 1, bool)
         self.starts[[i for t, i in vocab.items() if t.startswith("Ġ")]] = True
         by_word = isinstance(self.tokenizer.pre_tokenizer, ByteLevel) and not self.tokenizer.normalizer
         self.by_word = by_word and not self.tokenizer.pre_tokenizer.add_prefix_space
 
     def _plain(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
-        return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(x.ids, dtype=self.id_type).tobytes() for x in found]
 
-    def _new_words(self, words: list[str]) -> dict[str, bytes]:
-        """Ids of words as they stand after a space."""
-        plain = [w for w in words if " " not in w]
+    def _whole_words(self, words: list[str]) -> dict[str, bytes]:
         found = {}
-        for at in range(0, len(plain), _WORDS_AT_ONCE):
-            part = plain[at : at + _WORDS_AT_ONCE]
-            ids = np.array(self.tokenizer.encode(" " + " ".join(part), add_special_tokens=False).ids, dtype="<u4")
-            first = np.flatnonzero(self.starts[ids])
-            raw, ends = ids.tobytes(), np.append(first[1:], len(ids)) * 4
-            found.update(zip(part, (raw[a:b] for a, b in zip((first * 4).tolist(), ends.tolist())), strict=True))
-        spaced = [w for w in words if " " in w]
-        found.update(zip(spaced, self._plain([" " + w for w in spaced])))
+        for at in range(0, len(words), _WORDS_AT_ONCE):
+            part = words[at : at + _WORDS_AT_ONCE]
+            (made,) = self.tokenizer.encode_batch_fast([" " + " ".join(part)], add_special_tokens=False)
+            ids = np.array(made.ids, dtype=self.id_type)
+            first = np.flatnonzero(self.starts[ids]) * self.id_type.itemsize
+            raw = ids.tobytes()
+            ends = [*first[1:].tolist(), len(raw)]
+            found.update(zip(part, map(raw.__getitem__, map(slice, first.tolist(), ends)), strict=True))
+        return found
+
+    def _new_words(self, words: set[str]) -> dict[str, bytes]:
+        """Ids of words not met before, letters and tails looked up or encoded apart."""
+        split = {w: m.groups() for w in words if (m := _STEM(w))}
+        stems = {stem for stem, _ in split.values()}.union(words.difference(split))
+        found = self._whole_words(list(stems.difference(self.words)))
+        tails = list({tail for _, tail in split.values()}.difference(self.tails))
+        new_tails = dict(zip(tails, self._plain(tails), strict=True))
+        if len(self.tails) + len(tails) <= REMEMBERED_WORDS // 4:
+            self.tails.update(new_tails)
+        for word, (stem, tail) in split.items():
+            start = found.get(stem) or self.words[stem]
+            found[word] = start + (new_tails.get(tail) or self.tails[tail])
         return found
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers."""
+        """Ids of each text, little-endian, in ``id_type``."""
         if not self.by_word:
             return self._plain(texts)
-        out = []
+        out, known = [], self.words
         for at in range(0, len(texts), _TEXTS_AT_ONCE):
-            parts = [_SPLIT(t) for t in texts[at : at + _TEXTS_AT_ONCE]]
-            known, rest = self.words, set().union(*(p[1:] for p in parts))
-            new = self._new_words([w for w in rest if w not in known])
-            if len(known) + len(new) <= REMEMBERED_WORDS:
-                known.update(new)
-            else:
-                known = {w: known[w] for w in rest if w in known} | new
-            firsts = self._plain([p[0] for p in parts])
-            out += [a + b"".join(map(known.__getitem__, p[1:])) for a, p in zip(firsts, parts, strict=True)]
+            part = texts[at : at + _TEXTS_AT_ONCE]
+            split = [t.split(" ") for t in part]
+            firsts = [words.pop(0) for words in split]
+            fresh = set().union(*split).difference(known)
+            loose = {w for w in fresh if not w or w[0].isspace() or w[-1].isspace()}
+            for i, words in enumerate(split):
+                if firsts[i][-1:].isspace() or (loose and not loose.isdisjoint(words)):
+                    firsts[i], split[i] = part[i], []
+            new = self._new_words(fresh - loose)
+            known.update(new)
+            out += [
+                a + b"".join(map(known.__getitem__, words))
+                for a, words in zip(self._plain(firsts), split, strict=True)
+            ]
+            if len(known) > REMEMBERED_WORDS:
+                for word in new:
+                    del known[word]
         return out
 
 
@@ -100,3 +123,8 @@ def map_token_ids(
                 yield rows(part.column(0), encode([t or "" for t in part.column(1).to_pylist()]))
 
     return docs.select("doc_id", "text").mapInArrow(run, schema)
+
+
+def id_type(tokenizer: str) -> np.dtype:
+    """How ``map_token_ids`` lays out the ids of a tokenizer."""
+    return encoder(tokenizer).id_type
