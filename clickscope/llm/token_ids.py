@@ -37,8 +37,7 @@ class TextEncoder:
         self.words: dict[str, bytes] = {}  # as they stand after a space
         self.tails: dict[str, bytes] = {}  # what follows the letters of a word
         vocab = self.tokenizer.get_vocab()
-        #: Ids take two bytes where the vocabulary allows it, else four.
-        self.id_type = np.dtype("<u2" if max(vocab.values()) < 1 << 16 else "<u4")
+        self.id_type = id_type(path)
         self.starts = np.zeros(max(vocab.values()) + 1, bool)
         self.starts[[i for t, i in vocab.items() if t.startswith("Ġ")]] = True
         by_word = isinstance(self.tokenizer.pre_tokenizer, ByteLevel) and not self.tokenizer.normalizer
@@ -126,5 +125,6 @@ def map_token_ids(
 
 
 def id_type(tokenizer: str) -> np.dtype:
-    """How ``map_token_ids`` lays out the ids of a tokenizer."""
-    return encoder(tokenizer).id_type
+    """How ``map_token_ids`` lays out the ids of a tokenizer: in two bytes where
+    its vocabulary allows it, else in four."""
+    return np.dtype("<u2" if Tokenizer.from_file(tokenizer).get_vocab_size() <= 1 << 16 else "<u4")

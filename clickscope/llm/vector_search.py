@@ -118,13 +118,14 @@ def top_matches(vectors: DataFrame, queries: DataFrame, top: int = TOP) -> DataF
     each meeting is a row of bounded size that a task handles alone.
     """
     vectors = stored(vectors, "vectors")
-    width = vectors.agg(F.max(F.size("v"))).first()[0] or 1
+    width, rows = vectors.agg(F.max(F.size("v")), F.count("*")).first()
+    width = width or 1
     pack = "number bigint, ids binary, rows binary"
     size = F.transform("v", F.abs)
     strongest = F.array_position(size, F.array_max(size))
     kind = strongest * F.signum(F.element_at("v", F.greatest(strongest, F.lit(1)).cast("int")))
     shards = stored(
-        vectors.repartitionByRange(kind, F.xxhash64("vec_id"))
+        vectors.repartitionByRange(-(-rows // SHARD_ROWS) or 1, kind, F.xxhash64("vec_id"))
         .sortWithinPartitions(kind, "v")
         .select("vec_id", "v")
         .mapInArrow(partial(_pack, width, SHARD_ROWS), pack),
