@@ -124,8 +124,8 @@ def _touching(prior: DataFrame | None, batch: DataFrame, keys: list[str]) -> Dat
 def seed_blacklist(tables: AdTables, stored_blacklist: DataFrame) -> None:
     """Start the live blacklist from a stored one, once."""
     if tables.blacklist.current() is None:
-        seed = ads.listed_users(stored_blacklist).withColumn(
-            "listed_at", F.lit(None).cast("timestamp")
+        seed = ads.listed_users(stored_blacklist).select(
+            "user_id", F.lit(None).cast("timestamp").alias("listed_at"), F.lit(True).alias("stored")
         )
         tables.blacklist.append(seed, _SEED_BATCH)
 
@@ -184,18 +184,24 @@ def process_click_batch(
         new_listings = crossings if stream_listed is None else crossings.join(
             stream_listed, "user_id", "left_anti"
         )
-        tables.blacklist.append(
-            new_listings.select("user_id", ad_batch_end("batch_id").alias("listed_at")), batch_id
-        )
-
-        blocked = crossings.select("user_id", F.col("batch_id").alias("_listed_batch"))
+        # A stored user may be listed again and stays blocked from the start.
+        listings = new_listings.select("user_id", ad_batch_end("batch_id").alias("listed_at"))
+        if listed_before is None:
+            listings = listings.withColumn("stored", F.lit(False))
+        else:
+            stored = listed_before.where("stored").select("user_id", "stored")
+            listings = listings.join(stored, "user_id", "left").fillna({"stored": False})
+        tables.blacklist.append(listings, batch_id)
+
+        # The interval that listed a user may go on in a later micro-batch: its
+        # clicks stay, those of later intervals go.
+        blocked = listings
         if listed_before is not None:
-            earlier = listed_before.select("user_id", F.lit(None).cast("long").alias("_listed_batch"))
-            blocked = earlier.unionByName(blocked.join(earlier.select("user_id"), "user_id", "left_anti"))
-        flagged = clicks.join(blocked.withColumn("_hit", F.lit(True)), "user_id", "left")
+            earlier = listed_before.select("user_id", "listed_at", "stored")
+            blocked = earlier.unionByName(listings.join(earlier.select("user_id"), "user_id", "left_anti"))
+        flagged = clicks.join(blocked, "user_id", "left")
         clean = flagged.where(
-            F.col("_hit").isNull()
-            | (F.col("_listed_batch").isNotNull() & (F.col("batch_id") <= F.col("_listed_batch")))
+            F.col("stored").isNull() | (~F.col("stored") & (ad_batch_end("batch_id") <= F.col("listed_at")))
         ).select(*ads.CLICK_COLUMNS)
         clean = clean.persist(StorageLevel.MEMORY_AND_DISK)
         try:

@@ -13,7 +13,8 @@ import pytest
 
 from clickscope.session import work_root
 from clickscope.streaming import counts as sc
-from clickscope.streaming.pipeline import AdTables, process_click_batch, start_ad_pipeline
+from clickscope.sources.tables import AD_LOG_SCHEMA
+from clickscope.streaming.pipeline import AdTables, process_click_batch, seed_blacklist, start_ad_pipeline
 from clickscope.streaming.sources import log_file_stream
 from clickscope.operators import ads
 from clickscope.sinks.tables import ChangeLog
@@ -148,3 +149,21 @@ def test_running_counts_survive_restarts(spark, spec, expected):
         query.awaitTermination()
     got = {tuple(r[n] for n in spec.names): r.click_count for r in sink.current().collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("cut", range(1, 6))
+def test_a_cut_inside_an_arrival_interval_changes_nothing(spark, cut):
+    """User 1 passes the limit with its third click; all five and one more of user 9,
+    who is stored as banned, arrive in one interval, the last click in the next."""
+    users = [1, 1, 1, 1, 9, 1]
+    seconds = [0, 0, 0, 0, 0, 2]
+    ms = _epoch_ms("2024-01-01 10:00:00")
+    rows = [
+        (0, i, BASE_ARRIVAL + dt.timedelta(seconds=s, milliseconds=i), f"{ms} P C {u} 7")
+        for i, (u, s) in enumerate(zip(users, seconds, strict=True))
+    ]
+    tables = AdTables(spark, _folder(spark, f"cut-{cut}"))
+    seed_blacklist(tables, spark.createDataFrame([(9,)], "user_id bigint"))
+    for batch_id, part in enumerate((rows[:cut], rows[cut:])):
+        process_click_batch(tables, spark.createDataFrame(part, AD_LOG_SCHEMA), batch_id, LIMIT)
+    assert sorted(r.log_offset for r in tables.clean_clicks.current().collect()) == [0, 1, 2, 3]
