@@ -11,11 +11,11 @@ from clickscope.functions.times import parse_action_time
 LIST_COLUMNS = ("order_category_ids", "order_product_ids", "pay_category_ids", "pay_product_ids")
 
 
-def typed_actions(actions: DataFrame) -> DataFrame:
+def typed_actions(actions: DataFrame, load_day: str | None = None) -> DataFrame:
     """Rows whose time parses, with typed time, UTC day, id arrays and ``late``.
 
     ``date`` becomes the UTC day of the action; ``late`` tells that the load
-    day differed from it.
+    day differed from it. ``load_day`` names a column that keeps the load day.
     """
     ts = parse_action_time()
     return actions.where(ts.isNotNull()).select(
@@ -29,6 +29,7 @@ def typed_actions(actions: DataFrame) -> DataFrame:
         "click_product_id",
         *[id_list(c, sort=True).alias(c) for c in LIST_COLUMNS],
         (F.col("date") != F.date_format(ts, "yyyy-MM-dd")).alias("late"),
+        *([F.col("date").alias(load_day)] if load_day else []),
     )
 
 
