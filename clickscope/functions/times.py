@@ -25,8 +25,9 @@ def parse_action_time(c: Column | str = "action_time") -> Column:
 
 
 def parse_bound(c: Column | str) -> Column:
-    """Lenient timestamp parse for task bounds: unpadded fields are accepted."""
-    return _col(c).try_cast("timestamp")
+    """Lenient timestamp parse for task bounds: unpadded fields are accepted,
+    a time without a date is not."""
+    return F.when(_col(c).rlike(r"^\s*\d{4}-"), _col(c).try_cast("timestamp"))
 
 
 def whole_seconds_between(start: Column | str, end: Column | str) -> Column:

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from clickscope.session import apply_job_settings
+
 ACTIONS = "user_visit_action"
 USERS = "user_info"
 PRODUCTS = "product_info"
@@ -120,9 +122,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """The clickstream tables under one folder, read lazily by name."""
+    """The clickstream tables under one folder, read lazily by name.
+
+    Their times are in UTC, so the session's zone is set to it.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
+        apply_job_settings(spark)
         self.spark = spark
         self.root = root
 
