@@ -27,9 +27,10 @@ def page_rank(
     ``x = (1 - d) / N + d * A x``, so each iteration needs only a join and a
     grouped sum, with no global term. Every ``check_every`` iterations the
     ranks are checkpointed and compared with the previous checkpoint; the
-    loop stops when their L1 distance is below ``tolerance``.
+    loop stops when their L1 distance is below ``tolerance``. Ranks that have not
+    settled after ``max_iterations`` raise an error.
     """
-    edges = edges.groupBy("src", "dst").agg(F.sum("weight").cast("double").alias("w"))
+    edges = edges.groupBy("src", "dst").agg(F.sum("weight").cast("double").alias("w")).checkpoint()
     out_weight = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
     links = (
         edges.join(out_weight, "src")
@@ -68,6 +69,8 @@ def page_rank(
                 )
                 if change is not None and change < tolerance:
                     break
+            if i == max_iterations:
+                raise RuntimeError(f"page ranks did not settle in {max_iterations} iterations")
             previous = ranks
     total = ranks.agg(F.sum("x")).scalar()
     return ranks.select(F.col("node").alias("page_id"), (F.col("x") / total).alias("rank"))
