@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickscope.operators import ads as ops
+from clickscope.session import new_run_folder
 from clickscope.sources.tables import Tables
 
 VALID_CLICKS_SQL = """
@@ -91,8 +92,11 @@ def _clicks(t: Tables) -> DataFrame:
     return ops.parse_ad_clicks(t.ad_log())
 
 
-def parse_ad_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed clicks of the valid log messages."""
+def parse_ad_clicks(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Typed clicks of the valid log messages; the others are written to
+    ``ad_click_rejects`` with their partition, offset and text."""
+    out = output_dir or new_run_folder(spark, "parse-ad-clicks")
+    rejected_ad_messages(spark, tables_dir).write.mode("overwrite").parquet(f"{out}/ad_click_rejects")
     return _clicks(Tables(spark, tables_dir))
 
 

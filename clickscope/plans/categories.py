@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickscope.operators import categories as ops
 from clickscope.operators.areas import user_areas
+from clickscope.session import new_run_folder
+from clickscope.sinks.tables import replaced_task_result
 from clickscope.sources.tables import Tables
 
 _CATEGORY_EVENTS_SQL = """
@@ -86,9 +88,13 @@ def category_action_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.category_action_counts(Tables(spark, tables_dir).actions())
 
 
-def top_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ten categories ranked highest by clicks, orders, payments."""
-    return ops.top_categories(ops.category_action_counts(Tables(spark, tables_dir).actions()))
+def top_categories(
+    spark: SparkSession, tables_dir: str, task_id: int = 1, output_dir: str | None = None
+) -> DataFrame:
+    """Write the ten categories ranked highest by clicks, orders, payments."""
+    top = ops.top_categories(ops.category_action_counts(Tables(spark, tables_dir).actions()))
+    out = output_dir or new_run_folder(spark, "top-categories")
+    return replaced_task_result(top, f"{out}/top10_category", task_id)
 
 
 def category_conversion_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,11 +111,15 @@ def category_session_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.category_session_clicks(actions, top)
 
 
-def top_category_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ten sessions clicking most on each top category."""
+def top_category_sessions(
+    spark: SparkSession, tables_dir: str, task_id: int = 1, output_dir: str | None = None
+) -> DataFrame:
+    """Write the ten sessions clicking most on each top category."""
     actions = Tables(spark, tables_dir).actions()
     top = ops.top_categories(ops.category_action_counts(actions))
-    return ops.top_category_sessions(ops.category_session_clicks(actions, top))
+    leaders = ops.top_category_sessions(ops.category_session_clicks(actions, top))
+    out = output_dir or new_run_folder(spark, "top-category-sessions")
+    return replaced_task_result(leaders, f"{out}/top10_category_session", task_id)
 
 
 def area_top_categories(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickscope.operators import sampling as ops
+from clickscope.session import new_run_folder
+from clickscope.sinks.tables import replaced_task_result
 from clickscope.sources.tables import Tables
 
 HOURLY_SAMPLE_QUOTA_SQL = """
@@ -34,7 +36,11 @@ def sample_sessions_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.sample_sessions_by_hour(Tables(spark, tables_dir).actions())
 
 
-def session_random_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Time span and keywords of 1000 sessions sampled by start hour."""
+def session_random_extract(
+    spark: SparkSession, tables_dir: str, task_id: int = 1, output_dir: str | None = None
+) -> DataFrame:
+    """Write time span and keywords of 1000 sessions sampled by start hour."""
     actions = Tables(spark, tables_dir).actions()
-    return ops.session_random_extract(actions, ops.sample_sessions_by_hour(actions))
+    extract = ops.session_random_extract(actions, ops.sample_sessions_by_hour(actions))
+    out = output_dir or new_run_folder(spark, "random-extract")
+    return replaced_task_result(extract, f"{out}/session_random_extract", task_id)

@@ -1,8 +1,8 @@
 """Task-driven jobs: each reads a saved task, validates it and runs.
 
 The session, page conversion and hot product jobs write their results into
-task-partitioned tables under an output folder, so rerunning a task replaces
-only that task's rows. Results are stamped with the task id.
+tables under an output folder, where rerunning a task replaces only that task's
+rows. Results are stamped with the task id.
 """
 
 from __future__ import annotations
@@ -20,8 +20,8 @@ from clickscope.operators import text as text_ops
 from clickscope.plans.products import AREA_LEVEL_SQL, PRODUCT_STATUS_LABELS_SQL
 from clickscope.plans.sessions import SESSION_AGGR_STAT_SQL
 from clickscope.plans.text import WORD_COUNT_SQL
-from clickscope.session import new_run_folder
-from clickscope.sinks.tables import read_task_result, stamp_task, write_task_result
+from clickscope.session import new_run_folder, work_root
+from clickscope.sinks.tables import replaced_task_result, read_task_result, stamp_task, write_task_result
 from clickscope.sources.tables import Tables
 from clickscope.sources.tasks import (
     HOT_GOODS_TASK,
@@ -73,6 +73,13 @@ where try_strptime(a.action_time, '%Y-%m-%d %H:%M:%S') is not null
           <= json_extract_string(j, '$.end_time')::timestamp)
 """
 
+# Without bounds, clicks whose time does not parse count as well.
+_OPTIONAL_TIME_RANGE_SQL = _TIME_RANGE_SQL.replace(
+    "where try_strptime(a.action_time, '%Y-%m-%d %H:%M:%S') is not null",
+    "where (coalesce(json_extract_string(j, '$.start_time'), json_extract_string(j, '$.end_time')) is null"
+    " or try_strptime(a.action_time, '%Y-%m-%d %H:%M:%S') is not null)",
+)
+
 _COHORT_ACTIONS_SQL = """
 select * from ({time_range}) a
 where a.user_id in (select user_id from ({cohort}) c)
@@ -97,7 +104,7 @@ from (select *, row_number() over (partition by area order by click_count desc,
 
 def hot_products_sql(task_id: int, use_cohort: bool) -> str:
     """Reference SQL of a task's top three products per area."""
-    time_range = _TIME_RANGE_SQL.format(task_id=task_id)
+    time_range = _OPTIONAL_TIME_RANGE_SQL.format(task_id=task_id)
     actions = (
         _COHORT_ACTIONS_SQL.format(
             time_range=time_range, cohort=_COHORT_USERS_SQL.format(task_id=task_id)
@@ -200,7 +207,9 @@ def cohort_actions(
 
 def hot_products_result(t: Tables, params, use_cohort: bool) -> DataFrame:
     """Top three products per area in the task's time range, stamped with the task."""
-    actions = cohort.filter_time_range(t.actions(), params)
+    actions = t.actions()
+    if params.start_time or params.end_time:
+        actions = cohort.filter_time_range(actions, params)
     if use_cohort:
         actions = cohort.cohort_actions(actions, t.users(), params, use_time_range=False)
     area_clicks = products.area_product_clicks(actions, user_areas(t.users(), t.cities()), t.products())
@@ -225,8 +234,9 @@ def hot_products_job(
     t = Tables(spark, tables_dir)
     params = load_task_params(t.tasks(), task_id)
     out = _output(spark, output_dir, "hot-products")
-    write_task_result(hot_products_result(t, params, use_cohort=False), f"{out}/{HOT_GOODS_INFO}", task_id)
-    return read_task_result(spark, f"{out}/{HOT_GOODS_INFO}").where(F.col("task_id") == task_id)
+    return replaced_task_result(
+        hot_products_result(t, params, use_cohort=False), f"{out}/{HOT_GOODS_INFO}", task_id
+    )
 
 
 def page_conversion_job(
@@ -242,10 +252,7 @@ def page_conversion_job(
     actions = cohort.cohort_actions(t.actions(), t.users(), params)
     report = stamp_task(pages.conversion_report(pages.page_conversion_rate(actions, flow)), task_id)
     out = _output(spark, output_dir, "page-conversion")
-    write_task_result(report, f"{out}/{PAGE_SPLIT_CONVERT_RATE}", task_id)
-    return read_task_result(spark, f"{out}/{PAGE_SPLIT_CONVERT_RATE}").where(
-        F.col("task_id") == task_id
-    )
+    return replaced_task_result(report, f"{out}/{PAGE_SPLIT_CONVERT_RATE}", task_id)
 
 
 @dataclass(frozen=True)
@@ -262,9 +269,10 @@ class SessionResults:
 def session_results(actions: DataFrame, task_id: int, sample_size: int = 1000) -> SessionResults:
     """All five session results of one cohort's actions, stamped with the task."""
     summary = sessions.session_summary(actions)
-    sampled = sampling.sample_sessions_by_hour(actions, sample_size)
-    counts = categories.category_action_counts(actions)
-    top = categories.top_categories(counts)
+    # Both feed two results each; they are small, so they are stored once.
+    work_root(actions.sparkSession)
+    sampled = sampling.sample_sessions_by_hour(actions, sample_size).checkpoint()
+    top = categories.top_categories(categories.category_action_counts(actions)).checkpoint()
     return SessionResults(
         aggr_stat=stamp_task(sessions.session_aggr_stat(summary), task_id),
         random_extract=stamp_task(sampling.session_random_extract(actions, sampled), task_id),
@@ -307,19 +315,22 @@ def session_analysis_job(
             write_task_result(df, f"{out}/{name}", task_id)
     finally:
         actions.unpersist()
-    return read_task_result(spark, f"{out}/{SESSION_AGGR_STAT}").where(F.col("task_id") == task_id)
+    return read_task_result(spark, f"{out}/{SESSION_AGGR_STAT}", task_id)
 
 
 def session_detail(
-    spark: SparkSession, tables_dir: str, task_id: int = DEFAULT_SESSION_TASK
+    spark: SparkSession,
+    tables_dir: str,
+    task_id: int = DEFAULT_SESSION_TASK,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Every cohort action of the 1000 sessions sampled for a session task."""
+    """Write every cohort action of the 1000 sessions sampled for a session task."""
     t = Tables(spark, tables_dir)
     params = load_task_params(t.tasks(), task_id)
     actions = cohort.cohort_actions(t.actions(), t.users(), params, use_time_range=False)
-    return stamp_task(
-        sampling.session_detail(actions, sampling.sample_sessions_by_hour(actions)), task_id
-    )
+    detail = sampling.session_detail(actions, sampling.sample_sessions_by_hour(actions))
+    out = _output(spark, output_dir, "session-detail")
+    return replaced_task_result(stamp_task(detail, task_id), f"{out}/{SESSION_DETAIL}", task_id)
 
 
 def word_count_job(spark: SparkSession, tables_dir: str, view_name: str = "word_count") -> DataFrame:
@@ -336,22 +347,28 @@ def ingest_user_visit_action(
 ) -> DataFrame:
     """Load raw actions into a typed table partitioned by UTC day.
 
-    Untypeable rows go to a quarantine table. Dynamic partition overwrite
-    means that reloading a day replaces that day only.
+    A load day's rows may belong to earlier days, so the table is partitioned by
+    the action's day and the load day. Reloading a load day replaces what it
+    loaded before, late rows included, and leaves rows of other loads alone.
+    Untypeable rows go to a quarantine table, replaced by load day as well.
+    Rows are dealt by day before they are written, about one file each.
     """
     raw = Tables(spark, tables_dir).actions()
     out = _output(spark, output_dir, "ingest")
-    (
-        ingest.typed_actions(raw)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("date")
-        .parquet(f"{out}/user_visit_action")
-    )
-    ingest.rejected_actions(raw).write.mode("append").parquet(f"{out}/user_visit_action_rejects")
-    typed = spark.read.parquet(f"{out}/user_visit_action")
-    cols = [c for c in ingest.typed_actions(raw).columns]
-    return typed.select(*cols)
+    typed = ingest.typed_actions(raw, load_day="load_date")
+    for rows, days, name in (
+        (typed, ("date", "load_date"), "user_visit_action"),
+        (ingest.rejected_actions(raw), ("date",), "user_visit_action_rejects"),
+    ):
+        (
+            rows.hint("rebalance", *days)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*days)
+            .parquet(f"{out}/{name}")
+        )
+    stored = spark.read.schema(typed.schema).parquet(f"{out}/user_visit_action")
+    return stored.select(*(c for c in typed.columns if c != "load_date"))
 
 
 _RUNNERS = {

@@ -1,8 +1,9 @@
 """Writers for result tables, all on plain Parquet folders.
 
-* Task results are partitioned by ``task_id``; dynamic partition overwrite
-  replaces only the rerun task's partition, and files become visible only
-  when the write commits, so a failed write leaves earlier rows readable.
+* Task results are kept per task: every run writes a folder of its own and is
+  then committed to the task's list of runs. Readers take each task's last
+  committed run, so a rerun replaces only that task's rows, also by none, and
+  a failed write leaves the earlier rows readable.
 * ``VersionedTable`` writes every new state of a table to its own version
   folder and records committed versions in a small manifest. A reader never
   sees a half-written version, and a table is never overwritten while it is
@@ -15,6 +16,8 @@
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -22,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TASK_ID = "task_id"
+_COMMITS = "task bigint, run string, committed bigint"
 
 
 def stamp_task(df: DataFrame, task_id: int) -> DataFrame:
@@ -30,22 +34,33 @@ def stamp_task(df: DataFrame, task_id: int) -> DataFrame:
 
 
 def write_task_result(df: DataFrame, path: str, task_id: int) -> None:
-    """Replace the task's partition of a task-partitioned result table."""
+    """Replace the task's rows in a result table; ``df`` may have none."""
     stamped = df if TASK_ID in df.columns else stamp_task(df, task_id)
-    (
-        stamped.where(F.col(TASK_ID) == F.lit(task_id))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(TASK_ID)
-        .parquet(path)
+    run = uuid.uuid4().hex
+    stamped.where(F.col(TASK_ID) == F.lit(task_id)).write.parquet(f"{path}/task-{task_id}/{run}")
+    commit = [(task_id, run, time.time_ns())]
+    df.sparkSession.createDataFrame(commit, _COMMITS).coalesce(1).write.mode("append").parquet(
+        f"{path}/_runs/task-{task_id}"
     )
 
 
-def read_task_result(spark: SparkSession, path: str) -> DataFrame:
-    """A task-partitioned result table with ``task_id`` as the first column."""
-    df = spark.read.parquet(path)
-    rest = [c for c in df.columns if c != TASK_ID]
-    return df.select(F.col(TASK_ID).cast("long").alias(TASK_ID), *rest)
+def read_task_result(spark: SparkSession, path: str, task_id: int | None = None) -> DataFrame:
+    """A result table, or one task's rows of it, with ``task_id`` as the first column.
+
+    The list of runs has a row per run; only the folders of the last ones are read.
+    """
+    commits = spark.read.schema(_COMMITS).option("recursiveFileLookup", True).parquet(f"{path}/_runs")
+    if task_id is not None:
+        commits = commits.where(F.col("task") == task_id)
+    last = commits.groupBy("task").agg(F.max_by("run", "committed").alias("run")).collect()
+    df = spark.read.parquet(*(f"{path}/task-{r.task}/{r.run}" for r in last))
+    return df.select(TASK_ID, *(c for c in df.columns if c != TASK_ID))
+
+
+def replaced_task_result(df: DataFrame, path: str, task_id: int) -> DataFrame:
+    """Write a task's result and return its rows as stored, with ``df``'s columns."""
+    write_task_result(df, path, task_id)
+    return read_task_result(df.sparkSession, path, task_id).select(*df.columns)
 
 
 def merge_upsert(current: DataFrame | None, updates: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -104,3 +104,15 @@ def test_pure_merges(spark):
     assert _rows(replace_groups(cur, new, ["k"]), "k", "v") == [(1, "a"), (2, "B"), (3, "C")]
     with pytest.raises(Exception):
         merge_upsert(cur, new.withColumn("extra", F.lit(1)).drop("v"), ["k"]).collect()
+
+
+def test_a_result_can_become_empty(spark):
+    path = _folder(spark, "empty-result")
+    none = spark.createDataFrame([], "k int, v string")
+    write_task_result(none, path, 3)
+    assert read_task_result(spark, path).columns == ["task_id", "k", "v"]
+    assert read_task_result(spark, path).count() == 0
+    write_task_result(spark.createDataFrame([(1, "a")], "k int, v string"), path, 3)
+    write_task_result(spark.createDataFrame([(2, "b")], "k int, v string"), path, 4)
+    write_task_result(none, path, 3)
+    assert _rows(read_task_result(spark, path), "task_id", "k") == [(4, 2)]
