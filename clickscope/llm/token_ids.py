@@ -15,8 +15,8 @@ from tokenizers.pre_tokenizers import ByteLevel
 #: Letters, then what starts with an ASCII sign or digit: these encode apart as well.
 _STEM = re.compile(r"([A-Za-zÀ-ÖØ-öø-ɏ]+)([!-@\[-`{-~].*)", re.DOTALL).fullmatch
 
-#: Words a worker remembers with their ids (about 200 MB); others are encoded anew.
-REMEMBERED_WORDS = 1_200_000
+#: Words a worker remembers with their ids (about 150 MB); others are encoded anew.
+REMEMBERED_WORDS = 900_000
 _TEXTS_AT_ONCE = 1000
 _WORDS_AT_ONCE = 20_000
 
