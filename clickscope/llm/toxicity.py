@@ -45,7 +45,7 @@ TEXTS_PER_CLASS = 4000
 LEARNED_WORDS = 20_000
 LEAST_RATIO = 20.0
 #: Least share of toxic texts with a learned insult, and least number of them.
-LEAST_SHARE, LEAST_TEXTS = 0.02, 3
+LEAST_SHARE, LEAST_TEXTS = 0.02, 5
 
 _CLAUSE = re.compile(r"[.!?;:\n]+").split
 _LETTERS = re.compile(r"[^\W\d_]+").findall
