@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 
 from clickscope.functions.times import ad_batch_end, ad_batch_id, epoch_ms_to_ts
 from clickscope.operators.joins import broadcast_if_small
+from clickscope.session import work_root
 
 # Daily clicks on one ad above which a user is treated as a click-fraud account.
 DEFAULT_CLICK_LIMIT = 100
+_DAY_MINUTES = 1440
 _INTEGER = r"^[+-]?[0-9]+$"
 
 CLICK_COLUMNS = (
@@ -353,3 +355,54 @@ def approx_distinct_ad_users(clicks: DataFrame, lg_config_k: int = 14) -> DataFr
         F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_config_k)).alias("users"),
         F.count(F.lit(1)).alias("clicks"),
     )
+
+
+def click_fraud_report(clicks: DataFrame, factor: int = 3) -> DataFrame:
+    """Days on which a user clicks far more, or far more one-sidedly, than usual.
+
+    A user's usual is taken from their other days with clicks; for a user of one
+    day, from all users' days. A day is reported if its clicks per minute exceed
+    ``factor`` times the usual, or if the share of its most clicked ad does and
+    that ad also has more clicks than the top ads of the usual days on average.
+    Shares are compared as products of whole numbers, so equal is not more.
+
+    Clicks are counted per (day, user, ad) before anything is shuffled; what a
+    window gathers per user is one row a day.
+    """
+    daily = (
+        clicks.groupBy(F.to_date("ts").alias("day"), "user_id", "ad_id")
+        .agg(F.count("*").alias("n"))
+        .groupBy("day", "user_id")
+        .agg(F.sum("n").alias("clicks"), F.max(F.struct("n", (-F.col("ad_id")).alias("ad"))).alias("top"))
+        .select("day", "user_id", "clicks", (-F.col("top.ad")).alias("top_ad_id"), F.col("top.n").alias("top_clicks"))
+    )
+    work_root(clicks.sparkSession)
+    daily = daily.checkpoint()
+    everyone = daily.agg(F.count("*"), F.sum("clicks"), F.sum("top_clicks")).first()
+    user = Window.partitionBy("user_id")
+    days = F.count("*").over(user)
+
+    def usual(own: Column, of_all: int | None) -> Column:
+        return F.when(days > 1, own).otherwise(F.lit(of_all).cast("long"))
+
+    compared = daily.select(
+        "*",
+        usual(days - 1, everyone[0]).alias("u_days"),
+        usual(F.sum("clicks").over(user) - F.col("clicks"), everyone[1]).alias("u_clicks"),
+        usual(F.sum("top_clicks").over(user) - F.col("top_clicks"), everyone[2]).alias("u_top"),
+    )
+    whole = lambda c: F.col(c).cast("decimal(18,0)")
+    busy = whole("clicks") * whole("u_days") > whole("u_clicks") * factor
+    one_sided = (whole("top_clicks") * whole("u_clicks") > whole("u_top") * whole("clicks") * factor) & (
+        whole("top_clicks") * whole("u_days") > whole("u_top")
+    )
+    return compared.where(busy | one_sided).select(
+        "day",
+        "user_id",
+        "clicks",
+        (F.col("clicks") / _DAY_MINUTES).alias("clicks_per_minute"),
+        (F.col("u_clicks") / F.col("u_days") / _DAY_MINUTES).alias("usual_clicks_per_minute"),
+        "top_ad_id",
+        (F.col("top_clicks") / F.col("clicks")).alias("top_share"),
+        (F.col("u_top") / F.col("u_clicks")).alias("usual_top_share"),
+    )

@@ -51,6 +51,21 @@ select ts::date as day, ad_id, count(distinct user_id) as users, count(*) as cli
 from ({VALID_CLICKS_SQL}) c group by 1, 2
 """
 
+AD_CLICK_FRAUD_REPORT_SQL = f"""
+with a as (select ts::date as day, user_id, ad_id, count(*) as n from ({VALID_CLICKS_SQL}) c group by 1, 2, 3),
+d as (select day, user_id, sum(n)::bigint as clicks, max(n) as t,
+             arg_min(ad_id, (-n, ad_id)) as top_ad_id from a group by 1, 2),
+u as (select x.day, x.user_id, count(*) as days, sum(y.clicks) as c, sum(y.t) as t
+      from d x join d y on (x.user_id = y.user_id and x.day <> y.day)
+        or not exists (select 1 from d z where z.user_id = x.user_id and z.day <> x.day)
+      group by 1, 2)
+select d.day, d.user_id, d.clicks, d.clicks / 1440 as clicks_per_minute,
+       u.c / u.days / 1440 as usual_clicks_per_minute, d.top_ad_id,
+       d.t / d.clicks as top_share, u.t / u.c as usual_top_share
+from d join u on d.day = u.day and d.user_id = u.user_id
+where d.clicks * u.days > 3 * u.c or (d.t * u.c > 3 * u.t * d.clicks and d.t * u.days > u.t)
+"""
+
 _BATCHED_SQL = f"""
 select *, strftime(ts, '%Y-%m-%d') as day,
        floor(epoch_us(arrival_time) / 2000000)::bigint as batch_id
@@ -147,3 +162,8 @@ def blacklist_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid clicks per day and ad, and those the live blacklist removed."""
     t = Tables(spark, tables_dir)
     return ops.blacklist_impact(_clicks(t), t.ad_blacklist())
+
+
+def ad_click_fraud_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which a user's ad clicks are far from usual, without a fixed limit."""
+    return ops.click_fraud_report(ops.parse_ad_clicks(Tables(spark, tables_dir).ad_log()))

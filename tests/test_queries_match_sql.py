@@ -8,6 +8,7 @@ from clickscope.plans import (
     pages,
     products,
     profiles,
+    purchases,
     quality,
     sampling,
     sessions,
@@ -48,6 +49,10 @@ BATCH = [
     (ads.live_blacklist_users, ads.STREAM_BLACKLIST_SQL),
     (ads.live_clean_clicks, ads.STREAM_CLEAN_CLICKS_SQL),
     (ads.blacklist_impact, ads.BLACKLIST_IMPACT_SQL),
+    (ads.ad_click_fraud_report, ads.AD_CLICK_FRAUD_REPORT_SQL),
+    (purchases.unpaid_orders, purchases.UNPAID_ORDERS_SQL),
+    (purchases.products_bought_together, purchases.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    (purchases.ad_purchase_attribution, purchases.AD_PURCHASE_ATTRIBUTION_SQL),
     (text.word_count, text.WORD_COUNT_SQL),
     (text.word_count_by_file, text.WORD_COUNT_BY_FILE_SQL),
     (quality.action_quality_report, quality.ACTION_QUALITY_REPORT_SQL),
