@@ -8,7 +8,6 @@ through the driver.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 
 from clickscope.functions.times import parse_action_time
 from clickscope.operators.ads import date_key, listed_users
+from clickscope.session import work_root
 
 FRAUD_FEATURES = (
     "clicks",
@@ -110,8 +110,8 @@ def click_fraud_scores(clicks: DataFrame, blacklist: DataFrame) -> DataFrame:
 
     Labels come from the stored blacklist; the classes are re-weighted since
     listed users are rare. Counts enter on a log scale. The per-user feature
-    table, one row per clicking user, is persisted because the optimiser
-    passes over it many times.
+    table, one row per clicking user, is stored as a checkpoint because the
+    optimiser passes over it many times.
     """
     features = clicker_features(clicks)
     logged = features.select(
@@ -120,7 +120,8 @@ def click_fraud_scores(clicks: DataFrame, blacklist: DataFrame) -> DataFrame:
     labelled = logged.join(
         listed_users(blacklist).withColumn("_listed", F.lit(1.0)), "user_id", "left"
     ).withColumn("listed", F.coalesce("_listed", F.lit(0.0)))
-    weighted = _balanced_weight(labelled, "listed").persist(StorageLevel.MEMORY_AND_DISK)
+    work_root(clicks.sparkSession)
+    weighted = _balanced_weight(labelled.checkpoint(), "listed")
     inputs = [f"_log_{c}" for c in FRAUD_FEATURES]
     # Few users are listed, so the fit is regularised more strongly.
     model = _classifier(inputs, "listed", "_weight", reg=0.1).fit(weighted)
@@ -148,12 +149,12 @@ SESSION_FEATURES = (
 
 
 def session_outcomes(actions: DataFrame, users: DataFrame, early: int = 3) -> DataFrame:
-    """Per session: features of its first ``early`` actions and whether it paid.
+    """Per session: features of its first ``early`` actions and whether it paid after them.
 
     Actions are ordered by time, then page. The rank bound is a literal, so
     each task keeps only the first ``early`` rows of a session before the
-    shuffle. The label is whether any action of the session is a payment;
-    payment columns never enter the features.
+    shuffle. The label is whether a later action of the session is a payment;
+    payments never enter the features. ``started`` is the session's first time.
     """
     rows = actions.select(
         "session_id",
@@ -169,7 +170,7 @@ def session_outcomes(actions: DataFrame, users: DataFrame, early: int = 3) -> Da
         .cast("int")
         .alias("is_pay"),
     ).where(F.col("ts").isNotNull())
-    paid = rows.groupBy("session_id").agg(F.max("is_pay").cast("double").alias("paid"))
+    payments = rows.groupBy("session_id").agg(F.sum("is_pay").alias("_payments"))
     w = Window.partitionBy("session_id").orderBy("ts", F.col("page_id").asc_nulls_first())
     first = rows.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= F.lit(early))
     head = first.groupBy("session_id").agg(
@@ -181,6 +182,8 @@ def session_outcomes(actions: DataFrame, users: DataFrame, early: int = 3) -> Da
         (F.unix_seconds(F.max("ts")) - F.unix_seconds(F.min("ts"))).cast("double").alias("early_span_s"),
         F.hour(F.min("ts")).cast("double").alias("start_hour"),
         F.min("user_id").alias("user_id"),
+        F.min("ts").alias("started"),
+        F.sum("is_pay").alias("_early_payments"),
     )
     people = users.select(
         "user_id",
@@ -188,32 +191,29 @@ def session_outcomes(actions: DataFrame, users: DataFrame, early: int = 3) -> Da
         (F.upper(F.col("sex")) == F.lit("F")).cast("double").alias("_female"),
         F.lit(1.0).alias("_known"),
     )
-    return head.join(paid, "session_id").join(people, "user_id", "left").select(
+    return head.join(payments, "session_id").join(people, "user_id", "left").select(
         "session_id",
         *[c for c in SESSION_FEATURES[:7]],
         F.coalesce("_age", F.lit(0.0)).alias("age"),
         F.coalesce("_female", F.lit(0.0)).alias("is_female"),
         F.coalesce("_known", F.lit(0.0)).alias("known_user"),
-        "paid",
+        (F.col("_payments") > F.col("_early_payments")).cast("double").alias("paid"),
+        "started",
     )
 
 
-def held_out(session_id: F.Column, share: float = 0.2) -> F.Column:
-    """Deterministic split: about ``share`` of sessions are held out for testing."""
-    return F.pmod(F.xxhash64(session_id), F.lit(1000)) < F.lit(int(share * 1000))
+def session_purchase_propensity(
+    actions: DataFrame, users: DataFrame, early: int = 3, fitted: float = 0.8
+) -> DataFrame:
+    """Probability that a session pays after its first ``early`` actions.
 
-
-def session_purchase_propensity(actions: DataFrame, users: DataFrame, early: int = 3) -> DataFrame:
-    """Probability that a session pays, learned from its first actions.
-
-    The model is fit on about 80% of sessions; every session is scored and
-    marked ``held_out`` when it was not used for fitting.
+    The model is fit on the earliest sessions, about a share of ``fitted``;
+    every session is scored, and the later ones are marked ``held_out``.
     """
-    data = (
-        session_outcomes(actions, users, early)
-        .withColumn("held_out", held_out(F.col("session_id")))
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    work_root(actions.sparkSession)
+    outcomes = session_outcomes(actions, users, early).checkpoint()
+    last_fitted = outcomes.agg(F.percentile_approx("started", fitted)).first()[0]
+    data = outcomes.withColumn("held_out", F.col("started") > F.lit(last_fitted))
     model = _classifier(list(SESSION_FEATURES), "paid").fit(data.where(~F.col("held_out")))
     scored = model.transform(data)
     return scored.select(

@@ -68,3 +68,21 @@ def test_early_features_use_only_the_first_actions(spark):
     row = models.session_outcomes(b.actions(spark, rows), people).first()
     assert (row.early_actions, row.early_searches, row.early_clicks, row.early_orders) == (3, 1, 1, 1)
     assert row.early_span_s == 2 and row.paid == 1.0 and row.is_female == 1.0 and row.age == 30
+
+
+def test_a_payment_within_the_first_actions_is_not_predicted(spark):
+    # Made-up session that pays at once and only looks around afterwards.
+    rows = [
+        dict(session_id="s", user_id=1, page_id=i, action_time=f"2024-01-01 10:00:0{i}", pay_category_ids="1" if i == 0 else None)
+        for i in range(5)
+    ]
+    assert models.session_outcomes(b.actions(spark, rows), b.users(spark, [])).first().paid == 0.0
+
+
+def test_purchase_propensity_is_fitted_on_earlier_sessions(spark, data_root):
+    t = Tables(spark, f"{data_root}/sf0.001")
+    scored = models.session_purchase_propensity(t.actions(), t.users())
+    times = t.actions().groupBy("session_id").agg(F.min(models.parse_action_time()).alias("started"))
+    edge = scored.join(times, "session_id").groupBy("held_out").agg(F.min("started").alias("a"), F.max("started").alias("b"))
+    found = {r.held_out: (r.a, r.b) for r in edge.collect()}
+    assert found[False][1] < found[True][0]
