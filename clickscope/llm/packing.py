@@ -28,8 +28,10 @@ SEQUENCE_TOKENS = 2048
 END_ID = 0
 #: Patterns the search may try before it returns its best packing.
 SEARCH_STEPS = 20_000
-#: Pieces of one length are numbered in so many parts at once.
+#: Pieces of one length are numbered in so many parts at once, and in one more
+#: for every so many pieces.
 PARTS = 64
+PART_PIECES = 1_000_000
 
 Pattern = tuple[tuple[int, int], ...]  # (length, copies), largest first
 
@@ -153,18 +155,19 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
 
     Needs an integer column ``length`` from 1 to ``capacity`` and keeps every
     other column; ``sequence_id`` and ``offset`` must not be among them. Only
-    the counts per length (at most ``capacity`` times ``PARTS`` numbers) leave
-    the tasks.
+    counts leave the tasks: one per length and part, that is at most
+    ``capacity`` times ``PARTS`` and one more for every ``PART_PIECES`` pieces.
     """
     columns = pieces.columns
-    salt = F.pmod(F.xxhash64(*columns), F.lit(PARTS)).cast("int")
-    dealt = checkpointed(pieces.withColumn("_part", salt))
-    found = dealt.groupBy("length", "_part").count().collect()
-    n = np.zeros((capacity + 1, PARTS), np.int64)
-    for length, part, count in found:
-        n[length, part] = count
-    before = np.cumsum(n, axis=1) - n
-    counts = {int(x): int(n[x].sum()) for x in np.flatnonzero(n.sum(axis=1))}
+    pieces = checkpointed(pieces)
+    counts = {r[0]: r[1] for r in pieces.groupBy("length").count().collect()}
+    parts = F.lit([PARTS + counts.get(x, 0) // PART_PIECES for x in range(1, capacity + 1)])
+    salt = F.pmod(F.xxhash64(*columns), F.element_at(parts, F.col("length").cast("int")))
+    dealt = pieces.withColumn("_part", salt)
+    found = sorted(map(tuple, dealt.groupBy("length", "_part").count().collect()))
+    lengths, part, size = np.array(found, np.int64).reshape(-1, 3).T
+    codes, before = lengths << 32 | part, np.cumsum(size) - size
+    before -= before[np.searchsorted(lengths, lengths)]  # pieces of the same length in earlier parts
     given, slots, base = Counter(), [], 0
     for pattern, times in plan_packing(counts, capacity):
         offset = 0
@@ -178,7 +181,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             length, part, number = (np.asarray(batch[c], dtype=np.int64) for c in ("length", "_part", "_number"))
-            rank = before[length, part] + number - 1
+            rank = before[np.searchsorted(codes, length << 32 | part)] + number - 1
             at = np.searchsorted(keys, length << 40 | rank, side="right") - 1
             copy, turn = np.divmod(rank - first[at], times[at])
             places = [pa.array(bases[at] + turn), pa.array(offsets[at] + copy * length)]

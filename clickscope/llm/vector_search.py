@@ -24,6 +24,7 @@ SCALE = 64
 TOP = 20
 SHARD_ROWS = 16_384
 BLOCK_ROWS = 512
+#: Queries in one pack, about.
 QUERY_ROWS = 4096
 
 
@@ -131,16 +132,20 @@ def top_matches(vectors: DataFrame, queries: DataFrame, top: int = TOP) -> DataF
         .mapInArrow(partial(_pack, width, SHARD_ROWS), pack),
         "shards",
     )
-    asked = queries.groupBy("vec_id").agg(F.max("v").alias("v")).coalesce(1)
-    packs = stored(
-        asked.mapInArrow(partial(_pack, width, QUERY_ROWS), pack).select(
-            F.col("number").alias("pack"), F.col("ids").alias("query_ids"), F.col("rows").alias("queries")
-        ),
-        "queries",
+    asked = stored(queries.groupBy("vec_id").agg(F.max("v").alias("v")), "queries")
+    n_packs = -(-asked.count() // QUERY_ROWS) or 1
+
+    def whole_pack(queries: pa.Table) -> pa.Table:
+        ids = np.asarray(queries["vec_id"]).astype("<i8")
+        rows = _matrix(queries["v"].combine_chunks(), width)
+        return pa.table({"pack": queries["pack"][:1], "query_ids": [ids.tobytes()], "queries": [rows.tobytes()]})
+
+    packs = (
+        asked.withColumn("pack", F.pmod(F.xxhash64("vec_id"), F.lit(n_packs)).cast("long"))
+        .groupBy("pack")
+        .applyInArrow(whole_pack, "pack bigint, query_ids binary, queries binary")
     )
-    numbers = F.sequence(F.lit(0).cast("long"), F.lit(packs.count() - 1).cast("long"))
-    if packs.isEmpty():
-        numbers = F.array().cast("array<bigint>")
+    numbers = F.sequence(F.lit(0).cast("long"), F.lit(n_packs - 1).cast("long"))
     meetings = shards.withColumn("pack", F.explode(numbers)).join(packs, "pack")
     n = max(1, vectors.sparkSession.sparkContext.defaultParallelism)
     found = meetings.repartition(n * 4, "pack", "number").mapInArrow(
