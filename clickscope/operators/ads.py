@@ -186,22 +186,29 @@ def ad_minute_trend(clicks: DataFrame) -> DataFrame:
 
 def ad_click_trend_last_hour(clicks: DataFrame) -> DataFrame:
     """Clicks per (minute, ad) in the 60 minutes up to the latest event minute."""
-    per_minute = clicks.groupBy(F.date_trunc("minute", "ts").alias("minute"), "ad_id").agg(
-        F.count(F.lit(1)).alias("click_count")
-    )
+    per_minute = minute_ad_clicks(clicks)
     latest = per_minute.agg(F.max("minute")).scalar()
     return per_minute.where(
         F.col("minute") >= latest - F.expr("INTERVAL 59 MINUTES")
     ).select("minute", "ad_id", "click_count")
 
 
-def sliding_ad_clicks(
-    clicks: DataFrame, length: str = "60 minutes", slide: str = "1 minute"
-) -> DataFrame:
-    """Clicks per ad in every event-time window [start, start + length)."""
+def minute_ad_clicks(clicks: DataFrame) -> DataFrame:
+    """Clicks per (event minute, ad)."""
+    return clicks.groupBy(F.date_trunc("minute", "ts").alias("minute"), "ad_id").agg(
+        F.count(F.lit(1)).alias("click_count")
+    )
+
+
+def sliding_ad_clicks(minute_counts: DataFrame, length: str = "60 minutes") -> DataFrame:
+    """Clicks per ad in every event-time window [start, start + length).
+
+    Windows start every minute and are summed up from counts per minute, so a
+    click is counted once, not once per window it falls into.
+    """
     return (
-        clicks.groupBy(F.window("ts", length, slide).alias("w"), "ad_id")
-        .agg(F.count(F.lit(1)).alias("click_count"))
+        minute_counts.groupBy(F.window("minute", length, "1 minute").alias("w"), "ad_id")
+        .agg(F.sum("click_count").alias("click_count"))
         .select(
             F.col("w.start").alias("window_start"),
             F.col("w.end").alias("window_end"),
@@ -223,45 +230,34 @@ def listing_batches(
 ) -> DataFrame:
     """(user_id, batch_id): the batch after which each user first passes the limit.
 
-    For every (day, user, ad) the (limit + 1)-th click in batch order is
-    found; its batch is when that count passed the limit, and a user is
-    listed after the earliest such batch. ``prior_counts`` (date, user_id,
-    ad_id, click_count) are counts from earlier batches, for incremental use
-    in a stream. The rank filter is a literal, so each task keeps at most
-    limit + 1 clicks per key before the shuffle, however hot the key.
+    A user is listed after the earliest batch in which the clicks of a day on
+    one ad pass the limit. ``prior_counts`` (date, user_id, ad_id, click_count)
+    are counts from earlier batches, for incremental use in a stream; users whom
+    these alone would list are left out.
+
+    Clicks are counted per (day, user, ad) first. Few of these keys pass the
+    limit, and only theirs are counted again per batch and summed up in order.
     """
+    key = ["date", "user_id", "ad_id"]
     keyed = clicks.select(day_key().alias("date"), "user_id", "ad_id", "batch_id")
-    if prior_counts is None:
-        needed = F.lit(limit + 1)
-        ranked_input = keyed
-    else:
-        ranked_input = keyed.join(
-            prior_counts.select("date", "user_id", "ad_id", F.col("click_count").alias("_prior")),
-            ["date", "user_id", "ad_id"],
-            "left",
-        )
-        needed = F.lit(limit + 1) - F.coalesce("_prior", F.lit(0))
-    w = Window.partitionBy("date", "user_id", "ad_id").orderBy("batch_id")
-    crossing = ranked_input.withColumn("_needed", needed).withColumn(
-        "_rank", F.row_number().over(w)
-    )
-    if prior_counts is None:
-        crossing = crossing.where(F.col("_rank") == F.lit(limit + 1))
-    else:
-        crossing = crossing.where(
-            (F.col("_rank") <= F.lit(limit + 1)) & (F.col("_rank") == F.col("_needed"))
-        )
-    already = None
+    totals = keyed.groupBy(*key).agg(F.count("*").alias("n"))
     if prior_counts is not None:
-        already = (
-            prior_counts.where(F.col("click_count") > F.lit(limit))
-            .select("user_id")
-            .distinct()
-        )
-    result = crossing.groupBy("user_id").agg(F.min("batch_id").alias("batch_id"))
-    if already is not None:
-        result = result.join(already, "user_id", "left_anti")
-    return result
+        prior = prior_counts.select(*key, F.col("click_count").alias("n"))
+        totals = totals.unionByName(prior).groupBy(*key).agg(F.sum("n").alias("n"))
+    passed = totals.where(F.col("n") > limit).select(*key)
+    steps = keyed.join(passed, key, "left_semi").groupBy(*key, "batch_id").agg(F.count("*").alias("n"))
+    if prior_counts is not None:  # before every batch
+        earlier = prior.join(passed, key, "left_semi").withColumn("batch_id", F.lit(None).cast("long"))
+        steps = steps.unionByName(earlier)
+    upto = F.sum("n").over(Window.partitionBy(*key).orderBy(F.asc_nulls_first("batch_id")))
+    return (
+        steps.withColumn("upto", upto)
+        .where((F.col("upto") > limit) & (F.col("upto") - F.col("n") <= limit))
+        .groupBy("user_id")
+        .agg(F.min("batch_id").alias("batch_id"), F.count_if(F.col("batch_id").isNull()).alias("earlier"))
+        .where("earlier = 0")
+        .select("user_id", "batch_id")
+    )
 
 
 def live_blacklist(

@@ -127,8 +127,8 @@ def stream_ad_click_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_sliding_ad_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean clicks per ad in one-hour event-time windows sliding by a minute."""
-    sink, _ = _run_counts(spark, tables_dir, sc.sliding_spec(), "sliding-ad-clicks", clean=True)
-    return sink.current().select("window_start", "window_end", "ad_id", "click_count")
+    sink, _ = _run_counts(spark, tables_dir, sc.MINUTE_AD, "sliding-ad-clicks", clean=True)
+    return ads.sliding_ad_clicks(sink.current())
 
 
 def _run_pipeline(spark: SparkSession, tables_dir: str) -> AdTables:

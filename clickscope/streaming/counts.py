@@ -49,11 +49,11 @@ MINUTE_TREND = CountSpec(
 )
 
 
-def sliding_spec(length: str = "60 minutes", slide: str = "1 minute") -> CountSpec:
-    return CountSpec(
-        lambda: [F.window("ts", length, slide).alias("w"), F.col("ad_id")],
-        ("window_start", "ad_id"),
-    )
+# One key per minute and ad; readers sum minutes up to sliding windows.
+MINUTE_AD = CountSpec(
+    lambda: [F.date_trunc("minute", "ts").alias("minute"), F.col("ad_id")],
+    ("minute", "ad_id"),
+)
 
 
 def running_counts(
@@ -62,15 +62,7 @@ def running_counts(
     """Streaming counts per key of ``spec`` (changed keys only, in update mode)."""
     if watermark:
         clicks = clicks.withWatermark("ts", watermark)
-    counts = clicks.groupBy(*spec.keys()).agg(F.count(F.lit(1)).alias("click_count"))
-    if "w" in counts.columns:
-        counts = counts.select(
-            F.col("w.start").alias("window_start"),
-            F.col("w.end").alias("window_end"),
-            "ad_id",
-            "click_count",
-        )
-    return counts
+    return clicks.groupBy(*spec.keys()).agg(F.count(F.lit(1)).alias("click_count"))
 
 
 def start_count_query(

@@ -133,6 +133,11 @@ def test_batch_replay_equals_stream(spark):
 @pytest.mark.parametrize("spec, expected", [
     (sc.USER_AD, {("2024-01-01", 1, 7): 3, ("2024-01-01", 1, 8): 1, ("2024-01-01", 2, 7): 2,
                   ("2024-01-01", 3, 8): 1, ("2024-01-02", 2, 7): 1}),
+    (sc.GEO_AD, {("20240101", "P1", "C1", 7): 3, ("20240101", "P1", "C2", 7): 2, ("20240101", "P1", "C1", 8): 1,
+                 ("20240101", "P1", "C2", 8): 1, ("20240102", "P1", "C2", 7): 1}),
+    (sc.MINUTE_AD, {(dt.datetime(2024, 1, 1, 10, 0), 7): 3, (dt.datetime(2024, 1, 1, 10, 1), 7): 2,
+                    (dt.datetime(2024, 1, 1, 10, 2), 8): 1, (dt.datetime(2024, 1, 1, 10, 0), 8): 1,
+                    (dt.datetime(2024, 1, 2, 0, 0), 7): 1}),
     (sc.MINUTE_TREND, {("2024010110", 7, "00"): 3, ("2024010110", 7, "01"): 2,
                        ("2024010110", 8, "02"): 1, ("2024010110", 8, "00"): 1,
                        ("2024010200", 7, "00"): 1}),
@@ -167,3 +172,19 @@ def test_a_cut_inside_an_arrival_interval_changes_nothing(spark, cut):
     for batch_id, part in enumerate((rows[:cut], rows[cut:])):
         process_click_batch(tables, spark.createDataFrame(part, AD_LOG_SCHEMA), batch_id, LIMIT)
     assert sorted(r.log_offset for r in tables.clean_clicks.current().collect()) == [0, 1, 2, 3]
+
+
+def test_listing_from_earlier_counts(spark):
+    """Limit 2: user 1 has 1 click before and passes with its second; user 2 was past the
+    limit before; user 3 stays at it; user 4 passes within one batch."""
+    rows = [(1, 10), (1, 11), (2, 10), (3, 10), (4, 12), (4, 12), (4, 12), (4, 13)]
+    day = dt.datetime(2024, 1, 1, 10, 0)
+    clicks = spark.createDataFrame(
+        [(day, u, 7, batch) for u, batch in rows], "ts timestamp, user_id bigint, ad_id bigint, batch_id bigint"
+    )
+    prior = spark.createDataFrame(
+        [("2024-01-01", 1, 7, 1), ("2024-01-01", 2, 7, 3), ("2024-01-01", 3, 7, 1)],
+        "date string, user_id bigint, ad_id bigint, click_count bigint",
+    )
+    listed = {r.user_id: r.batch_id for r in ads.listing_batches(clicks, 2, prior).collect()}
+    assert listed == {1: 11, 4: 12}

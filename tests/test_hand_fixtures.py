@@ -283,7 +283,7 @@ def test_sliding_windows_hold_each_click_sixty_times(spark):
     clicks = spark.createDataFrame(
         [(_ts("2024-01-01 10:00:30"), 1)], "ts timestamp, ad_id bigint"
     )
-    windows = ads.sliding_ad_clicks(clicks).where(F.col("click_count") == 1)
+    windows = ads.sliding_ad_clicks(ads.minute_ad_clicks(clicks)).where(F.col("click_count") == 1)
     assert windows.count() == 60
 
 

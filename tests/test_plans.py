@@ -66,8 +66,13 @@ def test_top_k_is_trimmed_before_the_shuffle(spark, data_root):
         products.area_product_clicks(t.actions(), user_areas(t.users(), t.cities()), t.products())
     )
     assert "WindowGroupLimit" in plan_of(top) and "Partial" in plan_of(top)
-    crossing = ads.listing_batches(ads.with_batch(ads.parse_ad_clicks(t.ad_log())))
-    assert "WindowGroupLimit" in plan_of(crossing)
+
+
+def test_only_keys_past_the_limit_are_ordered(spark, data_root):
+    log = Tables(spark, f"{data_root}/sf0.001").ad_log()
+    plan = plan_of(ads.listing_batches(ads.with_batch(ads.parse_ad_clicks(log))))
+    # Operators stand above their inputs: clicks meet the few keys before any window.
+    assert plan.index("Window") < plan.index("LeftSemi")
 
 
 def test_cohort_predicates_reach_the_user_scan(spark, data_root):
