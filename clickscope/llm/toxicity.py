@@ -1,11 +1,12 @@
 """Toxicity of texts by a weighted finite-state grammar over clauses.
 
 Words become symbols: insult, threat, target, negation, reporting verb or other.
-Small transducers rewrite these symbols: an insult near a target becomes a
+Small transducers rewrite these symbols: an insult after a target becomes a
 targeted one, after a negation a negated one, after a reporting verb a
-reported one. Composed into one machine, they read each clause once; only what
-a clause matches as a whole adds to a text's score, an isolated word in a denial
-or a quotation hardly does.
+reported one. An insult or threat that comes before its target waits for it and
+then weighs as much as after it. Composed into one machine, they read each
+clause once; only what a clause matches as a whole adds to a text's score, an
+isolated word in a denial or a quotation hardly does.
 
 The insults are learned from labelled texts on top of a short list, as is the
 curve that turns a text's sum of clause scores into a score from 0 to 1.
@@ -17,6 +18,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator, Set
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +40,8 @@ WORDS = {
 }
 #: What each rewritten symbol adds to a clause. A threat counts only with a target.
 WEIGHTS = {INSULT: 1.0, TARGETED_INSULT: 1.5, TARGETED_THREAT: 2.0, DENIED: 0.3, REPORTED: 0.5}
+#: What an insult or threat becomes with a target at most so many words away.
+TARGETED, TARGET_REACH = {INSULT: TARGETED_INSULT, THREAT: TARGETED_THREAT}, 4
 
 #: Labelled texts of each class to learn from, about.
 TEXTS_PER_CLASS = 4000
@@ -66,6 +70,18 @@ def within(trigger: str, reach: int, changes: dict[str, str]) -> Machine:
     return machine
 
 
+def awaiting(trigger: str, reach: int, weights: dict[str, float]) -> Machine:
+    """Copies symbols; ``trigger`` adds the ``weights`` of those up to ``reach``
+    words before it, of each once. A state holds what waits, the oldest first;
+    the start is all zeros."""
+    machine = {}
+    for waiting in product({0.0, *weights.values()}, repeat=reach):
+        for symbol in {*WORDS, OTHER, *WEIGHTS}:
+            machine[waiting, symbol] = ((*waiting[1:], weights.get(symbol, 0.0)), symbol, 0.0)
+        machine[waiting, trigger] = ((0.0,) * reach, trigger, sum(waiting))
+    return machine
+
+
 def weigh(weights: dict[str, float]) -> Machine:
     """Copies symbols and adds their weights."""
     return {(0, s): (0, s, weights.get(s, 0.0)) for s in {*WORDS, OTHER, *WEIGHTS}}
@@ -73,24 +89,41 @@ def weigh(weights: dict[str, float]) -> Machine:
 
 def compose(first: Machine, second: Machine) -> Machine:
     """The machine that feeds what ``first`` writes to ``second``."""
+    states = {state for state, _ in second}
     return {
         ((a, b), read): ((to_a, second[b, wrote][0]), second[b, wrote][1], weight + second[b, wrote][2])
         for (a, read), (to_a, wrote, weight) in first.items()
-        for b in {state for state, _ in second}
+        for b in states
     }
 
 
-def clause_machine() -> tuple[Machine, object]:
-    """The composed grammar and its start state."""
+def reachable(machine: Machine, start: object) -> Machine:
+    """The part of ``machine`` that words can reach, its states numbered from 0,
+    the start."""
+    numbers, states, part = {start: 0}, [start], {}
+    for state in states:
+        for symbol in (*WORDS, OTHER):
+            to, wrote, weight = machine[state, symbol]
+            if to not in numbers:
+                numbers[to] = len(numbers)
+                states.append(to)
+            part[numbers[state], symbol] = (numbers[to], wrote, weight)
+    return part
+
+
+def clause_machine() -> Machine:
+    """The composed grammar; state 0 is the start."""
     harm = (INSULT, THREAT)
     machine, start = within(NEGATION, 3, dict.fromkeys(harm, DENIED)), 0
-    for part in (
-        within(REPORT, 0, dict.fromkeys(harm, REPORTED)),
-        within(TARGET, 4, {INSULT: TARGETED_INSULT, THREAT: TARGETED_THREAT}),
-        weigh(WEIGHTS),
+    late = {x: WEIGHTS[to] - WEIGHTS.get(x, 0.0) for x, to in TARGETED.items()}
+    for part, begin in (
+        (within(REPORT, 0, dict.fromkeys(harm, REPORTED)), 0),
+        (within(TARGET, TARGET_REACH, TARGETED), 0),
+        (awaiting(TARGET, TARGET_REACH, late), (0.0,) * TARGET_REACH),
+        (weigh(WEIGHTS), 0),
     ):
-        machine, start = compose(machine, part), (start, 0)
-    return machine, start
+        machine, start = compose(machine, part), (start, begin)
+    return reachable(machine, start)
 
 
 class ToxicityGrammar:
@@ -100,7 +133,7 @@ class ToxicityGrammar:
         self.symbols = {w: s for s, words in WORDS.items() for w in words.split()}
         self.symbols.update(dict.fromkeys(insults, INSULT))
         self.harmful = {w for w, s in self.symbols.items() if s in (INSULT, THREAT)}
-        self.machine, self.start = clause_machine()
+        self.machine = clause_machine()
         self.slope, self.middle = slope, middle
 
     def total(self, text: str) -> float:
@@ -110,7 +143,7 @@ class ToxicityGrammar:
             words = _LETTERS(clause)
             if self.harmful.isdisjoint(words):
                 continue
-            state = self.start
+            state = 0
             for word in words:
                 state, _, weight = self.machine[state, self.symbols.get(word, OTHER)]
                 total += weight

@@ -164,6 +164,16 @@ def test_clauses_weigh_more_than_words():
     assert total("you, I will kill you") > 0 == total("I will kill time")
 
 
+def test_harm_before_its_target_weighs_as_after_it():
+    # Made-up threats and insults.
+    total = toxicity.ToxicityGrammar().total
+    assert total("I will kill you") == total("hurt you") == total("you, I will kill you") == 2
+    assert total("I will hurt and kill you") == 4 and total("kill you and you") == 2
+    assert total("idiot, you") == total("you idiot") == total("you idiot, you") == 1.5
+    assert total("kill a b c you") == 2 and total("kill a b c d you") == 0
+    assert total("I will not kill you") == 0.3 and total("he said I will kill you") == 0.5
+
+
 def test_quality_measures_and_verdict(spark, data_root):
     found = line_quality.line_quality_report(spark, f"{data_root}/sf0.1")
     labels = read_table(spark, f"{data_root}/sf0.1", "labels")
