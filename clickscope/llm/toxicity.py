@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickscope.llm.common import id_fold, labelled_texts, read_table, stored
+from clickscope.llm.simhash import with_fingerprint
 
 INSULT, THREAT, TARGET, NEGATION, REPORT, OTHER = "itgnro"
 TARGETED_INSULT, TARGETED_THREAT, DENIED, REPORTED = "ITDR"
@@ -45,11 +46,14 @@ TARGETED, TARGET_REACH = {INSULT: TARGETED_INSULT, THREAT: TARGETED_THREAT}, 4
 
 #: Labelled texts of each class to learn from, about.
 TEXTS_PER_CLASS = 4000
-#: Learned insults at most, and how much more frequent in toxic texts they must be.
-LEARNED_WORDS = 20_000
-LEAST_RATIO = 20.0
-#: Least share of toxic texts with a learned insult, and least number of them.
-LEAST_SHARE, LEAST_TEXTS = 0.02, 5
+#: Learned insults at most, and least number of toxic texts with each.
+LEARNED_WORDS, LEAST_TEXTS = 20_000, 5
+#: How much more frequent in toxic texts they must be at least, with 95 % confidence
+#: (one-sided, in standard deviations).
+LEAST_RATIO, CONFIDENCE = 10.0, 1.645
+#: Texts of a class whose fingerprints differ in so few of 64 bits are near copies;
+#: unrelated texts differ in about half of them.
+COPY_BITS = 12
 
 _CLAUSE = re.compile(r"[.!?;:\n]+").split
 _LETTERS = re.compile(r"[^\W\d_]+").findall
@@ -155,13 +159,38 @@ class ToxicityGrammar:
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, x))))
 
 
+def without_copies(texts: DataFrame) -> DataFrame:
+    """``texts`` (text, y) with one of each class's near copies, stored.
+
+    Copies are no further evidence: a chance word of a toxic text that was copied
+    often would look like an insult. Only fingerprints leave the tasks.
+    """
+    rows = texts.withColumn("doc_id", F.xxhash64("text", "y")).dropDuplicates(["doc_id"])
+    rows = stored(rows, "toxic-texts")
+    found = sorted(map(tuple, with_fingerprint(rows).join(rows.select("doc_id", "y"), "doc_id").select("y", "fp", "doc_id").collect()))
+    ys, fps, ids = np.array(found, np.int64).reshape(-1, 3).T
+    new = np.ones(len(ids), bool)
+    for i in range(len(ids)):
+        if new[i]:
+            new[i + 1 :] &= (np.bitwise_count((fps[i + 1 :] ^ fps[i]).view(np.uint64)) > COPY_BITS) | (ys[i + 1 :] != ys[i])
+    kept = rows.sparkSession.createDataFrame([(i,) for i in ids[new].tolist()], "doc_id bigint")
+    return rows.join(F.broadcast(kept), "doc_id").select("text", "y")
+
+
 def _learned_insults(counts: DataFrame, toxic: Column, clean: Column) -> set[str]:
-    """Words far more frequent in toxic texts, the most telling first."""
+    """Words surely far more frequent in toxic texts, the most telling first.
+
+    What counts is the lower confidence bound (Wilson's) of a word's toxic share.
+    So a rare word needs the same few dozen texts however many are labelled, and
+    a chance word of few texts stays out.
+    """
     texts = counts.where("word is null").agg(F.sum(toxic), F.sum(clean)).first()
-    share = ((toxic + 0.5) / ((texts[0] or 0) + 1)) / ((clean + 0.5) / ((texts[1] or 0) + 1))
-    enough = toxic >= max(LEAST_TEXTS, LEAST_SHARE * (texts[0] or 0))
-    telling = counts.where(F.col("word").isNotNull() & enough & (share >= LEAST_RATIO))
-    return {r.word for r in telling.orderBy(F.desc(toxic * F.log(share)), "word").limit(LEARNED_WORDS).select("word").collect()}
+    n, z2 = toxic + clean, CONFIDENCE**2
+    spread = CONFIDENCE * F.sqrt(toxic * clean / n + z2 / 4)
+    least = (toxic + z2 / 2 - spread) / (n + z2)
+    ratio = least / (1 - least) * ((texts[1] or 0) / max(1, texts[0] or 0))
+    telling = counts.where(F.col("word").isNotNull() & (toxic >= LEAST_TEXTS) & (ratio >= LEAST_RATIO))
+    return {r.word for r in telling.orderBy(F.desc(toxic * F.log(ratio)), "word").limit(LEARNED_WORDS).select("word").collect()}
 
 
 def fit_curve(totals: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
@@ -184,7 +213,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = TEXTS_PE
     curve remain.
     """
     half = F.pmod(F.xxhash64("text"), F.lit(2)).cast("int")
-    sample = stored(labelled_texts(docs, labels, "toxic", per_class).withColumn("half", half), "toxic-texts")
+    sample = without_copies(labelled_texts(docs, labels, "toxic", per_class)).withColumn("half", half)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = Counter()

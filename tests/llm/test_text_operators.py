@@ -5,6 +5,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from clickscope.llm import language_id, line_quality, mixing, packing, simhash, token_files, toxicity
@@ -174,6 +175,23 @@ def test_harm_before_its_target_weighs_as_after_it():
     assert total("I will not kill you") == 0.3 and total("he said I will kill you") == 0.5
 
 
+def test_rare_insults_are_learned_from_many_labels(spark):
+    # Made-up counts of toxic and clean texts with each word; null counts all texts.
+    found = {None: (4000, 4000), "rare": (30, 0), "known": (79, 0), "common": (900, 40), "chance": (6, 0), "both": (79, 20)}
+    counts = spark.createDataFrame([(w, *n) for w, n in found.items()], "word string, t bigint, c bigint")
+    assert toxicity._learned_insults(counts, F.col("t"), F.col("c")) == {"rare", "known", "common"}
+
+
+def test_near_copies_of_a_text_count_once(spark):
+    r = random.Random(4)
+    text = [f"w{r.randrange(10**6)}" for _ in range(400)]
+    copies = [" ".join([*text[:i], "x", *text[i:]]) for i in range(0, 200, 20)]
+    others = [" ".join(f"w{r.randrange(10**6)}" for _ in range(50)) for _ in range(5)]
+    rows = [(t, y) for t in copies + others for y in (0, 1)]
+    found = toxicity.without_copies(spark.createDataFrame([*rows, *rows], "text string, y int")).collect()
+    assert len(found) == len(set(found)) == 12 and {(t, y) for t in others for y in (0, 1)} < set(map(tuple, found))
+
+
 def test_quality_measures_and_verdict(spark, data_root):
     found = line_quality.line_quality_report(spark, f"{data_root}/sf0.1")
     labels = read_table(spark, f"{data_root}/sf0.1", "labels")
