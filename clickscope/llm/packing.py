@@ -3,18 +3,21 @@
 Pieces of equal length are interchangeable, so the packing is planned on the
 number of pieces per length, which never has more entries than a sequence has
 tokens, whatever the size of the corpus. The plan is found by bin completion:
-take the largest piece left, fill the rest of its sequence with an undominated
-filling (least waste first; of equal sums the one with the largest pieces), use
-that pattern as often as pieces allow, and go on. Branches whose waste
-already exceeds what a better packing may waste are cut; best-fit decreasing
-gives the first incumbent, and the search ends at the lower bound. Spark then
-deals every piece to its place in the plan.
+take the largest piece left, fill the rest of its sequence (least waste first; of
+equal sums the one with the largest pieces), use that pattern as often as pieces
+allow, and go on. Branches whose waste already exceeds what a better packing may
+waste are cut; best-fit decreasing gives the first incumbent, and the search ends
+at the lower bound. A first search tries one filling of each sum, which soon
+finds most good packings; a second one tries every filling, each as often as
+pieces allow and less often, so it misses no packing unless its steps run out.
+Spark then deals every piece to its place in the plan.
 """
 
 from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +29,7 @@ from clickscope.llm.token_ids import id_type, map_token_ids
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
-#: Patterns the search may try before it returns its best packing.
+#: Patterns each of the two searches may try before the best packing so far stands.
 SEARCH_STEPS = 20_000
 #: Pieces of one length are numbered in so many parts at once, and in one more
 #: for every so many pieces.
@@ -76,8 +79,9 @@ def best_fit(counts: dict[int, int], capacity: int) -> list[tuple[Pattern, int]]
     return [x for same in open_.values() for x in same]
 
 
-def fillings(counts: Counter, room: int, most_waste: int) -> Iterator[tuple[int, Pattern]]:
-    """(waste, filling) of ``room`` from the pieces left, least waste first."""
+def fillings(counts: Counter, room: int, most_waste: int, every: bool = False) -> Iterator[tuple[int, Pattern]]:
+    """(waste, filling) of ``room`` from the pieces left, least waste first: for
+    each sum ``every`` filling or only the one with the largest pieces."""
     lengths = sorted(x for x, n in counts.items() if n and x <= room)
     mask = (1 << room + 1) - 1
     sums = [1]  # bit s of sums[k]: the k shortest lengths can add up to s
@@ -88,18 +92,22 @@ def fillings(counts: Counter, room: int, most_waste: int) -> Iterator[tuple[int,
             reach |= reach << step * length & mask
             left, step = left - step, step * 2
         sums.append(reach)
+
+    def exact(k: int, target: int) -> Iterator[Pattern]:
+        """Fillings of ``target`` from the ``k`` shortest lengths, largest pieces first."""
+        if not target:
+            yield ()
+        while target and k and sums[k] >> target & 1:
+            k -= 1
+            length = lengths[k]
+            for copies in range(min(counts[length], target // length), 0, -1):
+                if sums[k] >> target - copies * length & 1:
+                    for rest in exact(k, target - copies * length):
+                        yield (length, copies), *rest
+
     for waste in range(min(room, most_waste) + 1):
-        target, chosen = room - waste, []
-        if not sums[-1] >> target & 1:
-            continue
-        for k in range(len(lengths) - 1, -1, -1):
-            copies = min(counts[lengths[k]], target // lengths[k])
-            while not sums[k] >> target - copies * lengths[k] & 1:
-                copies -= 1
-            if copies:
-                chosen.append((lengths[k], copies))
-                target -= copies * lengths[k]
-        yield waste, tuple(chosen)
+        for filling in islice(exact(len(lengths), room - waste), None if every else 1):
+            yield waste, filling
 
 
 def plan_packing(
@@ -109,44 +117,50 @@ def plan_packing(
     best = best_fit(counts, capacity)
     size, floor = sum(n for _, n in best), lower_bound(counts, capacity)
     total = sum(x * n for x, n in counts.items())
-    left, path, spent = Counter(counts), [], 0  # path: pattern, times, waste before, options
-
-    def options() -> Iterator[tuple[int, Pattern]]:
-        first = max((x for x, n in left.items() if n), default=0)
-        left[first] -= 1
-        found = fillings(left, capacity - first, (size - 1) * capacity - total - spent)
-        try:
-            for waste, rest in found:
-                merged = Counter({first: 1})
-                for x, n in rest:
-                    merged[x] += n
-                left[first] += 1
-                yield waste, tuple(sorted(merged.items(), reverse=True))
-                left[first] -= 1
-        finally:
-            left[first] += 1
-
-    choice = options() if size > floor else iter(())
-    while size > floor and steps:
-        steps -= 1
-        waste, pattern = next(choice, (0, ()))
-        times = min((left[x] // n for x, n in pattern), default=0)
-        if pattern and spent + waste * times <= (size - 1) * capacity - total:
-            for x, n in pattern:
-                left[x] -= n * times
-            path.append((pattern, times, spent, choice))
-            spent += waste * times
-            if any(left.values()):
-                choice = options()
+
+    def options(every: bool) -> Iterator[tuple[int, Pattern, int]]:
+        """(waste, pattern, times) for the largest piece left."""
+        first = max(x for x, n in left.items() if n)
+        last = path[-1][0] if every and path and path[-1][0][0][0] == first else None
+        after = (capacity - sum(x * n for x, n in last), last) if last else None
+        others = left - Counter({first: 1})
+        for waste, rest in fillings(others, capacity - first, (size - 1) * capacity - total - spent, every):
+            merged = Counter({first: 1})
+            for x, n in rest:
+                merged[x] += n
+            pattern = tuple(sorted(merged.items(), reverse=True))
+            # Patterns of the same largest piece come in order, not in every order.
+            if after and (waste < after[0] or waste == after[0] and pattern >= after[1]):
                 continue
-            used = sum(t for _, t, _, _ in path)
-            if used < size:
-                best, size = [(p, t) for p, t, _, _ in path], used
-        elif not path:
-            break
-        pattern, times, spent, choice = path.pop()  # take back the last pattern
-        for x, n in pattern:
-            left[x] += n * times
+            most = min(left[x] // n for x, n in pattern)
+            for times in range(most, 0 if every else most - 1, -1):
+                if spent + waste * times <= (size - 1) * capacity - total:
+                    yield waste, pattern, times
+                elif not every:
+                    return
+
+    for every in (False, True):
+        left, path, spent = Counter(counts), [], 0  # path: pattern, times, waste before, options
+        choice, tries = options(every), steps
+        while size > floor and tries:
+            tries -= 1
+            waste, pattern, times = next(choice, (0, (), 0))
+            if pattern:
+                for x, n in pattern:
+                    left[x] -= n * times
+                path.append((pattern, times, spent, choice))
+                spent += waste * times
+                if any(left.values()):
+                    choice = options(every)
+                    continue
+                used = sum(t for _, t, _, _ in path)
+                if used < size:
+                    best, size = [(p, t) for p, t, _, _ in path], used
+            elif not path:
+                break
+            pattern, times, spent, choice = path.pop()  # take back the last pattern
+            for x, n in pattern:
+                left[x] += n * times
     return best
 
 

@@ -108,6 +108,13 @@ def test_search_beats_best_fit():
     assert sum(n for _, n in packing.plan_packing(counts, 100)) == packing.lower_bound(counts, 100)
 
 
+def test_search_tries_every_filling():
+    lengths = (59, 54, 53, 31, 25, 24, 21, 17, 16)
+    plan = packing.plan_packing(dict.fromkeys(lengths, 1), 100)
+    assert sum(n for _, n in plan) == 3
+    assert sorted(x for pattern, _ in plan for x, _ in pattern) == sorted(lengths)
+
+
 def test_packed_sequences_have_no_gaps(odd_docs):
     rows = packing.pack_documents(odd_docs, tokenizer_file("byte_bpe_50k.json"), 64).collect()
     ends = {}
