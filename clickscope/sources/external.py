@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickscope.operators.joins import broadcast_if_small
+from clickscope.session import work_root
 from clickscope.sources.tables import SCHEMAS
 
 
@@ -32,15 +34,26 @@ def read_jdbc_table(
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """(file_name, line_no, value) for every line of the text files at ``path``.
 
-    Each file is read whole and split on line ends, so line numbers are
-    exact; one file is one task, and files spread over the cluster. A final
-    line end does not start an extra empty line.
+    A large file is read in blocks by many tasks. A line's number is its place in
+    its block plus the lines of the file's earlier blocks. A carriage return
+    before a line end belongs to it, and a final line end does not start an
+    extra empty line.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.input_file_name().alias("file"), F.col("value").alias("text")
+    work_root(spark)
+    # Stored once, so that blocks and row ids stay the same for counting and joining.
+    lines = (
+        spark.read.text(path, lineSep="\n")
+        .select(
+            F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1).alias("file_name"),
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("row"),
+            F.regexp_replace("value", r"\r\z", "").alias("value"),
+        )
+        .checkpoint()
     )
-    body = F.regexp_replace(F.col("text"), r"\r?\n$", "")
-    return files.select(
-        F.regexp_extract(F.col("file"), r"([^/]+)$", 1).alias("file_name"),
-        F.posexplode(F.split(body, r"\r?\n")).alias("pos", "value"),
-    ).select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "value")
+    blocks = lines.groupBy("file", "block").agg(F.min("row").alias("first"), F.count("*").alias("n"))
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("n").over(earlier), F.lit(0))
+    starts = broadcast_if_small(blocks.select("file", "block", (before - F.col("first") + 1).alias("shift")), materialize=True)
+    return lines.join(starts, ["file", "block"]).select("file_name", (F.col("row") + F.col("shift")).alias("line_no"), "value")

@@ -3,6 +3,8 @@
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from clickscope.operators import text
 from clickscope.sources.external import read_text_lines
 from clickscope.sources.tables import SCHEMAS, Tables
@@ -30,3 +32,18 @@ def test_text_files_round_trip(spark):
     assert got == expected
     counts = {r.word: r.num for r in text.word_count(read_text_lines(spark, folder)).collect()}
     assert counts["cat"] == 2 and counts[""] == 2 and counts["The"] == 1
+
+
+def test_large_text_file_is_read_in_blocks(spark):
+    folder = tempfile.mkdtemp(prefix="text-")
+    lines = ["x" * (i % 37) + str(i) if i % 5 else "" for i in range(3000)]
+    with open(os.path.join(folder, "a.txt"), "w", newline="") as f:
+        f.write("\r\n".join(lines) + "\r\n")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        found = read_text_lines(spark, folder).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert len({r.task for r in found}) > 1
+    assert sorted((r.line_no, r.value) for r in found) == list(enumerate(lines, 1))
