@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickscope.llm.common import checkpointed, read_table, unit_hash
+from clickscope.operators.joins import broadcast_if_small
 
 #: (host and path prefix, verdict)
 RULES = (
@@ -52,6 +53,11 @@ def rule_of(host: Column, path: Column, rules: tuple[tuple[str, str], ...] = RUL
     return F.coalesce(*fits, F.lit(None).cast("string"))
 
 
+def suffix_of(host: str) -> Column:
+    """The last label of a host name."""
+    return F.substring_index(host, ".", -1)
+
+
 def lexical_features(urls: DataFrame) -> DataFrame:
     """``urls`` (url, host, path) with lexical columns and the host's suffix."""
     url = F.coalesce("url", F.lit(""))
@@ -70,29 +76,29 @@ def lexical_features(urls: DataFrame) -> DataFrame:
         F.regexp_count(url, F.lit("[?&][^=&#]+=")).cast("double").alias("parameters"),
         F.size(F.split("host", r"\.")).cast("double").alias("labels"),
         F.regexp_count("host", F.lit("-")).cast("double").alias("hyphens"),
-        F.substring_index("host", ".", -1).alias("suffix"),
+        suffix_of("host").alias("suffix"),
     )
 
 
 class UrlFilter:
-    """Trees and suffix statistics learned from labelled URLs."""
+    """Trees learned from a sample of labelled URLs, and suffix statistics of all."""
 
     def __init__(self, labelled: DataFrame, most: int = TRAINING_ROWS, trees: int = 10, depth: int = 4):
         """``labelled``: (url, host, path, blocked) with ``blocked`` 0 or 1."""
-        n = labelled.count()
+        suffixes = checkpointed(
+            labelled.groupBy(suffix_of("host").alias("suffix")).agg(F.count("*").alias("n"), F.sum("blocked").alias("hits"))
+        )
+        n, hits = (x or 0 for x in suffixes.agg(F.sum("n"), F.sum("hits")).first())
+        # Both labels weigh the same, however often each occurs.
+        bad = F.col("hits") * (n / (2 * max(hits, 1)))
+        good = (F.col("n") - F.col("hits")) * (n / (2 * max(n - hits, 1)))
+        self.suffixes = broadcast_if_small(suffixes.select("suffix", ((bad + 1) / (bad + good + 2)).alias("suffix_blocked")))
         sample = labelled.where(unit_hash("url") < min(1.0, most / max(n, 1)))
         rows = checkpointed(lexical_features(sample))
         classes = {r.blocked: r["count"] for r in rows.groupBy("blocked").count().collect()}
         self.only = None if len(classes) == 2 else float(max(classes, default=0))
-        # Both labels weigh the same, however often each occurs.
         weight = F.when(F.col("blocked") == 1, 1 / classes.get(1.0, 1)).otherwise(1 / classes.get(0.0, 1))
         rows = rows.withColumn("weight", weight * (sum(classes.values()) / 2))
-        # At most a row per training URL.
-        self.suffixes = checkpointed(
-            rows.groupBy("suffix").agg(
-                ((F.sum(F.col("blocked") * F.col("weight")) + 1) / (F.sum("weight") + 2)).alias("suffix_blocked")
-            )
-        )
         if self.only is None:
             gbt = GBTClassifier(
                 labelCol="blocked", weightCol="weight", featuresCol="features", maxIter=trees, maxDepth=depth, maxBins=32, seed=7
@@ -100,7 +106,7 @@ class UrlFilter:
             self.model = gbt.fit(self._vectors(rows).select("features", "blocked", "weight"))
 
     def _vectors(self, rows: DataFrame) -> DataFrame:
-        known = rows.join(F.broadcast(self.suffixes), "suffix", "left").fillna(
+        known = rows.join(self.suffixes, "suffix", "left").fillna(
             {"suffix_blocked": 0.5}
         )
         return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(known)

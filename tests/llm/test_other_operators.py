@@ -46,6 +46,13 @@ def test_host_path_and_rule(spark):
     assert url_filter.judge_urls(pages.limit(0)).count() == 0
 
 
+def test_suffixes_outside_the_sample_count(spark):
+    rows = [(f"http://a.s{i}/", f"a.s{i}", "/", float(i % 2)) for i in range(200)]
+    labelled = spark.createDataFrame(rows, "url string, host string, path string, blocked double")
+    found = {r.suffix: r.suffix_blocked for r in url_filter.UrlFilter(labelled, most=40, trees=1).suffixes.collect()}
+    assert len(found) == 200 and all((found[f"s{i}"] > 0.5) == (i % 2 == 1) for i in range(200))
+
+
 def test_search_matches_all_scores(spark):
     r = np.random.default_rng(2)
     rows = r.normal(size=(700, 8)).round(1).tolist()
