@@ -10,6 +10,7 @@ waste are cut; best-fit decreasing gives the first incumbent, and the search end
 at the lower bound. A first search tries one filling of each sum, which soon
 finds most good packings; a second one tries every filling, each as often as
 pieces allow and less often, so it misses no packing unless its steps run out.
+A step back that lies far behind the search is kept as a count of the options tried.
 Spark then deals every piece to its place in the plan.
 """
 
@@ -34,6 +35,8 @@ SEARCH_STEPS = 20_000
 #: Pieces of one length are numbered in so many parts at once, and in one more
 #: for every so many pieces.
 PARTS = 64
+#: Latest steps of a search that keep their options at hand (about half a MB each).
+OPEN_STEPS = 32
 PART_PIECES = 1_000_000
 
 Pattern = tuple[tuple[int, int], ...]  # (length, copies), largest first
@@ -134,41 +137,50 @@ def plan_packing(
                 continue
             most = min(left[x] // n for x, n in pattern)
             for times in range(most, 0 if every else most - 1, -1):
-                if spent + waste * times <= (size - 1) * capacity - total:
-                    yield waste, pattern, times
-                elif not every:
-                    return
+                yield waste, pattern, times
 
     for every in (False, True):
-        left, path, spent = Counter(counts), [], 0  # path: pattern, times, waste before, options
-        choice, tries = options(every), steps
+        left, path, spent = Counter(counts), [], 0  # path: pattern, times, waste before, options tried
+        choice, tried, tries = options(every), 0, steps
+        at_hand: dict[int, Iterator] = {}  # options of the latest steps, by depth
         while size > floor and tries:
             tries -= 1
             waste, pattern, times = next(choice, (0, (), 0))
+            tried += 1
+            if pattern and spent + waste * times > (size - 1) * capacity - total:
+                if every:
+                    continue
+                pattern = ()
             if pattern:
                 for x, n in pattern:
                     left[x] -= n * times
-                path.append((pattern, times, spent, choice))
+                at_hand[len(path)] = choice
+                at_hand.pop(len(path) - OPEN_STEPS, None)
+                path.append((pattern, times, spent, tried))
                 spent += waste * times
                 if any(left.values()):
-                    choice = options(every)
+                    choice, tried = options(every), 0
                     continue
                 used = sum(t for _, t, _, _ in path)
                 if used < size:
                     best, size = [(p, t) for p, t, _, _ in path], used
             elif not path:
                 break
-            pattern, times, spent, choice = path.pop()  # take back the last pattern
+            pattern, times, spent, tried = path.pop()  # take back the last pattern
             for x, n in pattern:
                 left[x] += n * times
+            choice = at_hand.pop(len(path), None) or islice(options(every), tried, None)
     return best
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, steps: int = SEARCH_STEPS
+) -> DataFrame:
     """``pieces`` with their place: sequence_id and offset, gapless from 0.
 
     Needs an integer column ``length`` from 1 to ``capacity`` and keeps every
-    other column; ``sequence_id`` and ``offset`` must not be among them. Only
+    other column; ``sequence_id``, ``offset``, ``_part`` and ``_number`` must not
+    be among them. More ``steps`` search longer for a packing with fewer sequences. Only
     counts leave the tasks: one per length and part, that is at most
     ``capacity`` times ``PARTS`` and one more for every ``PART_PIECES`` pieces.
     """
@@ -183,7 +195,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     codes, before = lengths << 32 | part, np.cumsum(size) - size
     before -= before[np.searchsorted(lengths, lengths)]  # pieces of the same length in earlier parts
     given, slots, base = Counter(), [], 0
-    for pattern, times in plan_packing(counts, capacity):
+    for pattern, times in plan_packing(counts, capacity, steps):
         offset = 0
         for length, copies in pattern:
             slots.append((length << 40 | given[length], given[length], times, base, offset))
@@ -244,7 +256,9 @@ def cut_documents(
     return map_token_ids(docs, tokenizer, rows, f"doc_id {kind}, piece int, start bigint, length bigint, ids binary")
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS, steps: int = SEARCH_STEPS
+) -> DataFrame:
     """Every document's pieces with checksum, sequence and offset.
 
     The plan needs lengths only, so token ids are summed up where they are
@@ -252,7 +266,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOK
     """
     pieces = cut_documents(docs, tokenizer, capacity)
     return pack_pieces(
-        pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), capacity
+        pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), capacity, steps
     )
 
 

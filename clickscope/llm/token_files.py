@@ -70,8 +70,9 @@ def token_counts(tokens: DataFrame, ids_as: np.dtype) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for ids in batch.column(0):
-                found = np.bincount(np.frombuffer(ids.as_py() or b"", ids_as), minlength=len(total))
+            for some in (batch.column(0).slice(i, 1000) for i in range(0, len(batch), 1000)):
+                ids = np.frombuffer(b"".join(x for x in some.to_pylist() if x), ids_as)
+                found = np.bincount(ids, minlength=len(total))
                 found[: len(total)] += total
                 total = found
         seen = np.flatnonzero(total)

@@ -22,7 +22,10 @@ _WORDS_AT_ONCE = 20_000
 
 
 class TextEncoder:
-    """Encodes texts with a tokenizer file; texts never yield control tokens.
+    """Encodes texts with a tokenizer file.
+
+    As in the tokenizer itself, a text that spells out a control token yields
+    it; with ``literal`` it is encoded as plain text.
 
     In a byte-level vocabulary a space that no other white space touches starts
     a new token, so the words between spaces encode one by one: each distinct
@@ -31,9 +34,11 @@ class TextEncoder:
     directly.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, literal: bool = False):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = literal
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.marks = [t.content for t in added if not (literal and t.special)]
         self.words: dict[str, bytes] = {}  # as they stand after a space
         self.tails: dict[str, bytes] = {}  # what follows the letters of a word
         vocab = self.tokenizer.get_vocab()
@@ -80,7 +85,8 @@ class TextEncoder:
         out, known = [], self.words
         for at in range(0, len(texts), _TEXTS_AT_ONCE):
             part = texts[at : at + _TEXTS_AT_ONCE]
-            split = [t.split(" ") for t in part]
+            # Texts with a control token are encoded whole.
+            split = [[t] if any(m in t for m in self.marks) else t.split(" ") for t in part]
             firsts = [words.pop(0) for words in split]
             fresh = set().union(*split).difference(known)
             loose = {w for w in fresh if not w or w[0].isspace() or w[-1].isspace()}

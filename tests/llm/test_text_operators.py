@@ -69,7 +69,13 @@ def test_words_encode_like_whole_texts():
     encoder, r = TextEncoder(tokenizer_file("byte_bpe_50k.json")), random.Random(1)
     texts = ["", " ", "a  b", "it's 'll", "x \n y", "<|endoftext|> a", "ẞa ²b"]
     texts += ["".join(r.choice("ab é,.'s1 \n²αé́#") for _ in range(40)) for _ in range(2000)]
-    assert encoder.encode(texts) == encoder._plain(texts)
+    texts += ["see <|endoftext|> and x<|endoftext|>y"]
+    own = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    expected = [own.encode(t, add_special_tokens=False).ids for t in texts]
+    assert [np.frombuffer(x, encoder.id_type).tolist() for x in encoder.encode(texts)] == expected
+    assert 50256 in expected[-1]
+    literal = TextEncoder(tokenizer_file("byte_bpe_50k.json"), literal=True)
+    assert 50256 not in np.frombuffer(literal.encode(texts[-1:])[0], encoder.id_type)
 
 
 def test_ranks_survive_the_byte_format():
