@@ -8,6 +8,8 @@ checkpoints go to a fresh folder under the session's shared work folder.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,12 @@ from clickscope.session import new_run_folder
 from clickscope.sinks.tables import ChangeLog
 from clickscope.sources.tables import Tables
 from clickscope.streaming import counts as sc
-from clickscope.streaming.pipeline import AdTables, start_ad_pipeline
+from clickscope.streaming.pipeline import (
+    AD_BLACKLIST,
+    AdTables,
+    process_click_batch,
+    start_ad_pipeline,
+)
 from clickscope.streaming.sources import log_file_stream, stored_log_path
 
 _REPLAY = {"availableNow": True}
@@ -94,10 +101,14 @@ def _run_counts(
             spark, f"{out}/top", ["date", "province", "ad_id"], ["date", "province"], "date"
         )
         on_batch = sc.province_top_refresher(sink, top_sink, top_n)
-    query = sc.start_count_query(
-        sc.running_counts(clicks, spec), sink, f"{out}/_checkpoint", _REPLAY, on_batch
-    )
+    counts = sc.running_counts(clicks, spec)
+    query = sc.start_count_query(counts, sink, f"{out}/_checkpoint", _REPLAY, on_batch)
     query.awaitTermination()
+    if sink.last_batch() is None:  # a log without messages starts no micro-batch
+        none = spark.createDataFrame([], counts.schema)
+        sink.append(none, 0)
+        if on_batch is not None:
+            on_batch(none, 0)
     return sink, top_sink
 
 
@@ -133,9 +144,15 @@ def stream_sliding_ad_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _run_pipeline(spark: SparkSession, tables_dir: str) -> AdTables:
     tables = AdTables(spark, new_run_folder(spark, "ad-stream"))
+    stored = Tables(spark, tables_dir)
+    ends = stored.ad_log().groupBy("log_partition").agg(F.max("log_offset")).collect()
     log = log_file_stream(spark, stored_log_path(tables_dir))
-    query = start_ad_pipeline(log, tables, Tables(spark, tables_dir).ad_blacklist(), trigger=_REPLAY)
+    query = start_ad_pipeline(
+        log, tables, stored.ad_blacklist(), trigger=_REPLAY, log_ends=dict(map(tuple, ends))
+    )
     query.awaitTermination()
+    if tables.held.last_batch() is None:  # a log without messages starts no micro-batch
+        process_click_batch(tables, stored.ad_log(), 0)
     return tables
 
 
@@ -159,3 +176,30 @@ def stream_clean_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The clicks the stream job counts after applying the live blacklist."""
     tables = _run_pipeline(spark, tables_dir)
     return tables.clean_clicks.current().select(*ads.CLICK_COLUMNS)
+
+
+def compact_ad_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the ad stream job over the whole log and compact the tables it leaves.
+
+    Returns each table's current rows and clicks, and its stored files before and after.
+    """
+    tables = _run_pipeline(spark, tables_dir)
+    logs = tables.counted()
+    before = {name: log.files.count_files() for name, log in logs.items()}
+    tables.compact()
+    report = []
+    for name, log in logs.items():
+        if name == AD_BLACKLIST:
+            rows, clicks = F.count_distinct("user_id"), F.lit(None).cast("long")
+        else:
+            rows, clicks = F.count("*"), F.coalesce(F.sum("click_count"), F.lit(0))
+        report.append(
+            log.current().agg(rows.alias("rows"), clicks.alias("click_count")).select(
+                F.lit(name).alias("table_name"),
+                "rows",
+                "click_count",
+                F.lit(before[name]).cast("long").alias("files_before"),
+                F.lit(log.files.count_files()).cast("long").alias("files_after"),
+            )
+        )
+    return reduce(DataFrame.union, report)

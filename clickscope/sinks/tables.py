@@ -4,14 +4,13 @@
   then committed to the task's list of runs. Readers take each task's last
   committed run, so a rerun replaces only that task's rows, also by none, and
   a failed write leaves the earlier rows readable.
-* ``VersionedTable`` writes every new state of a table to its own version
-  folder and records committed versions in a small manifest. A reader never
-  sees a half-written version, and a table is never overwritten while it is
-  read.
-* ``ChangeLog`` is an append-only log of changed rows tagged with a batch
-  id; the current table is the latest row of each key (or group). Each
-  streaming micro-batch writes only what changed, and replaying a batch
-  appends identical rows, which the reader collapses.
+* ``VersionedTable`` keeps every state of a table as a version. A reader never
+  sees a half-written one, a table is never overwritten while it is read, and an
+  update of one part, such as a day, writes that part only.
+* ``ChangeLog`` is a log of changed rows tagged with a batch id; the current
+  table is the latest row of each key (or group). Each streaming micro-batch
+  writes only what changed, older batches are merged as they add up, and a
+  replayed batch takes the place of what it wrote before.
 """
 
 from __future__ import annotations
@@ -20,10 +19,12 @@ import time
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clickscope.sinks.parts import PartFiles, State, part_name
+
 TASK_ID = "task_id"
 _COMMITS = "task bigint, run string, committed bigint"
 
@@ -93,66 +94,64 @@ def replace_groups(
 
 
 class VersionedTable:
-    """A table whose every state is written as a new committed version."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
+    """A table whose every state is a version of its own.
 
-    @property
-    def _manifest(self) -> str:
-        return f"{self.path}/_manifest"
+    With ``partition_by`` the rows are kept in parts by that column, and a write
+    that names ``parts`` replaces only their files: the new version shares all
+    others with the one before.
+    """
 
-    def _version_path(self, version: int) -> str:
-        return f"{self.path}/version={version}"
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+        self.spark = spark
+        self.partition_by = partition_by
+        self.files = PartFiles(spark, path, F.col(partition_by) if partition_by else None)
 
     def latest_version(self) -> int | None:
-        try:
-            row = self.spark.read.parquet(self._manifest).agg(F.max("version")).first()
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
-        return None if row is None else row[0]
-
-    def read(self, version: int | None = None) -> DataFrame | None:
-        version = self.latest_version() if version is None else version
-        if version is None:
-            return None
-        return self.spark.read.parquet(self._version_path(version))
+        return max(self.files.versions(), default=None)
+
+    def read(self, version: int | None = None, parts: Sequence[str] | None = None) -> DataFrame | None:
+        state = self.files.state(version=version)
+        return None if state is None else self.files.read(state, parts)
 
-    def write(self, df: DataFrame, version: int | None = None) -> int:
-        """Write ``df`` as a version (the next one by default) and commit it.
+    def write(self, df: DataFrame, version: int | None = None, parts: Sequence[str] | None = None) -> int:
+        """Write a version (the next one by default) with the rows of ``df``, which
+        replace the whole table or the named ``parts`` of the version before.
 
         Writing the same version twice replaces it with the same rows.
         """
         if version is None:
             latest = self.latest_version()
             version = 0 if latest is None else latest + 1
-        df.write.mode("overwrite").parquet(self._version_path(version))
-        self.spark.createDataFrame([(version,)], "version long").write.mode("append").parquet(
-            self._manifest
-        )
+        before = self.files.state(before=version) if parts is not None else None
+        kept = {p: runs for p, runs in before.parts.items() if p not in set(parts)} if before else {}
+        run, held = self.files.write(df, version)
+        self.files.commit(State(df.schema.json(), kept | {p: [run] for p in held}), version)
         return version
 
 
+#: Runs of one size that a part may have before they are merged into one.
+MERGE_RUNS = 8
+
+
 class ChangeLog:
-    """Append-only log of changed rows; the table is the latest row per key.
+    """Log of changed rows, one batch after the other; the table is the latest row per key.
 
     With ``group_keys`` the log holds whole groups instead: the table is every
     row of the latest batch of each group, which replaces groups as a unit.
+    With ``appended`` every row has a key of its own and none is ever replaced.
+
+    With ``partition_by`` (a key column, such as the day) the log is kept in
+    parts by that column, or by its leading ``partition_chars`` characters (the
+    day of a yyyyMMddHH hour key), and readers that name the ``parts`` they need
+    list only those. A part with ``MERGE_RUNS`` runs of one size has them merged
+    into one, so the files and rows that a batch reads hardly grow with the
+    number of batches before it. What no later batch can need is removed, if this process wrote it.
 
-    With ``partition_by`` (a key column, such as the day) the log is stored
-    in one folder per value, or per leading ``partition_chars`` characters of
-    it (the day of a yyyyMMddHH hour key), and readers that name the values
-    they need (``parts``) scan only those folders. A micro-batch touches few
-    days, so its reads stay the size of those days however long the log
-    grows. Each append is rebalanced on the folder, so a folder gets about
-    one file per append while adaptive execution splits one that is too big.
+    Batches build on the state that the one before left, so a replayed batch
+    replaces what it wrote before.
     """
 
     BATCH = "_batch_id"
-    PART = "_part"
 
     def __init__(
         self,
@@ -162,84 +161,124 @@ class ChangeLog:
         group_keys: Sequence[str] | None = None,
         partition_by: str | None = None,
         partition_chars: int | None = None,
+        appended: bool = False,
     ):
         self.spark = spark
-        self.path = path.rstrip("/")
         self.keys = list(keys)
         self.group_keys = list(group_keys) if group_keys else None
-        self.partition_by = partition_by
-        self.partition_chars = partition_chars
-
-    def _folder_name(self, value: Column) -> Column:
-        text = value.cast("string")
+        self.partition_chars = partition_chars if partition_by else None
+        self.appended = appended
+        part = F.col(partition_by).cast("string") if partition_by else None
         if self.partition_chars:
-            text = F.substring(text, 1, self.partition_chars)
-        # A letter in front keeps folder names from being read back as numbers or dates.
-        return F.concat(F.lit("v"), text)
-
-    def append(self, df: DataFrame, batch_id: int) -> None:
-        out = df.withColumn(self.BATCH, F.lit(batch_id).cast("long"))
-        if self.partition_by is None:
-            out.write.mode("append").parquet(self.path)
+            part = F.substring(part, 1, self.partition_chars)
+        self.files = PartFiles(spark, path, part)
+
+    def _latest(self, log: DataFrame) -> DataFrame:
+        if self.appended:
+            return log
+        if self.group_keys:
+            newest = Window.partitionBy(*self.group_keys)
+            return log.withColumn("_newest", F.max(self.BATCH).over(newest)).where(
+                F.col(self.BATCH) == F.col("_newest")
+            ).drop("_newest")
+        w = Window.partitionBy(*self.keys).orderBy(F.desc(self.BATCH))
+        return log.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+
+    def append(self, df: DataFrame, batch_id: int, note: dict | None = None, replace: bool = False) -> None:
+        """Add a batch of changed rows, or with ``replace`` make them the whole table."""
+        before = self.files.state(before=batch_id) or State()
+        rows = df.withColumn(self.BATCH, F.lit(batch_id).cast("long"))
+        state = State(rows.schema.json(), {} if replace else dict(before.parts), note or {})
+        run, held = self.files.write(rows, f"0-{batch_id}")
+        for part in held:
+            state.parts[part] = [*state.parts.get(part, []), run]
+        self._merge_runs(state, batch_id)
+        self.files.commit(state, batch_id)
+        self.files.drop_superseded()
+
+    def _merge_runs(self, state: State, batch_id: int) -> None:
+        """Merge runs of one size, and then those that this made, until no part has too many."""
+        size = 0
+        while True:
+            same = {p: [r for r in runs if r.startswith(f"{size}-")] for p, runs in state.parts.items()}
+            due = {p: runs for p, runs in same.items() if len(runs) >= MERGE_RUNS}
+            if not due:
+                return
+            size += 1
+            self._merge(state, due, f"{size}-{batch_id}")
+
+    def _merge(self, state: State, due: dict[str, list[str]], label: str) -> None:
+        run, _ = self.files.write(self._latest(self.files.read(State(state.schema, due))), label)
+        for part, merged in due.items():
+            state.parts[part] = [run, *(r for r in state.parts[part] if r not in merged)]
+
+    def compact(self) -> None:
+        """Fold everything into one run and remove what it replaces.
+
+        Only for a log that is not being written. The current rows stay as they
+        are, and so do files of earlier processes.
+        """
+        last = max(self.files.versions(), default=None)
+        if last is None:
             return
-        out.withColumn(self.PART, self._folder_name(F.col(self.partition_by))).hint(
-            "rebalance", self.PART
-        ).write.mode("append").partitionBy(self.PART).parquet(self.path)
-
-    def parts_of(self, df: DataFrame) -> list:
-        """Distinct values of the partition column in ``df``, such as a micro-batch's days."""
-        return [r[0] for r in df.select(self.partition_by).distinct().collect()]
-
-    def _log(self, before_batch: int | None, parts: Sequence | None = None) -> DataFrame | None:
-        try:
-            log = self.spark.read.parquet(self.path)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
-        if before_batch is not None:
-            log = log.where(F.col(self.BATCH) < F.lit(before_batch))
-        if parts is not None and self.partition_by is not None:
-            named = [self._folder_name(F.lit(v)) for v in parts if v is not None]
-            keep = F.col(self.PART).isin(*named) if named else F.lit(False)
-            if any(v is None for v in parts):
-                keep = keep | F.col(self.PART).isNull()
-            log = log.where(keep)
-        return log
+        state = self.files.state(version=last)
+        due = {p: runs for p, runs in state.parts.items() if len(runs) > 1}
+        if due:
+            largest = max(int(r.split("-")[0]) for r in state.runs)
+            self._merge(state, due, f"{largest}-{last}")
+            self.files.commit(state, last)
+        self.files.drop_superseded(keep=1, inside_runs=True)
+
+    def last_batch(self) -> int | None:
+        return max(self.files.versions(), default=None)
+
+    def note(self, before_batch: int | None = None) -> dict:
+        """What the last batch (before ``before_batch``) noted beside its rows."""
+        state = self.files.state(before=before_batch)
+        return state.note if state else {}
+
+    def parts_of(self, df: DataFrame) -> list[str] | None:
+        """Parts that a batch touches, such as its days; None (all) if they are very many."""
+        return self.files.parts_of(df)
 
     def current(self, before_batch: int | None = None, parts: Sequence | None = None) -> DataFrame | None:
-        """The table as of the last batch before ``before_batch`` (or now).
+        """The table as of the last batch before ``before_batch`` (or now); None before the first.
 
         ``parts`` limits the result to those values of the partition column.
         """
-        log = self._log(before_batch, parts)
-        if log is None:
+        state = self.files.state(before=before_batch)
+        if state is None:
             return None
-        cols = [c for c in log.columns if c not in (self.BATCH, self.PART)]
-        if self.group_keys:
-            latest = log.groupBy(*self.group_keys).agg(F.max(self.BATCH).alias("_latest"))
-            rows = log.join(latest, self.group_keys).where(F.col(self.BATCH) == F.col("_latest"))
-            return rows.select(*cols).dropDuplicates(self.keys)
-        w = Window.partitionBy(*self.keys).orderBy(F.desc(self.BATCH))
-        return (
-            log.withColumn("_rn", F.row_number().over(w))
-            .where(F.col("_rn") == 1)
-            .select(*cols)
-        )
+        if parts is not None:
+            cut = slice(None, self.partition_chars)
+            parts = [part_name(None if v is None else str(v)[cut]) for v in parts]
+        return self._latest(self.files.read(state, parts)).drop(self.BATCH)
 
 
 def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+def _touched(table: VersionedTable, df: DataFrame, keys: Sequence[str]) -> list[str] | None:
+    """Parts that ``df`` can change; None (all) where a key may lie in any part."""
+    return table.files.parts_of(df) if table.partition_by in keys else None
+
+
 def upsert_into(table: VersionedTable, updates: DataFrame, keys: Sequence[str]) -> int:
-    """Write a new version where ``updates`` replace or add rows by key."""
-    return table.write(merge_upsert(table.read(), updates, keys))
+    """Write a new version where ``updates`` replace or add rows by key.
+
+    Where the table is kept in parts by a key, only parts with updates are
+    read and written.
+    """
+    parts = _touched(table, updates, keys)
+    return table.write(merge_upsert(table.read(parts=parts), updates, keys), parts=parts)
 
 
 def refresh_groups(table: VersionedTable, replacement: DataFrame, group_keys: Sequence[str]) -> int:
-    """Write a new version where every group in ``replacement`` is replaced whole."""
-    return table.write(replace_groups(table.read(), replacement, group_keys))
+    """Write a new version where every group in ``replacement`` is replaced whole,
+    touching only the parts of these groups."""
+    parts = _touched(table, replacement, group_keys)
+    return table.write(replace_groups(table.read(parts=parts), replacement, group_keys), parts=parts)
 
 
 def append_absent(spark: SparkSession, path: str, candidates: DataFrame, keys: Sequence[str]) -> None:

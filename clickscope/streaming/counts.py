@@ -99,8 +99,7 @@ def province_top_refresher(
 
     def refresh(changed: DataFrame, batch_id: int) -> None:
         touched = changed.select("date", "province").distinct()
-        parts = geo_sink.parts_of(changed) if geo_sink.partition_by else None
-        totals = geo_sink.current(before_batch=batch_id + 1, parts=parts).join(
+        totals = geo_sink.current(before_batch=batch_id + 1, parts=geo_sink.parts_of(changed)).join(
             touched, ["date", "province"], "left_semi"
         )
         top = ads.province_top_ads(ads.sum_to_province(totals), n)

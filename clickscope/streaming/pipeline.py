@@ -14,10 +14,12 @@ One ``foreachBatch`` runs the whole feedback loop for each micro-batch:
 
 Counting inside a micro-batch is done per two-second arrival interval with
 the operators of ``clickscope.operators.ads``, so the result does not depend
-on how many intervals one trigger happens to read. Every table is a change
+on how many intervals one trigger happens to read. A message waits until every log
+partition has reached its arrival interval, so partitions that are read
+unevenly give the same tables as a log read in order. Every table is a change
 log tagged with the micro-batch id, and each micro-batch reads the state of
-the batches before it; a replay after a failure therefore writes the same
-rows again, and readers collapse them.
+the batches before it; a replay after a failure therefore replaces what it
+wrote before.
 """
 
 from __future__ import annotations
@@ -29,9 +31,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickscope.functions.times import ad_batch_end
+from clickscope.functions.times import ad_batch_end, ad_batch_id
 from clickscope.operators import ads
+from clickscope.sinks.parts import State
 from clickscope.sinks.tables import ChangeLog
+from clickscope.sources.tables import AD_LOG_SCHEMA
 
 AD_USER_CLICK_COUNT = "ad_user_click_count"
 AD_BLACKLIST = "ad_blacklist"
@@ -40,6 +44,7 @@ AD_PROVINCE_TOP3 = "ad_province_top3"
 AD_CLICK_TREND = "ad_click_trend"
 AD_CLEAN_CLICKS = "ad_clean_clicks"
 AD_REJECTS = "ad_click_rejects"
+AD_HELD = "ad_click_held"
 
 # Batch id under which the stored blacklist seeds the live one.
 _SEED_BATCH = -1
@@ -52,17 +57,8 @@ class AdTables:
     spark: SparkSession
     root: str
 
-    def _log(
-        self, name: str, keys, group_keys=None, partition_by=None, partition_chars=None
-    ) -> ChangeLog:
-        return ChangeLog(
-            self.spark,
-            f"{self.root.rstrip('/')}/{name}",
-            keys,
-            group_keys,
-            partition_by,
-            partition_chars,
-        )
+    def _log(self, name: str, keys: list[str], *options, **more) -> ChangeLog:
+        return ChangeLog(self.spark, f"{self.root.rstrip('/')}/{name}", keys, *options, **more)
 
     @property
     def user_counts(self) -> ChangeLog:
@@ -91,11 +87,45 @@ class AdTables:
 
     @property
     def clean_clicks(self) -> ChangeLog:
-        return self._log(AD_CLEAN_CLICKS, ["log_partition", "log_offset"])
+        return self._log(AD_CLEAN_CLICKS, ["log_partition", "log_offset"], appended=True)
 
     @property
     def rejects(self) -> ChangeLog:
-        return self._log(AD_REJECTS, ["log_partition", "log_offset"])
+        return self._log(AD_REJECTS, ["log_partition", "log_offset"], appended=True)
+
+    @property
+    def held(self) -> ChangeLog:
+        """Messages that wait for other log partitions, and how far each partition is."""
+        return self._log(AD_HELD, ["log_partition", "log_offset"], appended=True)
+
+    def counted(self) -> dict[str, ChangeLog]:
+        """The tables that readers use, by name."""
+        return {
+            AD_USER_CLICK_COUNT: self.user_counts,
+            AD_BLACKLIST: self.blacklist,
+            AD_STAT: self.geo_counts,
+            AD_PROVINCE_TOP3: self.province_top3,
+            AD_CLICK_TREND: self.trend,
+        }
+
+    def compact(self) -> None:
+        """Fold the change logs of every table into one current version.
+
+        Only while no stream writes to them. A stream that goes on afterwards
+        starts from the compacted tables.
+        """
+        logs = [*self.counted().values(), self.clean_clicks, self.rejects]
+        last = self.held.last_batch()
+        if last is None:
+            return
+        if any(log.last_batch() != last for log in logs):
+            raise RuntimeError("the last micro-batch is not complete; restart the stream to finish it")
+        # From here on the last batch counts as done, also if the stream's checkpoint lacks it.
+        state = self.held.files.state(version=last)
+        state.note["complete"] = last
+        self.held.files.commit(state, last)
+        for log in logs:
+            log.compact()
 
     @property
     def checkpoint(self) -> str:
@@ -130,12 +160,61 @@ def seed_blacklist(tables: AdTables, stored_blacklist: DataFrame) -> None:
         tables.blacklist.append(seed, _SEED_BATCH)
 
 
+def _in_order(
+    tables: AdTables, fields: DataFrame, batch_id: int, log_ends: dict[int, int | None]
+) -> DataFrame:
+    """The valid messages whose arrival interval every log partition has reached.
+
+    The others are held and join a later micro-batch. How far a partition is
+    (interval and offset) is one entry per partition, kept beside the held messages.
+    """
+    before = tables.held.note(before_batch=batch_id)
+    reached = {int(p): at for p, at in before.get("reached", {}).items()}
+    interval = ad_batch_id(F.col("arrival_time").cast("timestamp"))
+    for r in fields.groupBy("log_partition").agg(F.max(interval), F.max("log_offset")).collect():
+        known = reached.get(r[0], (r[1], r[2]))
+        reached[r[0]] = (max(known[0], r[1]), max(known[1], r[2]))
+    waited_for = [
+        reached[p][0] if p in reached else None
+        for p in reached.keys() | log_ends.keys()
+        if log_ends.get(p) is None or p not in reached or reached[p][1] < log_ends[p]
+    ]
+    note = {"reached": reached, "waiting": False}
+    valid = fields.where("valid")
+    earlier = tables.held.current(before_batch=batch_id) if before.get("waiting") else None
+    if earlier is not None:
+        valid = valid.unionByName(ads.with_click_fields(earlier))
+    latest = max((at for at, _ in reached.values()), default=0)
+    if None in waited_for:
+        ready = F.lit(False)
+    elif min(waited_for, default=latest) >= latest:
+        tables.held.files.commit(State(AD_LOG_SCHEMA.json(), {}, note), batch_id)
+        return valid
+    else:
+        ready = interval <= min(waited_for)
+    note["waiting"] = True
+    tables.held.append(valid.where(~ready).select(*AD_LOG_SCHEMA.names), batch_id, note, replace=True)
+    return valid.where(ready)
+
+
 def process_click_batch(
-    tables: AdTables, log_batch: DataFrame, batch_id: int, limit: int = ads.DEFAULT_CLICK_LIMIT
+    tables: AdTables,
+    log_batch: DataFrame,
+    batch_id: int,
+    limit: int = ads.DEFAULT_CLICK_LIMIT,
+    log_ends: dict[int, int | None] | None = None,
 ) -> None:
-    """Run the feedback loop for one micro-batch of raw log messages."""
+    """Run the feedback loop for one micro-batch of raw log messages.
+
+    ``log_ends`` names the log's partitions, as far as they are known, and the last
+    offset of those that are complete, which nothing has to wait for.
+    """
+    if tables.held.note().get("complete", batch_id - 1) >= batch_id:
+        return
     fields = ads.with_click_fields(log_batch).persist(StorageLevel.MEMORY_AND_DISK)
+    messages = None
     try:
+        messages = _in_order(tables, fields, batch_id, log_ends or {}).persist(StorageLevel.MEMORY_AND_DISK)
         tables.rejects.append(
             fields.where(~F.col("valid")).select(
                 "log_partition",
@@ -146,7 +225,7 @@ def process_click_batch(
             batch_id,
         )
         clicks = ads.with_batch(
-            fields.where(F.col("valid")).select(
+            messages.select(
                 "log_partition",
                 "log_offset",
                 F.col("arrival_time").cast("timestamp").alias("arrival_time"),
@@ -157,18 +236,12 @@ def process_click_batch(
                 "ad_id",
             )
         )
-        # The days, dates and hours this micro-batch touches: the only parts of
-        # the count logs it reads. Clean clicks are a subset, so the same lists
-        # bound their reads too.
-        touched = clicks.select(
-            ads.day_key().alias("day"), ads.date_key().alias("date"), ads.hour_key().alias("hour")
-        ).distinct().collect()
-        days = sorted({r.day for r in touched}, key=str)
-        dates = sorted({r.date for r in touched}, key=str)
-        hours = sorted({r.hour for r in touched}, key=str)
-
         keys = ["date", "user_id", "ad_id"]
         batch_counts = ads.user_ad_counts(clicks)
+        # The days that this micro-batch touches are the only parts of the count
+        # logs it reads. Clean clicks are a subset, so the same days bound their reads.
+        days = tables.user_counts.parts_of(batch_counts)
+        dates = None if days is None else [d.replace("-", "") for d in days]
         prior_counts = _touching(
             tables.user_counts.current(before_batch=batch_id, parts=days), batch_counts, keys
         )
@@ -223,13 +296,15 @@ def process_click_batch(
             trend_keys = ["date", "ad_id", "minute"]
             trend_batch = ads.ad_minute_trend(clean)
             trend_prior = _touching(
-                tables.trend.current(before_batch=batch_id, parts=hours), trend_batch, trend_keys
+                tables.trend.current(before_batch=batch_id, parts=dates), trend_batch, trend_keys
             )
             tables.trend.append(_add_counts(trend_prior, trend_batch, trend_keys), batch_id)
         finally:
             clean.unpersist()
     finally:
         fields.unpersist()
+        if messages is not None:
+            messages.unpersist()
 
 
 def start_ad_pipeline(
@@ -238,12 +313,17 @@ def start_ad_pipeline(
     stored_blacklist: DataFrame,
     limit: int = ads.DEFAULT_CLICK_LIMIT,
     trigger: dict | None = None,
+    log_ends: dict[int, int | None] | None = None,
 ) -> StreamingQuery:
-    """Start the stream job; ``trigger`` defaults to two-second micro-batches."""
+    """Start the stream job; ``trigger`` defaults to two-second micro-batches.
+
+    A partition that the stream has not read from yet is only waited for if
+    ``log_ends`` names it, with its last offset if the log is complete, else with None.
+    """
     seed_blacklist(tables, stored_blacklist)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        process_click_batch(tables, batch, batch_id, limit)
+        process_click_batch(tables, batch, batch_id, limit, log_ends)
 
     writer = (
         log_stream.writeStream.foreachBatch(run)

@@ -111,6 +111,57 @@ def test_pipeline_single_micro_batch_gives_same_result(spark):
     check_tables(tables)
 
 
+def _uneven(read_first):
+    """CLICKS dealt over two log partitions, one of them read ahead of the other."""
+    rows = [(o % 2, o // 2, at, value) for _, o, at, value in log_rows({0, 1, 2})]
+    return [r for r in rows if r[0] == read_first], [r for r in rows if r[0] != read_first]
+
+
+@pytest.mark.parametrize("read_first", [0, 1])
+def test_partitions_read_unevenly_give_the_same_tables(spark, read_first):
+    tables = AdTables(spark, _folder(spark, "uneven"))
+    seed_blacklist(tables, _empty_blacklist(spark))
+    first, second = _uneven(read_first)
+    ends = {0: 3, 1: 3}
+    for batch_id, rows in enumerate((first[:3], first[3:], second[:2], second[2:])):
+        for _ in range(2):  # every micro-batch is replayed once
+            process_click_batch(tables, b.ad_log(spark, rows), batch_id, LIMIT, ends)
+        if batch_id == 1:
+            assert tables.geo_counts.current().count() == 0
+    check_tables(tables)
+
+
+def test_stream_starts_without_clean_clicks(spark):
+    """First only malformed lines, then only clicks of a banned user, then an empty batch."""
+    source, tables = _folder(spark, "log"), AdTables(spark, _folder(spark, "out"))
+    ms = _epoch_ms("2024-01-01 10:00:00")
+    banned = spark.createDataFrame([(9,), (None,)], "user_id bigint")
+    early = [(0, i, BASE_ARRIVAL - dt.timedelta(hours=1), v) for i, v in enumerate(("", "x y", f"{ms} P C 9 7"))]
+    for rows in (early[:2], early[2:], [], [(0, o + 3, *r) for _, o, *r in log_rows({0, 1, 2})]):
+        b.ad_log(spark, rows).coalesce(1).write.mode("append").parquet(source)
+        start_ad_pipeline(
+            log_file_stream(spark, source), tables, banned, LIMIT, trigger={"availableNow": True}
+        ).awaitTermination()
+        assert tables.rejects.current().count() == 2
+    assert tables.clean_clicks.current().count() == 7
+    counts = {(r.user_id, r.ad_id): r.click_count for r in tables.user_counts.current().collect()}
+    assert counts[9, 7] == 1 and counts[1, 7] == 3
+
+
+def test_compacted_tables_go_on(spark):
+    tables = AdTables(spark, _folder(spark, "compacted"))
+    seed_blacklist(tables, _empty_blacklist(spark))
+    for batch in range(3):
+        process_click_batch(tables, b.ad_log(spark, log_rows({batch})), batch, LIMIT)
+        tables.compact()
+        tables.compact()
+        process_click_batch(tables, b.ad_log(spark, log_rows({batch})), batch, LIMIT)
+    check_tables(tables)
+    assert {name: log.files.count_files() for name, log in tables.counted().items()} == {
+        "ad_user_click_count": 2, "ad_blacklist": 1, "ad_stat": 2, "ad_province_top3": 2, "ad_click_trend": 2,
+    }
+
+
 def test_replayed_micro_batch_changes_nothing(spark):
     tables = AdTables(spark, _folder(spark, "out"))
     from clickscope.streaming.pipeline import seed_blacklist

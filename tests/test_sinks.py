@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clickscope.session import work_root
 from clickscope.sinks.tables import (
+    MERGE_RUNS,
     ChangeLog,
     VersionedTable,
     append_absent,
@@ -92,11 +93,55 @@ def test_partitioned_change_log_reads_only_named_parts(spark):
     assert {(r.date, r.k) for r in log.current(parts=[None]).collect()} == {(None, 2)}
     assert log.current(parts=[]).count() == 0
     assert log.current(before_batch=1, parts=["20240101"]).first().n == 1
-    plan = one_day._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(_part" in plan
+    assert all("_part=20240101" in f for f in one_day.inputFiles())
     assert sorted(log.parts_of(spark.createDataFrame([("a", 1, 1), ("a", 2, 1), ("b", 1, 1)], schema))) == ["a", "b"]
 
 
+def test_reads_stay_level_over_many_batches(spark):
+    schema = "date string, k int, n int"
+    log = ChangeLog(spark, _folder(spark, "long-log"), ["date", "k"], partition_by="date")
+    files, stored = [], []
+    for batch in range(40):
+        rows = [("d1", batch % 5, batch), ("d2", batch, 1)][: 1 + (batch % 7 == 0)]
+        log.append(spark.createDataFrame(rows, schema), batch)
+        files.append(len(log.current(parts=["d1"]).inputFiles()))
+        stored.append(log.files.count_files())
+    assert max(files) <= 3 * (MERGE_RUNS - 1) and max(stored[20:]) <= max(stored[:20]) + MERGE_RUNS
+    expected = [("d1", k, 35 + k) for k in range(5)] + [("d2", k, 1) for k in range(0, 40, 7)]
+    assert _rows(log.current(), "date", "k", "n") == expected
+    log.compact()
+    assert log.files.count_files() == 2
+    log.compact()
+    log.append(spark.createDataFrame([("d1", 0, 99)], schema), 40)
+    assert _rows(log.current(), "date", "k", "n") == [("d1", 0, 99), *expected[1:]]
+
+
+def test_a_failed_merge_leaves_the_log_readable(spark, monkeypatch):
+    log = ChangeLog(spark, _folder(spark, "failed-merge"), ["k"])
+    for batch in range(MERGE_RUNS - 1):
+        log.append(spark.createDataFrame([(batch, 1)], "k int, n int"), batch)
+    before = _rows(log.current(), "k", "n")
+    with monkeypatch.context() as broken, pytest.raises(OSError):
+        broken.setattr(ChangeLog, "_merge", lambda *_: (_ for _ in ()).throw(OSError("lost")))
+        log.append(spark.createDataFrame([(0, 2)], "k int, n int"), MERGE_RUNS - 1)
+    assert _rows(log.current(), "k", "n") == before
+    log.append(spark.createDataFrame([(0, 2)], "k int, n int"), MERGE_RUNS - 1)
+    assert _rows(log.current(), "k", "n") == [(0, 2), *before[1:]]
+
+
+def test_an_update_writes_only_its_days(spark):
+    schema = "date string, user_id int, click_count int"
+    table = VersionedTable(spark, _folder(spark, "by-day"), partition_by="date")
+    table.write(spark.createDataFrame([("d1", 1, 5), ("d2", 1, 7), (None, 1, 1)], schema))
+    before = set(table.read().inputFiles())
+    upsert_into(table, spark.createDataFrame([("d2", 1, 8), ("d2", 2, 1), ("d3", 1, 1)], schema), ["date", "user_id"])
+    new = set(table.read().inputFiles()) - before
+    assert new and all("_part=d2" in f or "_part=d3" in f for f in new)
+    refresh_groups(table, spark.createDataFrame([("d1", 9, 9)], schema), ["date"])
+    got = {(r.date, r.user_id): r.click_count for r in table.read().collect()}
+    assert got == {("d1", 9): 9, ("d2", 1): 8, ("d2", 2): 1, ("d3", 1): 1, (None, 1): 1}
+
+
 def test_pure_merges(spark):
     cur = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
     new = spark.createDataFrame([(2, "B"), (3, "C")], "k int, v string")
