@@ -8,7 +8,7 @@ shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickscope.functions.times import parse_action_time, whole_seconds_between
@@ -60,6 +60,61 @@ def session_summary(actions: DataFrame) -> DataFrame:
     )
 
 
+def merge_summaries(parts: DataFrame) -> DataFrame:
+    """Summaries of parts of sessions, such as their rows of one load day, as whole sessions."""
+    return (
+        parts.groupBy("session_id")
+        .agg(
+            F.sum("step_len").alias("step_len"),
+            F.min("start_time").alias("start_time"),
+            F.max("end_time").alias("end_time"),
+        )
+        .withColumn("duration_s", whole_seconds_between("start_time", "end_time"))
+    )
+
+
+def growth_by_day(parts: DataFrame) -> DataFrame:
+    """How the sessions grow from one load day to the next.
+
+    ``parts`` has a session's summary per load day (``load_date``). Per day: its
+    actions, sessions that are new or go on, and number, mean depth and mean duration
+    (null while no session has a time) of all sessions up to then. Each session is
+    compared with itself a day earlier, so no day is counted anew from all before it.
+    """
+    upto = Window.partitionBy("session_id").orderBy("load_date")
+    length = whole_seconds_between(F.min("start_time").over(upto), F.max("end_time").over(upto))
+    before = F.lag("length").over(upto)
+    zero = F.lit(0).cast("long")
+    days = (
+        parts.withColumn("length", length)
+        .select(
+            "load_date",
+            "step_len",
+            (F.row_number().over(upto) == 1).alias("new"),
+            (F.coalesce("length", zero) - F.coalesce(before, zero)).alias("longer"),
+            (F.col("length").isNotNull() & before.isNull()).alias("timed"),
+        )
+        .groupBy(F.col("load_date").alias("date"))
+        .agg(
+            F.sum("step_len").alias("actions"),
+            F.count_if("new").alias("new_sessions"),
+            F.count_if(~F.col("new")).alias("changed_sessions"),
+            F.sum("longer").alias("longer"),
+            F.count_if("timed").alias("timed"),
+        )
+    )
+    so_far = lambda c: F.sum(c).over(Window.orderBy("date"))  # a row per load day
+    return days.select(
+        "date",
+        "actions",
+        "new_sessions",
+        "changed_sessions",
+        so_far("new_sessions").alias("session_count"),
+        (so_far("actions") / so_far("new_sessions")).alias("mean_steps"),
+        F.try_divide(so_far("longer"), so_far("timed")).alias("mean_duration_s"),
+    )
+
+
 def _bucket_counts(summary: DataFrame) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("session_count")]
     for label, low, high in DURATION_BUCKETS:

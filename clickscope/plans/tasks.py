@@ -14,13 +14,14 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickscope.operators import categories, cohort, ingest, pages, products, sampling, sessions
+from clickscope.operators import categories, cohort, pages, products, sampling, sessions
 from clickscope.operators.areas import user_areas
 from clickscope.operators import text as text_ops
 from clickscope.plans.products import AREA_LEVEL_SQL, PRODUCT_STATUS_LABELS_SQL
 from clickscope.plans.sessions import SESSION_AGGR_STAT_SQL
 from clickscope.plans.text import WORD_COUNT_SQL
 from clickscope.session import new_run_folder, work_root
+from clickscope.sinks.actions import ActionTable
 from clickscope.sinks.tables import replaced_task_result, read_task_result, stamp_task, write_task_result
 from clickscope.sources.tables import Tables
 from clickscope.sources.tasks import (
@@ -345,30 +346,15 @@ def word_count_job(spark: SparkSession, tables_dir: str, view_name: str = "word_
 def ingest_user_visit_action(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load raw actions into a typed table partitioned by UTC day.
+    """Load raw actions into a typed table kept by load day.
 
-    A load day's rows may belong to earlier days, so the table is partitioned by
-    the action's day and the load day. Reloading a load day replaces what it
-    loaded before, late rows included, and leaves rows of other loads alone.
-    Untypeable rows go to a quarantine table, replaced by load day as well.
-    Rows are dealt by day before they are written, about one file each.
+    Reloading a load day replaces all that it loaded before, late rows and
+    rejected ones included, and leaves other load days alone. Rows that cannot be typed
+    go to a quarantine table. See ``ActionTable`` for how to read a time range.
     """
-    raw = Tables(spark, tables_dir).actions()
-    out = _output(spark, output_dir, "ingest")
-    typed = ingest.typed_actions(raw, load_day="load_date")
-    for rows, days, name in (
-        (typed, ("date", "load_date"), "user_visit_action"),
-        (ingest.rejected_actions(raw), ("date",), "user_visit_action_rejects"),
-    ):
-        (
-            rows.hint("rebalance", *days)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*days)
-            .parquet(f"{out}/{name}")
-        )
-    stored = spark.read.schema(typed.schema).parquet(f"{out}/user_visit_action")
-    return stored.select(*(c for c in typed.columns if c != "load_date"))
+    table = ActionTable(spark, _output(spark, output_dir, "ingest"))
+    table.load(Tables(spark, tables_dir).actions())
+    return table.read()
 
 
 _RUNNERS = {

@@ -98,7 +98,7 @@ class VersionedTable:
 
     With ``partition_by`` the rows are kept in parts by that column, and a write
     that names ``parts`` replaces only their files: the new version shares all
-    others with the one before.
+    others with the one before. A version may note a few values beside its rows.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
@@ -113,7 +113,17 @@ class VersionedTable:
         state = self.files.state(version=version)
         return None if state is None else self.files.read(state, parts)
 
-    def write(self, df: DataFrame, version: int | None = None, parts: Sequence[str] | None = None) -> int:
+    def note(self) -> dict:
+        state = self.files.state()
+        return state.note if state else {}
+
+    def write(
+        self,
+        df: DataFrame,
+        version: int | None = None,
+        parts: Sequence[str] | None = None,
+        note: dict | None = None,
+    ) -> int:
         """Write a version (the next one by default) with the rows of ``df``, which
         replace the whole table or the named ``parts`` of the version before.
 
@@ -125,7 +135,7 @@ class VersionedTable:
         before = self.files.state(before=version) if parts is not None else None
         kept = {p: runs for p, runs in before.parts.items() if p not in set(parts)} if before else {}
         run, held = self.files.write(df, version)
-        self.files.commit(State(df.schema.json(), kept | {p: [run] for p in held}), version)
+        self.files.commit(State(df.schema.json(), kept | {p: [run] for p in held}, note or {}), version)
         return version
 
 
