@@ -200,15 +200,20 @@ def minute_ad_clicks(clicks: DataFrame) -> DataFrame:
     )
 
 
-def sliding_ad_clicks(minute_counts: DataFrame, length: str = "60 minutes") -> DataFrame:
+def sliding_ad_clicks(
+    minute_counts: DataFrame, length: str = "60 minutes", changed: str | None = None
+) -> DataFrame:
     """Clicks per ad in every event-time window [start, start + length).
 
     Windows start every minute and are summed up from counts per minute, so a
-    click is counted once, not once per window it falls into.
+    click is counted once, not once per window it falls into. ``changed`` names a
+    boolean column; only windows with such a minute are returned.
     """
+    of_interest = F.bool_or(F.coalesce(F.col(changed), F.lit(False))) if changed else F.lit(True)
     return (
         minute_counts.groupBy(F.window("minute", length, "1 minute").alias("w"), "ad_id")
-        .agg(F.sum("click_count").alias("click_count"))
+        .agg(F.sum("click_count").alias("click_count"), of_interest.alias("of_interest"))
+        .where("of_interest")
         .select(
             F.col("w.start").alias("window_start"),
             F.col("w.end").alias("window_end"),

@@ -84,7 +84,6 @@ def sample_actions_by_hour(
         "hour",
         "_b",
         (F.sum("_size").over(w) - F.col("_size")).alias("_start"),
-        "_size",
     )
     draws = hour_info.select(
         "hour",
@@ -96,9 +95,18 @@ def sample_actions_by_hour(
         F.pmod(_uniform_long(F.lit(seed), F.col("hour"), F.col("draw")), F.col("action_count"))
         .alias("_pos"),
     )
-    located = draws.join(bucket_ranges, "hour").where(
-        (F.col("_pos") >= F.col("_start")) & (F.col("_pos") < F.col("_start") + F.col("_size"))
-    ).select("hour", "_b", (F.col("_pos") - F.col("_start") + 1).alias("_rn"), "draw")
+    # Sorted together, a draw falls into the last bucket that starts at or before
+    # it, so no draw is compared with all buckets of its hour.
+    none = F.lit(None).cast("long")
+    marks = bucket_ranges.select("hour", F.col("_start").alias("_pos"), F.lit(0).cast("long").alias("draw"), "_b", "_start")
+    upto = Window.partitionBy("hour").orderBy("_pos", "draw")
+    located = (
+        draws.select("hour", "_pos", "draw", none.alias("_b"), none.alias("_start"))
+        .unionByName(marks)
+        .select("hour", "_pos", "draw", *(F.last(c, ignorenulls=True).over(upto).alias(c) for c in ("_b", "_start")))
+        .where("draw > 0")
+        .select("hour", "_b", (F.col("_pos") - F.col("_start") + 1).alias("_rn"), "draw")
+    )
     order = [F.col("_h")] + [F.col(c).asc_nulls_first() for c in cols]
     needed = located.select("hour", "_b").distinct()
     numbered = rows.join(broadcast_bounded(needed, n), ["hour", "_b"], "left_semi").withColumn(

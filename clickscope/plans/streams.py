@@ -138,8 +138,18 @@ def stream_ad_click_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_sliding_ad_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean clicks per ad in one-hour event-time windows sliding by a minute."""
-    sink, _ = _run_counts(spark, tables_dir, sc.MINUTE_AD, "sliding-ad-clicks", clean=True)
-    return ads.sliding_ad_clicks(sink.current())
+    out = new_run_folder(spark, "sliding-ad-clicks")
+    clicks = sc.clean_click_stream(_click_stream(spark, tables_dir), Tables(spark, tables_dir).ad_blacklist())
+    counts = sc.running_counts(clicks, sc.MINUTE_AD)
+    minutes = ChangeLog(spark, f"{out}/minutes", ["minute", "ad_id"], None, "minute", sc.DAY_CHARS)
+    windows = ChangeLog(spark, f"{out}/windows", ["window_start", "ad_id"], None, "window_start", sc.DAY_CHARS)
+    refresh = sc.sliding_window_refresher(minutes, windows)
+    sc.start_count_query(counts, minutes, f"{out}/_checkpoint", _REPLAY, refresh).awaitTermination()
+    if windows.last_batch() is None:  # a log without messages starts no micro-batch
+        none = spark.createDataFrame([], counts.schema)
+        minutes.append(none, 0)
+        refresh(none, 0)
+    return windows.current()
 
 
 def _run_pipeline(spark: SparkSession, tables_dir: str) -> AdTables:

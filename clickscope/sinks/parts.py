@@ -61,10 +61,14 @@ class State:
 
 
 class PartFiles:
-    """The files of one table; ``part`` gives a row's part, one for all rows by default."""
+    """The files of one table; ``part`` gives a row's part, one for all rows by default.
 
-    def __init__(self, spark: SparkSession, path: str, part: Column | None = None):
+    Inside a part, rows may lie in folders of the columns ``within``.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, part: Column | None = None, within: tuple[str, ...] = ()):
         self.spark = spark
+        self.within = within
         self.path = path.rstrip("/")
         self.part = F.lit("all") if part is None else _named(part)
 
@@ -115,8 +119,8 @@ class PartFiles:
         run = f"{label}-{uuid.uuid4().hex[:8]}"
         folder = f"{self.path}/data/run={run}"
         _written.add(folder)
-        rows = df.withColumn(PART, self.part).hint("rebalance", PART)
-        rows.write.partitionBy(PART).parquet(folder)
+        rows = df.withColumn(PART, self.part).hint("rebalance", PART, *self.within)
+        rows.write.partitionBy(PART, *self.within).parquet(folder)
         held = (n.removeprefix(f"{PART}=") for n in names_in(self.spark, folder) if n.startswith(PART))
         return run, sorted(held)
 

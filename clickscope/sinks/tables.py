@@ -101,10 +101,12 @@ class VersionedTable:
     others with the one before. A version may note a few values beside its rows.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, partition_by: str | None = None, within: tuple[str, ...] = ()
+    ):
         self.spark = spark
         self.partition_by = partition_by
-        self.files = PartFiles(spark, path, F.col(partition_by) if partition_by else None)
+        self.files = PartFiles(spark, path, F.col(partition_by) if partition_by else None, within)
 
     def latest_version(self) -> int | None:
         return max(self.files.versions(), default=None)
@@ -239,6 +241,12 @@ class ChangeLog:
             self.files.commit(state, last)
         self.files.drop_superseded(keep=1, inside_runs=True)
 
+    def keep_from(self, part: str, batch_id: int) -> None:
+        """Let go of all parts that sort before ``part``."""
+        state = self.files.state(version=batch_id)
+        state.parts = {p: runs for p, runs in state.parts.items() if p >= part_name(part)}
+        self.files.commit(state, batch_id)
+
     def last_batch(self) -> int | None:
         return max(self.files.versions(), default=None)
 

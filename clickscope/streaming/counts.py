@@ -13,10 +13,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from clickscope.operators import ads
 from clickscope.sinks.tables import ChangeLog
@@ -27,6 +29,10 @@ def clean_click_stream(clicks: DataFrame, blacklist: DataFrame) -> DataFrame:
     return ads.exclude_blacklisted(clicks, blacklist)
 
 
+# Leading characters of a time as text that name its day.
+DAY_CHARS = 10
+
+
 @dataclass(frozen=True)
 class CountSpec:
     """Grouping keys of a running count and the key names of its table."""
@@ -49,9 +55,10 @@ MINUTE_TREND = CountSpec(
 )
 
 
-# One key per minute and ad; readers sum minutes up to sliding windows.
+# One key per minute and ad; sliding windows are summed up from minutes. Grouping
+# by Spark's own time window lets a watermark drop old minutes from the state.
 MINUTE_AD = CountSpec(
-    lambda: [F.date_trunc("minute", "ts").alias("minute"), F.col("ad_id")],
+    lambda: [F.window("ts", "1 minute").alias("minute"), F.col("ad_id")],
     ("minute", "ad_id"),
 )
 
@@ -62,7 +69,10 @@ def running_counts(
     """Streaming counts per key of ``spec`` (changed keys only, in update mode)."""
     if watermark:
         clicks = clicks.withWatermark("ts", watermark)
-    return clicks.groupBy(*spec.keys()).agg(F.count(F.lit(1)).alias("click_count"))
+    counts = clicks.groupBy(*spec.keys()).agg(F.count(F.lit(1)).alias("click_count"))
+    # A time window is named by its start.
+    windows = {f.name for f in counts.schema if isinstance(f.dataType, StructType)}
+    return counts.select(*(F.col(c)["start"].alias(c) if c in windows else c for c in counts.columns))
 
 
 def start_count_query(
@@ -106,3 +116,30 @@ def province_top_refresher(
         top_sink.append(top, batch_id)
 
     return refresh
+
+
+def sliding_window_refresher(
+    minutes: ChangeLog, windows: ChangeLog, keep_minutes: int | None = None
+) -> Callable[[DataFrame, int], None]:
+    """After minute counts are stored, renew every sliding hour that holds a changed one.
+
+    ``minutes`` must be kept in parts by day (``DAY_CHARS``). Only the days around
+    the changed minutes are read. With ``keep_minutes`` days that ended longer than that
+    before the latest minute are let go; it must cover the watermark of the
+    stream and one hour more, so that no later click needs them. Clicks that come
+    after the watermark are in no window.
+    """
+    hour = F.expr("interval 1 hour")
+
+    def refresh(changed: DataFrame, batch_id: int) -> None:
+        around = F.array(F.col("minute") - hour, F.col("minute"), F.col("minute") + hour)
+        days = minutes.parts_of(changed.select(F.explode(around).alias("minute")))
+        counts = minutes.current(before_batch=batch_id + 1, parts=days)
+        touched = changed.select("minute", "ad_id", F.lit(True).alias("changed"))
+        marked = counts.join(touched, ["minute", "ad_id"], "left")
+        windows.append(ads.sliding_ad_clicks(marked, changed="changed"), batch_id)
+        latest = changed.agg(F.max("minute")).first()[0] if keep_minutes is not None else None
+        if latest is not None:
+            minutes.keep_from(str(latest - timedelta(minutes=keep_minutes))[:DAY_CHARS], batch_id)
+
+    return refresh

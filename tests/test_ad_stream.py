@@ -207,6 +207,32 @@ def test_running_counts_survive_restarts(spark, spec, expected):
     assert got == expected
 
 
+def test_sliding_hours_follow_the_stream_and_old_minutes_go(spark):
+    """Four days of clicks, a batch per twelve hours, each with one click an hour late and one too late."""
+    source, out = _folder(spark, "log"), _folder(spark, "windows")
+    minutes = ChangeLog(spark, f"{out}/minutes", ["minute", "ad_id"], None, "minute", sc.DAY_CHARS)
+    windows = ChangeLog(spark, f"{out}/windows", ["window_start", "ad_id"], None, "window_start", sc.DAY_CHARS)
+    start, counted, kept = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc), [], []
+    for batch in range(8):
+        at = start + dt.timedelta(hours=12 * (batch + 1))
+        times = [at - dt.timedelta(minutes=m) for m in (0, 1, 61)]
+        late = [at - dt.timedelta(hours=20)] if batch > 3 else []
+        counted += times
+        rows = [(0, 9 * batch + i, BASE_ARRIVAL, f"{int(t.timestamp() * 1000)} P C 1 7") for i, t in enumerate(times + late)]
+        b.ad_log(spark, rows).coalesce(1).write.mode("append").parquet(source)
+        counts = sc.running_counts(ads.parse_ad_clicks(log_file_stream(spark, source)), sc.MINUTE_AD, "2 hours")
+        refresh = sc.sliding_window_refresher(minutes, windows, keep_minutes=180)
+        sc.start_count_query(counts, minutes, f"{out}/_checkpoint", {"availableNow": True}, refresh).awaitTermination()
+        kept.append(minutes.current().count())
+    assert max(kept) <= 9
+    expected = {}
+    for t in counted:
+        for k in range(60):
+            key = t.replace(tzinfo=None) - dt.timedelta(minutes=k)
+            expected[key] = expected.get(key, 0) + 1
+    assert {r.window_start: r.click_count for r in windows.current().collect()} == expected
+
+
 @pytest.mark.parametrize("cut", range(1, 6))
 def test_a_cut_inside_an_arrival_interval_changes_nothing(spark, cut):
     """User 1 passes the limit with its third click; all five and one more of user 9,
