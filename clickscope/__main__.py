@@ -7,17 +7,13 @@ from __future__ import annotations
 
 import argparse
 
-from clickscope.plans import tasks
+from clickscope.plans import jobs, tasks
 from clickscope.session import apply_job_settings, build_session
 from clickscope.sources.tables import Tables
 from clickscope.streaming.pipeline import AdTables, start_ad_pipeline
 from clickscope.streaming.sources import log_file_stream
 
-TASK_JOBS = {
-    "session-analysis": tasks.session_analysis_job,
-    "page-conversion": tasks.page_conversion_job,
-    "hot-products": tasks.hot_products_job,
-}
+TASK_JOBS = {name.removesuffix("_job").replace("_", "-"): job for name, (job, _) in jobs.TASK_JOBS.items()}
 OTHER_JOBS = {
     "saved-tasks": tasks.run_saved_tasks,
     "ingest": tasks.ingest_user_visit_action,

@@ -152,8 +152,8 @@ def stream_sliding_ad_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return windows.current()
 
 
-def _run_pipeline(spark: SparkSession, tables_dir: str) -> AdTables:
-    tables = AdTables(spark, new_run_folder(spark, "ad-stream"))
+def _run_pipeline(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> AdTables:
+    tables = AdTables(spark, output_dir or new_run_folder(spark, "ad-stream"))
     stored = Tables(spark, tables_dir)
     ends = stored.ad_log().groupBy("log_partition").agg(F.max("log_offset")).collect()
     log = log_file_stream(spark, stored_log_path(tables_dir))
@@ -166,9 +166,9 @@ def _run_pipeline(spark: SparkSession, tables_dir: str) -> AdTables:
     return tables
 
 
-def ad_click_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ad_click_stream_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the ad stream job over the whole log; its final clean city counts."""
-    tables = _run_pipeline(spark, tables_dir)
+    tables = _run_pipeline(spark, tables_dir, output_dir)
     return tables.geo_counts.current().select("date", "province", "city", "ad_id", "click_count")
 
 
