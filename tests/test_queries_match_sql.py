@@ -5,6 +5,7 @@ import pytest
 from clickscope.plans import (
     ads,
     categories,
+    daily,
     pages,
     products,
     profiles,
@@ -73,6 +74,7 @@ JOBS = [
     (tasks.session_analysis_job, tasks.SESSION_ANALYSIS_JOB_SQL),
     (tasks.page_conversion_job, tasks.PAGE_CONVERSION_JOB_SQL),
     (tasks.ingest_user_visit_action, tasks.INGEST_USER_VISIT_ACTION_SQL),
+    (daily.incremental_daily_load, daily.INCREMENTAL_DAILY_LOAD_SQL),
 ]
 
 STREAMS = [
