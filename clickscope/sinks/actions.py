@@ -16,9 +16,10 @@ LOAD_DAY = "load_date"
 class ActionTable:
     """Actions typed by ``ingest.typed_actions`` and, apart, the rows that cannot be typed.
 
-    A load day's rows lie in a folder per UTC day. Late rows lie with the day that loaded them, so an action's own day does
-    not tell where it is stored. The lowest and highest action time of every load
-    day does, and lets a time range read only the days that can hold it.
+    A load day's rows lie in a folder per UTC day. Late rows lie with the day
+    that loaded them, so an action's own day does not tell where it is stored.
+    The lowest and highest action time of every load day does, and lets a time
+    range read only the days that can hold it.
     """
 
     def __init__(self, spark: SparkSession, root: str):
