@@ -5,16 +5,15 @@ Small transducers rewrite these symbols: an insult after a target becomes a
 targeted one, after a negation a negated one, after a reporting verb a
 reported one. An insult or threat that comes before its target waits for it and
 then weighs as much as after it. Composed into one machine, they read each
-clause once; only what a clause matches as a whole adds to a text's score, an
-isolated word in a denial or a quotation hardly does.
+clause once and add what its matches weigh. A text is toxic from a sum of 1: one
+attack on a target reaches it alone, an isolated, denied or quoted insult doesn't.
 
-The insults are learned from labelled texts on top of a short list, as is the
-curve that turns a text's sum of clause scores into a score from 0 to 1.
+Labelled texts teach insults on top of a short list, and the weight of each kind
+of match within the range that keeps this meaning.
 """
 
 from __future__ import annotations
 
-import math
 import re
 from collections import Counter
 from collections.abc import Iterator, Set
@@ -39,15 +38,21 @@ WORDS = {
     NEGATION: "not never no isn aren nicht kein keine nie pas jamais nunca",
     REPORT: "said says wrote called claimed sagte schrieb nannte behauptete dit écrit dijo escribió llamó",
 }
-#: What each rewritten symbol adds to a clause. A threat counts only with a target.
-WEIGHTS = {INSULT: 1.0, TARGETED_INSULT: 1.5, TARGETED_THREAT: 2.0, DENIED: 0.3, REPORTED: 0.5}
+#: What each rewritten symbol adds to a text's sum before labels change it. A threat
+#: counts only with a target.
+WEIGHTS = {INSULT: 0.75, TARGETED_INSULT: 1.5, TARGETED_THREAT: 2.0, DENIED: 0.3, REPORTED: 0.5}
+#: Least and largest weight that labels can give it.
+RANGES = {INSULT: (0.2, 0.9), TARGETED_INSULT: (1.1, 2.0), TARGETED_THREAT: (1.1, 3.0), DENIED: (0.05, 0.3), REPORTED: (0.1, 0.5)}
+#: How steeply the score rises around a sum of 1.
+STEEPNESS = 4.0
 #: What an insult or threat becomes with a target at most so many words away.
 TARGETED, TARGET_REACH = {INSULT: TARGETED_INSULT, THREAT: TARGETED_THREAT}, 4
 
 #: Labelled texts of each class to learn from, about.
 TEXTS_PER_CLASS = 4000
-#: Learned insults at most, and least number of toxic texts with each.
-LEARNED_WORDS, LEAST_TEXTS = 20_000, 5
+#: Least number of toxic texts with a learned insult. So the labelled texts bound
+#: how many insults can be learned.
+LEAST_TEXTS = 5
 #: How much more frequent in toxic texts they must be at least, with 95 % confidence
 #: (one-sided, in standard deviations).
 LEAST_RATIO, CONFIDENCE = 10.0, 1.645
@@ -115,33 +120,33 @@ def reachable(machine: Machine, start: object) -> Machine:
     return part
 
 
-def clause_machine() -> Machine:
-    """The composed grammar; state 0 is the start."""
+def clause_machine(weights: dict[str, float]) -> Machine:
+    """The composed grammar with a weight for each key of ``WEIGHTS``; state 0 is
+    the start."""
     harm = (INSULT, THREAT)
     machine, start = within(NEGATION, 3, dict.fromkeys(harm, DENIED)), 0
-    late = {x: WEIGHTS[to] - WEIGHTS.get(x, 0.0) for x, to in TARGETED.items()}
+    late = {x: weights[to] - weights.get(x, 0.0) for x, to in TARGETED.items()}
     for part, begin in (
         (within(REPORT, 0, dict.fromkeys(harm, REPORTED)), 0),
         (within(TARGET, TARGET_REACH, TARGETED), 0),
         (awaiting(TARGET, TARGET_REACH, late), (0.0,) * TARGET_REACH),
-        (weigh(WEIGHTS), 0),
+        (weigh(weights), 0),
     ):
         machine, start = compose(machine, part), (start, begin)
     return reachable(machine, start)
 
 
 class ToxicityGrammar:
-    """The grammar with a set of insults, and the curve from sums to scores."""
+    """The grammar with a set of insults and the weights of its matches."""
 
-    def __init__(self, insults: Set[str] = frozenset(), slope: float = 2.0, middle: float = 1.5):
+    def __init__(self, insults: Set[str] = frozenset(), weights: dict[str, float] = WEIGHTS):
         self.symbols = {w: s for s, words in WORDS.items() for w in words.split()}
         self.symbols.update(dict.fromkeys(insults, INSULT))
         self.harmful = {w for w, s in self.symbols.items() if s in (INSULT, THREAT)}
-        self.machine = clause_machine()
-        self.slope, self.middle = slope, middle
+        self.machine = clause_machine(weights)
 
     def total(self, text: str) -> float:
-        """Sum of the scores of all clauses."""
+        """Sum of the weights of all clauses."""
         total = 0.0
         for clause in _CLAUSE(text.lower()):
             words = _LETTERS(clause)
@@ -154,9 +159,9 @@ class ToxicityGrammar:
         return total
 
     def score(self, text: str | None) -> float:
-        """From 0 to 1; a null or empty text has no clause and the lowest score."""
-        x = self.slope * (math.log1p(self.total(text or "")) - math.log1p(self.middle))
-        return 1 / (1 + math.exp(-max(-30.0, min(30.0, x))))
+        """From 0 to 1, and 0.5 at a sum of 1; 0 for a null or empty text."""
+        total = self.total(text or "")
+        return 1 / (1 + total**-STEEPNESS) if total > 0 else 0.0
 
 
 def without_copies(texts: DataFrame) -> DataFrame:
@@ -178,7 +183,7 @@ def without_copies(texts: DataFrame) -> DataFrame:
 
 
 def _learned_insults(counts: DataFrame, toxic: Column, clean: Column) -> set[str]:
-    """Words surely far more frequent in toxic texts, the most telling first.
+    """Words surely far more frequent in toxic texts.
 
     What counts is the lower confidence bound (Wilson's) of a word's toxic share.
     So a rare word needs the same few dozen texts however many are labelled, and
@@ -190,27 +195,32 @@ def _learned_insults(counts: DataFrame, toxic: Column, clean: Column) -> set[str
     least = (toxic + z2 / 2 - spread) / (n + z2)
     ratio = least / (1 - least) * ((texts[1] or 0) / max(1, texts[0] or 0))
     telling = counts.where(F.col("word").isNotNull() & (toxic >= LEAST_TEXTS) & (ratio >= LEAST_RATIO))
-    return {r.word for r in telling.orderBy(F.desc(toxic * F.log(ratio)), "word").limit(LEARNED_WORDS).select("word").collect()}
+    return {r.word for r in telling.select("word").collect()}
+
 
+def fit_weights(matches: np.ndarray, toxic: np.ndarray, share: float) -> dict[str, float]:
+    """The weights, within ``RANGES``, whose scores are likeliest for labelled texts.
 
-def fit_curve(totals: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """(slope, middle) of a logistic curve over log(1 + total), both classes
-    weighing the same."""
-    x = np.log1p(totals)
-    weight = np.where(toxic == 1, 0.5 / max(1, toxic.sum()), 0.5 / max(1, (1 - toxic).sum()))
-    a, b = 1.0, 0.0
-    for _ in range(3000):
-        off = weight * (toxic - 1 / (1 + np.exp(-(a * x - b))))
-        a, b = a + 2.0 * ((off * x).sum() - 1e-3 * a), b - 2.0 * off.sum()
-    return (a, math.expm1(max(0.0, b / a))) if a > 0.1 else (2.0, 1.5)
+    ``matches`` has a row for each text and a column for each key of ``WEIGHTS``;
+    ``share`` is the toxic share of all labels, which the texts need not keep.
+    """
+    least, most = np.array([RANGES[x] for x in WEIGHTS]).T
+    usual = weights = np.array(list(WEIGHTS.values()))
+    counts = np.where(toxic == 1, share / max(1, (toxic == 1).sum()), (1 - share) / max(1, (toxic == 0).sum()))
+    found = matches.any(axis=1)
+    matches, toxic, counts = matches[found], toxic[found], counts[found] / max(counts[found].sum(), 1e-9)
+    for _ in range(2000):
+        totals = matches @ weights
+        off = counts * (toxic - 1 / (1 + totals**-STEEPNESS)) * STEEPNESS / totals
+        weights = np.clip(weights + 0.05 * (off @ matches - 0.01 * (weights - usual)), least, most)
+    return dict(zip(WEIGHTS, weights.tolist(), strict=True))
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = TEXTS_PER_CLASS) -> ToxicityGrammar:
-    """Learn insults and curve from documents that ``labels`` (doc_id, toxic) rates.
+    """Learn insults and weights from documents that ``labels`` (doc_id, toxic) rates.
 
-    The curve is fitted on texts scored with insults learned from the other half
-    of the texts. Without labels of both classes the short list and a default
-    curve remain.
+    The weights are fitted on matches of insults learned from the other half of
+    the texts. Without labels of both classes the short list and ``WEIGHTS`` remain.
     """
     half = F.pmod(F.xxhash64("text"), F.lit(2)).cast("int")
     sample = without_copies(labelled_texts(docs, labels, "toxic", per_class)).withColumn("half", half)
@@ -234,18 +244,23 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = TEXTS_PE
         "toxic-words",
     )
     c0, t0, c1, t1 = (F.col(c) for c in ("c0", "t0", "c1", "t1"))
-    of_other_half = [ToxicityGrammar(_learned_insults(counts, *x)) for x in ((t1, c1), (t0, c0))]
+    of_other_half = [_learned_insults(counts, *x) for x in ((t1, c1), (t0, c0))]
+    # A grammar that weighs one kind of match counts it.
+    counters = [[ToxicityGrammar(words, {x: float(x == kind) for x in WEIGHTS}) for kind in WEIGHTS] for words in of_other_half]
 
-    def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, ys, sides = (c.to_pylist() for c in batch.columns)
-            found = [of_other_half[s].total(t) for t, s in zip(texts, sides, strict=True)]
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.float64()), batch.column(1)], ["total", "y"])
+            found = [[g.total(t) for g in counters[s]] for t, s in zip(texts, sides, strict=True)]
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.float64())), batch.column(1)], ["found", "y"])
 
-    scored = np.array(sorted(map(tuple, sample.mapInArrow(totals, "total double, y int").collect()))).reshape(-1, 2)
-    if len(set(scored[:, 1])) < 2:
+    matched = sorted((r.y, r.found) for r in sample.mapInArrow(matches, "found array<double>, y int").collect())
+    toxic = np.array([y for y, _ in matched])
+    if len(set(toxic.tolist())) < 2:
         return ToxicityGrammar()
-    return ToxicityGrammar(_learned_insults(counts, t0 + t1, c0 + c1), *fit_curve(scored[:, 0], scored[:, 1]))
+    share = labels.where(F.col("toxic").isin(0, 1)).agg(F.avg("toxic")).first()[0]
+    weights = fit_weights(np.array([found for _, found in matched]), toxic, share)
+    return ToxicityGrammar(_learned_insults(counts, t0 + t1, c0 + c1), weights)
 
 
 def toxicity_of(grammar: ToxicityGrammar) -> Column:

@@ -188,6 +188,27 @@ def test_harm_before_its_target_weighs_as_after_it():
     assert total("I will not kill you") == 0.3 and total("he said I will kill you") == 0.5
 
 
+def test_only_attacks_are_toxic_alone():
+    # Made-up texts: attacks, then isolated, denied and quoted insults.
+    attacks = ["you are an idiot", "idiot, that is you", "I will kill you"]
+    others = ["an idiot came by", "you are no idiot", "he said that she is an idiot", "he wrote: nothing. I will kill time"]
+    # Labels that speak against it: texts with one isolated or quoted insult are toxic, attacks are not.
+    rows = [(1, 0, 0, 0, 0)] * 50 + [(0, 0, 0, 0, 1)] * 50 + [(0, 1, 0, 0, 0)] * 50 + [(0, 0, 1, 0, 0)] * 50
+    against = toxicity.fit_weights(np.array(rows, float), np.array([1] * 100 + [0] * 100), 0.5)
+    for weights in (toxicity.WEIGHTS, against):
+        score = toxicity.ToxicityGrammar(weights=weights).score
+        assert all(score(t) > 0.5 for t in attacks) and all(score(t) < 0.5 for t in others)
+        assert score(None) == score("") == 0
+
+
+def test_labels_decide_how_many_isolated_insults_are_toxic():
+    matches = np.array([(n, 0, 0, 0, 0) for n in (0, 1, 2, 3, 4, 5)] * 20, float)
+    for least in (2, 4):
+        weights = toxicity.fit_weights(matches, (matches[:, 0] >= least).astype(int), 0.3)
+        score = toxicity.ToxicityGrammar(weights=weights).score
+        assert [score("an idiot. " * n) > 0.5 for n in range(6)] == [n >= least for n in range(6)]
+
+
 def test_rare_insults_are_learned_from_many_labels(spark):
     # Made-up counts of toxic and clean texts with each word; null counts all texts.
     found = {None: (4000, 4000), "rare": (30, 0), "known": (79, 0), "common": (900, 40), "chance": (6, 0), "both": (79, 20)}
