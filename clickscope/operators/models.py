@@ -49,17 +49,23 @@ def _classifier(
     )
 
 
-def _balanced_weight(df: DataFrame, label: str) -> DataFrame:
-    """Weight each class by the inverse of its share, so a rare class counts."""
-    positive_share = df.agg(F.avg(F.col(label))).scalar()
-    return df.withColumn(
-        "_weight",
-        F.when(F.col(label) == 1, 0.5 / positive_share).otherwise(0.5 / (1 - positive_share)),
-    )
-
+def _scored(
+    data: DataFrame, fitted: DataFrame, features: list[str], label: str, score: str, balanced: bool = False, reg: float = 0.01
+) -> DataFrame:
+    """``data`` with the probability of ``label`` as ``score``, learned from ``fitted``.
 
-def _positive_probability(df: DataFrame) -> F.Column:
-    return vector_to_array(F.col("probability"))[1]
+    ``balanced`` weighs both classes the same, so a rare class counts. Where
+    ``fitted`` holds one class alone, nothing tells rows apart and each scores
+    that class; where it is empty, each scores 0.
+    """
+    share = fitted.agg(F.avg(label)).first()[0]
+    if share is None or share in (0, 1):
+        return data.withColumn(score, F.lit(float(share or 0)))
+    if balanced:
+        weight = F.when(F.col(label) == 1, 0.5 / share).otherwise(0.5 / (1 - share))
+        fitted = fitted.withColumn("_weight", weight)
+    model = _classifier(features, label, "_weight" if balanced else None, reg).fit(fitted)
+    return model.transform(data).withColumn(score, vector_to_array("probability")[1])
 
 
 def clicker_features(clicks: DataFrame) -> DataFrame:
@@ -121,16 +127,15 @@ def click_fraud_scores(clicks: DataFrame, blacklist: DataFrame) -> DataFrame:
         listed_users(blacklist).withColumn("_listed", F.lit(1.0)), "user_id", "left"
     ).withColumn("listed", F.coalesce("_listed", F.lit(0.0)))
     work_root(clicks.sparkSession)
-    weighted = _balanced_weight(labelled.checkpoint(), "listed")
+    labelled = labelled.checkpoint()
     inputs = [f"_log_{c}" for c in FRAUD_FEATURES]
     # Few users are listed, so the fit is regularised more strongly.
-    model = _classifier(inputs, "listed", "_weight", reg=0.1).fit(weighted)
-    scored = model.transform(weighted)
+    scored = _scored(labelled, labelled, inputs, "listed", "fraud_score", balanced=True, reg=0.1)
     return scored.select(
         "user_id",
         *[F.col(c) for c in FRAUD_FEATURES],
         (F.col("listed") == 1.0).alias("listed"),
-        _positive_probability(scored).alias("fraud_score"),
+        "fraud_score",
     )
 
 
@@ -214,14 +219,13 @@ def session_purchase_propensity(
     outcomes = session_outcomes(actions, users, early).checkpoint()
     last_fitted = outcomes.agg(F.percentile_approx("started", fitted)).first()[0]
     data = outcomes.withColumn("held_out", F.col("started") > F.lit(last_fitted))
-    model = _classifier(list(SESSION_FEATURES), "paid").fit(data.where(~F.col("held_out")))
-    scored = model.transform(data)
+    scored = _scored(data, data.where(~F.col("held_out")), list(SESSION_FEATURES), "paid", "probability")
     return scored.select(
         "session_id",
         *SESSION_FEATURES,
         (F.col("paid") == 1.0).alias("paid"),
         "held_out",
-        _positive_probability(scored).alias("probability"),
+        "probability",
     )
 
 

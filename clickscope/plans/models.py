@@ -1,10 +1,10 @@
-"""Learned scores over clicks and sessions."""
+"""Learned scores over clicks and sessions, and product recommendations."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickscope.operators import models
+from clickscope.operators import models, recommendations
 from clickscope.operators.ads import parse_ad_clicks
 from clickscope.sources.tables import Tables
 
@@ -19,3 +19,9 @@ def session_purchase_propensity(spark: SparkSession, tables_dir: str) -> DataFra
     """Probability that each session pays, from its first three actions."""
     t = Tables(spark, tables_dir)
     return models.session_purchase_propensity(t.actions(), t.users())
+
+
+def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten products each user is most likely to click next, among those new to them."""
+    t = Tables(spark, tables_dir)
+    return recommendations.product_recommendations(t.actions(), t.products())

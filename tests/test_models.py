@@ -86,3 +86,18 @@ def test_purchase_propensity_is_fitted_on_earlier_sessions(spark, data_root):
     edge = scored.join(times, "session_id").groupBy("held_out").agg(F.min("started").alias("a"), F.max("started").alias("b"))
     found = {r.held_out: (r.a, r.b) for r in edge.collect()}
     assert found[False][1] < found[True][0]
+
+
+def test_scores_without_rows_or_with_one_class(spark):
+    # Made-up click and session.
+    import datetime as dt
+
+    listed = spark.createDataFrame([], "user_id bigint")
+    assert models.click_fraud_scores(parse_ad_clicks(b.ad_log(spark, [])), listed).count() == 0
+    log = b.ad_log(spark, [(0, 0, dt.datetime(2024, 1, 9), "1704067200000 P C 7 1")])
+    assert [r.fraud_score for r in models.click_fraud_scores(parse_ad_clicks(log), listed).collect()] == [0.0]
+
+    assert models.session_purchase_propensity(b.actions(spark, []), b.users(spark, [])).count() == 0
+    row = dict(session_id="s", user_id=1, page_id=1, action_time="2024-01-01 10:00:00")
+    scored = models.session_purchase_propensity(b.actions(spark, [row]), b.users(spark, [])).collect()
+    assert [(r.session_id, r.held_out, r.probability) for r in scored] == [("s", False, 0.0)]
