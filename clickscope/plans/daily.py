@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickscope.functions.times import parse_action_time
+from clickscope.functions.times import format_action_time, parse_action_time
 from clickscope.operators import products, sessions
 from clickscope.operators.areas import user_areas
 from clickscope.operators.joins import broadcast_if_small
 from clickscope.session import new_run_folder
-from clickscope.sinks.actions import LOAD_DAY
+from clickscope.sinks.actions import DAY_SECONDS, LOAD_DAY, ActionTable, time_span
 from clickscope.sinks.tables import ChangeLog, VersionedTable
 from clickscope.sources.tables import Tables
 
@@ -66,6 +66,25 @@ class DailyTables:
         """(day, area, product_id, click_count) of all clicks so far; clicks without a time have no day."""
         return self.clicks.read().groupBy("day", "area", "product_id").agg(F.sum("click_count").alias("click_count"))
 
+    def area_clicks_between(
+        self, actions: ActionTable, user_area: DataFrame, catalogue: DataFrame, start: str | None = None, end: str | None = None
+    ) -> DataFrame:
+        """``area_product_clicks`` of the actions from ``start`` to ``end``, both included.
+
+        Whole UTC days come from the stored daily counts. Only a first or last day that
+        the range cuts is counted from its ``actions``, which must hold the same load days.
+        """
+        low, high = time_span(self.clicks.spark, start, end)
+        first, after = -(-low // DAY_SECONDS), (high + 1) // DAY_SECONDS  # whole days: first <= day < after
+        counts = self.clicks.read().where(F.unix_date("day").between(first, after - 1)).drop(LOAD_DAY)
+        cut = [(low, high)] if first >= after else [(low, first * DAY_SECONDS - 1), (after * DAY_SECONDS, high)]
+        known = catalogue.select("product_id")
+        for begin, until in cut:
+            if begin <= until:
+                rows = actions.between(begin, until).withColumn("action_time", format_action_time("action_time"))
+                counts = counts.unionByName(_city_product_clicks(rows, user_area, known))
+        return products.sum_area_clicks(counts, "click_count", catalogue)
+
 
 def _city_product_clicks(actions: DataFrame, user_area: DataFrame, known: DataFrame) -> DataFrame:
     """Clicks per UTC day, city and product, counted per user before they meet the cities."""

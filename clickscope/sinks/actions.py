@@ -11,6 +11,15 @@ from clickscope.sinks.parts import part_name
 from clickscope.sinks.tables import VersionedTable
 
 LOAD_DAY = "load_date"
+DAY_SECONDS = 86_400
+#: Bounds of an open time range, in seconds: whole days far beyond any action.
+EARLIEST, LATEST = -(10**8) * DAY_SECONDS, 10**8 * DAY_SECONDS - 1
+
+
+def time_span(spark: SparkSession, start: str | None, end: str | None) -> tuple[int, int]:
+    """First and last second of a time range; texts like those of saved tasks."""
+    first, last = spark.range(1).select(*(F.unix_seconds(parse_bound(F.lit(t))) for t in (start, end))).first()
+    return EARLIEST if first is None else first, LATEST if last is None else last
 
 
 class ActionTable:
@@ -45,8 +54,10 @@ class ActionTable:
 
     def read(self, start: str | None = None, end: str | None = None) -> DataFrame:
         """Actions from ``start`` to ``end``, both included; texts like those of saved tasks."""
-        span = self.spark.range(1).select(*(F.unix_seconds(parse_bound(F.lit(t))) for t in (start, end))).first()
-        low, high = (x if x is not None else default for x, default in zip(span, (-(2**62), 2**62), strict=True))
+        return self.between(*time_span(self.spark, start, end))
+
+    def between(self, low: int, high: int) -> DataFrame:
+        """Actions from second ``low`` to second ``high`` since 1970."""
         spans = self.typed.note()["spans"]
         days = [day for day, (first, last) in spans.items() if first <= high and last >= low]
         at = F.unix_seconds("action_time")

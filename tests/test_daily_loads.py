@@ -2,12 +2,14 @@
 
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from clickscope.operators import products, sessions
 from clickscope.operators.areas import user_areas
 from clickscope.plans.daily import DailyTables
 from clickscope.session import work_root
+from clickscope.sinks.actions import ActionTable
 from clickscope.sources.tables import Tables
 
 
@@ -35,3 +37,47 @@ def test_days_in_any_order_and_repeated_equal_one_run(spark, data_root):
     assert _same(found, per_area)
     load(days[2], actions.limit(0))  # the day turns out to be empty
     assert _same(tables.sessions(), sessions.session_summary(actions.where(F.col("date") != days[2])))
+
+
+@pytest.fixture(scope="module")
+def loaded(spark, data_root):
+    """Five load days as raw actions, daily tables and typed actions."""
+    t = Tables(spark, f"{data_root}/odd")
+    days = sorted(r[0] for r in t.actions().select("date").distinct().collect())[3:8]
+    actions, areas = t.actions().where(F.col("date").isin(days)), user_areas(t.users(), t.cities())
+    root = f"{work_root(spark).rstrip('/')}/test-ranges-{uuid.uuid4().hex[:8]}"
+    tables, typed = DailyTables(spark, root), ActionTable(spark, root)
+    for day in days:
+        tables.load(day, actions.where(F.col("date") == day), areas, t.products().select("product_id"))
+    typed.load(actions)
+    return t, days, actions, areas, tables, typed
+
+
+@pytest.mark.parametrize(
+    ("start", "end"),
+    [
+        ((1, "10:30:00"), (3, "09:15:20")),  # whole days between two cut ones
+        ((1, "00:00:00"), (2, "23:59:59")),  # whole days only
+        ((2, "08:00:00"), (2, "17:00:00")),  # within a day
+        ((1, "22:00:00"), (2, "02:00:00")),  # over midnight, no whole day
+        (None, (2, "12:00:00")),
+        ((3, "12:00:00"), None),
+        (None, None),
+    ],
+)
+def test_time_ranges_from_daily_counts_equal_those_from_rows(loaded, start, end):
+    t, days, actions, areas, tables, typed = loaded
+    start, end = (bound and f"{days[bound[0]]} {bound[1]}" for bound in (start, end))
+    found = tables.area_clicks_between(typed, areas, t.products(), start, end)
+    at = F.col("at")
+    rows = actions.withColumn("at", F.try_to_timestamp("action_time", F.lit("yyyy-MM-dd HH:mm:ss"))).where(at.isNotNull())
+    rows = rows.where(at >= start) if start else rows
+    rows = rows.where(at <= end) if end else rows
+    assert rows.count() > 0
+    assert _same(found, products.area_product_clicks(rows, areas, t.products()))
+
+
+def test_whole_days_need_no_rows(loaded):
+    t, days, _, areas, tables, _ = loaded
+    found = tables.area_clicks_between(None, areas, t.products(), f"{days[1]} 00:00:00", f"{days[2]} 23:59:59")
+    assert found.count() > 0
