@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -131,6 +132,18 @@ def test_packed_sequences_have_no_gaps(odd_docs):
     assert sum(r.piece == 0 for r in rows) == odd_docs.count()
 
 
+def test_pieces_hold_the_ids_of_their_documents(odd_docs):
+    file, expected = tokenizer_file("byte_bpe_50k.json"), Counter()
+    encode = Tokenizer.from_file(file).encode
+    for doc in odd_docs.select("doc_id", "text").collect():  # a repeated row has its pieces again
+        ids = np.array([*encode(doc.text or "", add_special_tokens=False).ids, 0], "<u4")
+        ends = range((len(ids) - 1) % 64 + 1, len(ids) + 1, 64)  # only the first piece may be shorter
+        for i, (start, end) in enumerate(zip([0, *ends], ends, strict=False)):
+            expected[doc.doc_id, i, start, end - start, zlib.crc32(ids[start:end].tobytes())] += 1
+    found = packing.pack_documents(odd_docs, file, 64).select("doc_id", "piece", "start", "length", "ids_crc32")
+    assert Counter(map(tuple, found.collect())) == expected
+
+
 def test_targets_share_all_words():
     found = mixing.share_out({"a": 10, "b": 1000, "c": 0, None: 90}, {"a": 5, "b": 1, "c": 1, None: 2}, 3)
     assert found["a"] == 30 and found[None] == 270 and found["c"] == 0
@@ -145,6 +158,19 @@ def test_mixture_comes_near_its_targets(spark, data_root):
     assert taken == pytest.approx(sum(r.size for r in rows), rel=0.01) and len(targets) == 3
 
 
+def test_every_source_comes_near_its_target(spark, data_root):
+    documents = read_table(spark, f"{data_root}/sf0.1", "documents").select("doc_id", "source")
+    size, target, taken = Counter(), {}, Counter()
+    for r in mixing.mixing_report(spark, f"{data_root}/sf0.1").join(documents, "doc_id").collect():
+        size[r.source] += r.size
+        taken[r.source] += r.taken
+        target[r.source] = r.target
+    names = sorted(size, key=lambda x: (x is None, x))
+    expected = mixing.share_out(dict(size), {x: (5, 2, 1)[i % 3] for i, x in enumerate(names)}, 3)
+    assert target == pytest.approx(expected)
+    assert all(taken[x] == pytest.approx(target[x], rel=0.03) for x in names), (taken, target)
+
+
 def test_mixture_keeps_columns(odd_docs):
     assert mixing.mix(odd_docs).columns == odd_docs.columns
     assert mixing.mix(odd_docs.limit(0)).count() == 0
