@@ -75,6 +75,14 @@ def test_only_keys_past_the_limit_are_ordered(spark, data_root):
     assert plan.index("Window") < plan.index("LeftSemi")
 
 
+def test_a_message_is_split_once_per_scan(spark, data_root):
+    log = Tables(spark, f"{data_root}/sf0.001").ad_log()
+    keys = ["date", "user_id", "ad_id"]
+    counts = ads.user_ad_counts(ads.parse_ad_clicks(log))
+    plan = plan_of(counts.join(counts.select(*keys).hint("merge"), keys, "left_semi"))
+    assert plan.count("split(") == plan.count("Scan parquet") // 2 == 2  # a scan is named in the tree and below it
+
+
 def test_cohort_predicates_reach_the_user_scan(spark, data_root):
     plan = plan_of(tasks.filter_user_cohort(spark, f"{data_root}/sf0.001", 1))
     pushed = [line for line in plan.splitlines() if "PushedFilters" in line]
