@@ -34,8 +34,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents as often as their source's target weight takes them."""
-    return mix(docs)
+    """Documents as often as their source's target weight takes them, with rare
+    languages of a source raised and common ones lowered."""
+    return mix(docs, within="lang")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from clickscope.llm import language_id, line_quality, mixing, packing, simhash, token_files, toxicity
 from clickscope.llm.common import read_table, tokenizer_file
 from clickscope.llm.components import connected_components
@@ -171,7 +172,16 @@ def test_every_source_comes_near_its_target(spark, data_root):
     assert all(taken[x] == pytest.approx(target[x], rel=0.03) for x in names), (taken, target)
 
 
+def test_pipeline_mixture_follows_the_language(spark):
+    """Made up: one source with 1,800 English and 200 German texts of ten words."""
+    rows = [(i, f"{i} " + "word " * 9, "de" if i % 10 == 0 else "en", "web") for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")
+    taken = {r.lang: r["count"] for r in corpus_pipeline.mix_sources(spark, docs, "").groupBy("lang").count().collect()}
+    assert taken == {"en": pytest.approx(1500, abs=2), "de": pytest.approx(500, abs=2)}
+
+
 def test_mixture_keeps_columns(odd_docs):
+    assert mixing.mix(odd_docs, within="lang").columns == odd_docs.columns
     assert mixing.mix(odd_docs).columns == odd_docs.columns
     assert mixing.mix(odd_docs.limit(0)).count() == 0
 
