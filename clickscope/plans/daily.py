@@ -9,7 +9,7 @@ from clickscope.functions.times import format_action_time, parse_action_time
 from clickscope.operators import products, sessions
 from clickscope.operators.areas import user_areas
 from clickscope.operators.joins import broadcast_if_small
-from clickscope.session import new_run_folder
+from clickscope.session import new_run_folder, work_root
 from clickscope.sinks.actions import DAY_SECONDS, LOAD_DAY, ActionTable, time_span
 from clickscope.sinks.tables import ChangeLog, VersionedTable
 from clickscope.sources.tables import Tables
@@ -52,6 +52,7 @@ class DailyTables:
         touched = self.session_parts.read(parts=[day]).select("session_id")
         if before is not None:
             touched = touched.union(before.select("session_id")).distinct()
+        touched = touched.hint("merge")  # every load would send a broadcast through the driver
         whole = sessions.merge_summaries(self.session_parts.read().join(touched, "session_id", "left_semi"))
         if before is not None:  # a rerun may leave a session without rows
             whole = touched.join(whole, "session_id", "left").fillna({"step_len": 0})
@@ -105,7 +106,9 @@ def load_all_days(spark: SparkSession, tables_dir: str, output_dir: str) -> Dail
     """Load the stored actions as nightly runs would, in ascending order of load days."""
     t = Tables(spark, tables_dir)
     actions, tables = t.actions(), DailyTables(spark, output_dir)
-    areas = broadcast_if_small(user_areas(t.users(), t.cities()), materialize=True)
+    work_root(spark)
+    # Users are many and meet every day's clicks: a broadcast would send them all through the driver each time.
+    areas = user_areas(t.users(), t.cities()).checkpoint().hint("merge")
     known = broadcast_if_small(products.product_labels(t.products()).select("product_id"))
     for row in actions.select("date").distinct().orderBy("date").collect():
         tables.load(row.date, actions.where(F.col("date") == row.date), areas, known)
