@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from itertools import cycle
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -91,7 +92,7 @@ def mixing_plan(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, most
         if not open_:
             break
         shift = _HASH_BITS - level * _LEVEL_BITS
-        state = spark.createDataFrame(open_, f"of {kind}, of_part string, prefix bigint, budget double")
+        state = _local_table(spark, open_, f"of {kind}, of_part string, prefix bigint, budget double")
         histogram = (
             documents.join(F.broadcast(state), belongs(documents, state))
             .where(F.shiftright("hash", shift + _LEVEL_BITS) == F.col("prefix"))
@@ -118,12 +119,19 @@ def mixing_plan(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, most
             else:
                 still.append((s, p, r.bucket, budget - (r.upto - r.words)))
         open_ = still
-    return spark.createDataFrame(
+    return _local_table(
+        spark,
         [(*key, *row) for key, row in plan.items()],
         f"of {kind}, of_part string, source_size bigint, target double, copies int, threshold bigint",
     )
 
 
+def _local_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A few rows as a table, sent as Arrow so that no Python worker has to start for them."""
+    names = [part.split()[0] for part in schema.split(", ")]
+    return spark.createDataFrame(pa.table({c: pa.array([r[i] for r in rows]) for i, c in enumerate(names)}), schema)
+
+
 def belongs(documents: DataFrame, plan: DataFrame) -> F.Column:
     return documents.source.eqNullSafe(plan.of) & documents.part.eqNullSafe(plan.of_part)
 

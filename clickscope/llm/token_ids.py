@@ -15,9 +15,10 @@ from tokenizers.pre_tokenizers import ByteLevel
 #: Letters, then what starts with an ASCII sign or digit: these encode apart as well.
 _STEM = re.compile(r"([A-Za-zÀ-ÖØ-öø-ɏ]+)([!-@\[-`{-~].*)", re.DOTALL).fullmatch
 
-#: Words a worker remembers with their ids (about 150 MB); others are encoded anew.
-REMEMBERED_WORDS = 900_000
-_TEXTS_AT_ONCE = 1000
+#: Words a worker remembers with their ids (about 45 MB); others are encoded anew.
+REMEMBERED_WORDS = 250_000
+#: Few, since a text split into words takes many times its own memory.
+_TEXTS_AT_ONCE = 200
 _WORDS_AT_ONCE = 20_000
 
 
@@ -42,7 +43,7 @@ class TextEncoder:
         self.words: dict[str, bytes] = {}  # as they stand after a space
         self.tails: dict[str, bytes] = {}  # what follows the letters of a word
         vocab = self.tokenizer.get_vocab()
-        self.id_type = id_type(path)
+        self.id_type = _id_type(self.tokenizer)
         self.starts = np.zeros(max(vocab.values()) + 1, bool)
         self.starts[[i for t, i in vocab.items() if t.startswith("Ġ")]] = True
         by_word = isinstance(self.tokenizer.pre_tokenizer, ByteLevel) and not self.tokenizer.normalizer
@@ -133,4 +134,8 @@ def map_token_ids(
 def id_type(tokenizer: str) -> np.dtype:
     """How ``map_token_ids`` lays out the ids of a tokenizer: in two bytes where
     its vocabulary allows it, else in four."""
-    return np.dtype("<u2" if Tokenizer.from_file(tokenizer).get_vocab_size() <= 1 << 16 else "<u4")
+    return _id_type(Tokenizer.from_file(tokenizer))
+
+
+def _id_type(tokenizer: Tokenizer) -> np.dtype:
+    return np.dtype("<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4")

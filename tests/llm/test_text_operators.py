@@ -1,6 +1,7 @@
 """Operators on texts against brute force, round trips and held-out labels."""
 
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -80,6 +81,21 @@ def test_words_encode_like_whole_texts():
     assert 50256 not in np.frombuffer(literal.encode(texts[-1:])[0], encoder.id_type)
 
 
+def test_encoder_stays_small_over_ever_new_words():
+    encoder = TextEncoder(tokenizer_file("byte_bpe_50k.json"))
+    letters = str.maketrans("0123456789", "ghijklmnop")
+    texts = [" ".join(f"{n:x}".translate(letters) for n in range(at, at + 1000)) for at in range(0, 500_000, 1000)]
+    tracemalloc.start()
+    try:
+        for at in range(0, len(texts), 100):
+            last = encoder.encode(texts[at : at + 100])[-1]
+        held = tracemalloc.get_traced_memory()[0]
+    finally:
+        tracemalloc.stop()
+    assert held < 50 << 20
+    assert np.frombuffer(last, encoder.id_type).tolist() == encoder.tokenizer.encode(texts[-1], add_special_tokens=False).ids
+
+
 def test_ranks_survive_the_byte_format():
     ranks = np.array([0, 255, 256, 65535, 65536, 1 << 24, (1 << 32) - 1, 3, 4], np.uint32)
     control, data = token_files.encode_ranks(ranks)
