@@ -1,11 +1,13 @@
 """Operators on texts against brute force, round trips and held-out labels."""
 
+import os
 import random
 import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -14,7 +16,7 @@ import corpus_pipeline
 from clickscope.llm import language_id, line_quality, mixing, packing, simhash, token_files, toxicity
 from clickscope.llm.common import read_table, tokenizer_file
 from clickscope.llm.components import connected_components
-from clickscope.llm.token_ids import TextEncoder
+from clickscope.llm.token_ids import TextEncoder, map_token_ids
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, score double, size int, ids string"
 
@@ -96,6 +98,42 @@ def test_encoder_stays_small_over_ever_new_words():
     assert np.frombuffer(last, encoder.id_type).tolist() == encoder.tokenizer.encode(texts[-1], add_special_tokens=False).ids
 
 
+def test_letters_encode_once_whatever_follows(monkeypatch):
+    encoder, seen = TextEncoder(tokenizer_file("byte_bpe_50k.json")), []
+    own = encoder.tokenizer
+
+    class Counting:
+        def encode_batch_fast(self, texts, **options):
+            seen.extend(texts)
+            return own.encode_batch_fast(texts, **options)
+
+    monkeypatch.setattr(encoder, "tokenizer", Counting())
+    texts = [f"a quixotry{tail} b" for tail in ("\nc", "\td\n\ne", ".\nf", "", "'s")]
+    found = [encoder.encode([t])[0] for t in texts]
+    assert sum("quixotry" in t for t in seen) == 1
+    assert [np.frombuffer(x, encoder.id_type).tolist() for x in found] == [
+        own.encode(t, add_special_tokens=False).ids for t in texts
+    ]
+
+
+def test_any_white_space_between_words_encodes_like_whole_texts():
+    encoder, r = TextEncoder(tokenizer_file("byte_bpe_50k.json")), random.Random(2)
+    signs = "ab  \n\t.'s\x1c\x85\xa0\u2003\u2028\u3000\u200b\x00"
+    texts = ["".join(r.choice(signs) for _ in range(r.randint(0, 12))) for _ in range(5000)]
+    found = [np.frombuffer(x, encoder.id_type).tolist() for x in encoder.encode(texts)]
+    assert found == [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_tasks_encode_on_one_thread(spark):
+    def rows(keys, ids):
+        setting = [os.environ.get("TOKENIZERS_PARALLELISM")] * len(keys)
+        return pa.RecordBatch.from_arrays([keys, pa.array(setting)], ["doc_id", "threads"])
+
+    docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id bigint, text string")
+    found = map_token_ids(docs, tokenizer_file("byte_bpe_50k.json"), rows, "doc_id bigint, threads string").collect()
+    assert sorted(map(tuple, found)) == [(1, "false"), (2, "false")]
+
+
 def test_ranks_survive_the_byte_format():
     ranks = np.array([0, 255, 256, 65535, 65536, 1 << 24, (1 << 32) - 1, 3, 4], np.uint32)
     control, data = token_files.encode_ranks(ranks)
