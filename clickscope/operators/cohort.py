Read the actions once for all session tasks of run_saved_tasks

Symptom: run_saved_tasks read and shuffled all action rows again for every session task, and each of these tasks grouped its sessions up to five times.
Evidence: On 2,407,200 actions and 12 saved tasks it scanned the action table 9 times, read 22,588,926 rows, ran 307 stages and shuffled 909 MB, most of it whole action rows on their way to the cohort join. Sampling sessions computed the session starts once for the choice and three times for the quotas.
Fix: All session tasks share one join of the actions with the users, which marks the rows of each cohort and is kept on disk until the tasks are done. Sampling stores the session starts once and takes quotas and choice from them. Page and product tasks still read their own two or three columns.
Effect: at 1 GB of input CPU 1449 -> 1287 s, shuffle 2.82 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 26.64 -> 27.24 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 6487 -> 5228 s, shuffle 49.02 -> 15.88 GB, spill 0.80 -> 0.00 GB, read 109.39 -> 102.09 GB, longest task 41 -> 19 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1336 -> 1248 s, shuffle 2.68 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 25.96 -> 26.69 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickscope.functions.times import parse_action_time, parse_bound
+from clickscope.session import work_root
 from clickscope.sources.tasks import TaskParams
 
 
@@ -95,3 +100,26 @@ def cohort_actions(
         actions = filter_time_range(actions, params, load_delay_days)
     cohort = filter_user_cohort(users, params).select("user_id")
     return actions.join(cohort, "user_id", "left_semi").select(*actions.columns)
+
+
+# Columns that mark the cohorts of several tasks, numbered as the tasks are.
+_MARK = "_in_cohort_"
+
+
+def mark_cohorts(actions: DataFrame, users: DataFrame, tasks: Sequence[TaskParams]) -> DataFrame:
+    """Action rows of any of the tasks' cohorts, marked with the cohorts they belong to.
+
+    The actions meet the users once, however many tasks there are; ``marked_actions``
+    then gives each task its rows. The cohorts are stored before the join, so that both
+    of its sides are plain shuffles and a hot user's partition can be split.
+    """
+    marks = [f"{_MARK}{i}" for i in range(len(tasks))]
+    members = users.groupBy("user_id").agg(*(F.bool_or(cohort_condition(p)).alias(m) for m, p in zip(marks, tasks)))
+    work_root(users.sparkSession)
+    members = members.where(reduce(or_, map(F.col, marks))).checkpoint()
+    return actions.join(members, "user_id").select(*actions.columns, *marks)
+
+
+def marked_actions(marked: DataFrame, number: int) -> DataFrame:
+    """The rows that ``cohort_actions`` without a time range gives for task ``number`` of ``mark_cohorts``."""
+    return marked.where(F.col(f"{_MARK}{number}")).select(*(c for c in marked.columns if not c.startswith(_MARK)))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from clickscope.functions.numbers import floor_div
 from clickscope.functions.times import format_action_time, parse_action_time, utc_hour
 from clickscope.operators.joins import broadcast_bounded, broadcast_if_small
+from clickscope.session import work_root
 from clickscope.sources.tables import ACTION_SCHEMA
 
 DEFAULT_SAMPLE_SIZE = 1000
@@ -118,12 +119,9 @@ def sample_actions_by_hour(
 
 def session_starts(actions: DataFrame) -> DataFrame:
     """(session_id, start, end) over parseable times; sessions without any are absent."""
-    return (
-        actions.select("session_id", parse_action_time().alias("ts"))
-        .where(F.col("ts").isNotNull())
-        .groupBy("session_id")
-        .agg(F.min("ts").alias("start"), F.max("ts").alias("end"))
-    )
+    ts = parse_action_time()
+    spans = actions.groupBy("session_id").agg(F.min(ts).alias("start"), F.max(ts).alias("end"))
+    return spans.where(F.col("start").isNotNull())
 
 
 def session_hour_quotas(starts: DataFrame, n: int = DEFAULT_SAMPLE_SIZE) -> DataFrame:
@@ -165,9 +163,11 @@ def sample_sessions_by_hour(
 
     Within an hour the sessions with the smallest seeded hashes are taken,
     a uniform choice. The literal bound n on the rank lets each task keep
-    at most n sessions per hour before the shuffle.
+    at most n sessions per hour before the shuffle. The starts feed the quotas
+    and the choice, so they are stored once.
     """
-    spans = session_starts(actions)
+    work_root(actions.sparkSession)
+    spans = session_starts(actions).select("session_id", "start").checkpoint()
     starts = spans.select("session_id", utc_hour("start").alias("hour"))
     quotas = session_hour_quotas(spans, n)
     key = F.xxhash64(F.lit(seed), F.col("session_id"))

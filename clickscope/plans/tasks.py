@@ -30,6 +30,7 @@ from clickscope.sources.tasks import (
     SESSION_TASK,
     TASK_TYPES,
     TaskParameterError,
+    TaskParams,
     load_task_params,
     task_params_report,
 )
@@ -295,17 +296,25 @@ def session_analysis_job(
 ) -> DataFrame:
     """Write the five session result tables of a session task.
 
-    The parameters are validated before any action is read. The cohort's
-    actions feed five outputs, so they are persisted once (memory and disk;
-    a lost block is recomputed from its lineage).
+    The parameters are validated before any action is read.
     """
     t = Tables(spark, tables_dir)
     params = load_task_params(t.tasks(), task_id)
     actions = cohort.cohort_actions(t.actions(), t.users(), params, use_time_range=False)
+    out = _output(spark, output_dir, "session-analysis")
+    write_session_results(actions, task_id, out)
+    return read_task_result(spark, f"{out}/{SESSION_AGGR_STAT}", task_id)
+
+
+def write_session_results(actions: DataFrame, task_id: int, out: str) -> None:
+    """Write the five result tables of a session task from its cohort's actions.
+
+    The actions feed five outputs, so they are persisted once (memory and disk;
+    a lost block is recomputed from its lineage).
+    """
     actions = actions.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         results = session_results(actions, task_id)
-        out = _output(spark, output_dir, "session-analysis")
         for name, df in (
             (SESSION_AGGR_STAT, results.aggr_stat),
             (SESSION_RANDOM_EXTRACT, results.random_extract),
@@ -316,7 +325,6 @@ def session_analysis_job(
             write_task_result(df, f"{out}/{name}", task_id)
     finally:
         actions.unpersist()
-    return read_task_result(spark, f"{out}/{SESSION_AGGR_STAT}", task_id)
 
 
 def session_detail(
@@ -363,6 +371,9 @@ _RUNNERS = {
     HOT_GOODS_TASK: hot_products_job,
 }
 
+# Session tasks that share one pass over the actions; each adds a column to it.
+_SHARED_TASKS = 16
+
 
 def run_saved_tasks(
     spark: SparkSession,
@@ -379,12 +390,23 @@ def run_saved_tasks(
     replaces only its own task's partition of the result tables (a staged
     dynamic overwrite), so concurrent jobs do not touch each other's rows. A
     rejected task does not stop the others.
+
+    Session tasks need whole action rows, so they share them: the actions are
+    read and joined to the users once for all, and kept on disk until the tasks are done.
     """
     t = Tables(spark, tables_dir)
     report = task_params_report(t.tasks()).select("task_id", "task_type", "valid", "error")
     out = _output(spark, output_dir, "saved-tasks")
     rows = report.orderBy("task_id").collect()
 
+    def session_params(row) -> TaskParams | None:
+        if row["task_type"] != SESSION_TASK or not row["valid"]:
+            return None
+        try:
+            return load_task_params(t.tasks(), row["task_id"])
+        except TaskParameterError:  # reported when the task runs
+            return None
+
     def run(row) -> tuple:
         task_id, task_type = row["task_id"], row["task_type"]
         if task_type not in TASK_TYPES:
@@ -398,7 +420,28 @@ def run_saved_tasks(
         return (task_id, task_type, "done", None)
 
     with ThreadPoolExecutor(max_workers=max(1, parallel_tasks)) as pool:
-        outcomes = list(pool.map(run, rows))
+        params = list(pool.map(session_params, rows))
+        outcomes = list(pool.map(run, (row for row, own in zip(rows, params) if own is None)))
+        session_tasks = [own for own in params if own is not None]
+        for first in range(0, len(session_tasks), _SHARED_TASKS):
+            outcomes += _run_session_tasks(t, session_tasks[first : first + _SHARED_TASKS], out, pool)
     return spark.createDataFrame(
-        outcomes, "task_id bigint, task_type string, status string, error string"
+        sorted(outcomes, key=lambda outcome: outcome[0]),
+        "task_id bigint, task_type string, status string, error string",
     )
+
+
+def _run_session_tasks(t: Tables, group: list[TaskParams], out: str, pool: ThreadPoolExecutor) -> list[tuple]:
+    """Write the results of several session tasks from one pass over the actions."""
+    marked = cohort.mark_cohorts(t.actions(), t.users(), group).persist(StorageLevel.DISK_ONLY)
+
+    def run(number: int) -> tuple:
+        task_id = group[number].task_id
+        write_session_results(cohort.marked_actions(marked, number), task_id, out)
+        return (task_id, SESSION_TASK, "done", None)
+
+    try:
+        marked.count()  # stored before the tasks start, or several would compute it at once
+        return list(pool.map(run, range(len(group))))
+    finally:
+        marked.unpersist()

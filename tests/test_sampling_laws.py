@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from clickscope.functions.times import parse_action_time, utc_hour
 from clickscope.operators import sampling
 from clickscope.sources.tables import Tables
+from tests import builders as b
 
 
 @pytest.fixture(scope="module")
@@ -89,3 +90,12 @@ def test_action_draws_are_with_replacement_and_spread(spark):
     many = sampling.sample_actions_by_hour(acts.unionByName(acts).unionByName(acts), n=1000, seed=1)
     assert many.count() == 9
     assert {r.session_id for r in many.collect()} <= {"s0", "s1", "s2"}
+
+
+def test_sampled_sessions_are_chosen_from_starts_stored_once(spark, tmp_path):
+    rows = [{"session_id": str(i), "action_time": f"2024-03-01 1{i}:00:00"} for i in range(5)]
+    rows += [{"session_id": "0", "action_time": None}, {"session_id": "untimed", "action_time": "noon"}]
+    b.actions(spark, rows).write.parquet(f"{tmp_path}/actions")
+    sampled = sampling.sample_sessions_by_hour(spark.read.parquet(f"{tmp_path}/actions"))
+    assert sorted(r.session_id for r in sampled.collect()) == ["0", "1", "2", "3", "4"]
+    assert "FileScan" not in sampled._jdf.queryExecution().executedPlan().toString()

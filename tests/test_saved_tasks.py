@@ -3,9 +3,13 @@
 import os
 import uuid
 
+from clickscope.operators import cohort
 from clickscope.plans import tasks
 from clickscope.session import work_root
 from clickscope.sinks.tables import read_task_result
+from clickscope.sources.tables import Tables
+from clickscope.sources.tasks import TaskParams
+from tests import builders as b
 
 
 def _result_rows(spark, out: str) -> dict[str, list]:
@@ -41,3 +45,49 @@ def test_outcomes_follow_validation_and_reruns_replace(spark, data_root):
     again = tasks.run_saved_tasks(spark, tables_dir, output_dir=out, parallel_tasks=3).collect()
     assert sorted(again) == sorted(first)
     assert _result_rows(spark, out) == results
+
+
+def test_marked_cohorts_equal_single_ones(spark):
+    users = b.users(
+        spark,
+        [
+            {"user_id": 1, "age": 30, "sex": "F"},
+            {"user_id": 2, "age": 50, "sex": None},
+            {"user_id": 3, "age": None, "sex": "M"},
+            {"user_id": 4, "age": 30, "sex": "M"},  # listed twice, each time for another task
+            {"user_id": 4, "age": 70, "sex": "F"},
+            {"user_id": None, "age": 30, "sex": "F"},
+        ],
+    )
+    actions = b.actions(spark, [{"user_id": u, "session_id": str(i)} for i, u in enumerate([1, 1, 1, 2, 3, 4, 4, 5, None])])
+    actions = actions.union(actions.where("user_id = 1"))
+    params = [
+        TaskParams(1, ages=(20, 40), genders=("M",)),
+        TaskParams(2, genders=("F",)),
+        TaskParams(3),
+        TaskParams(4, ages=(90, 99)),
+    ]
+    marked = cohort.mark_cohorts(actions, users, params)
+    for number, own in enumerate(params):
+        expected = cohort.cohort_actions(actions, users, own)
+        found = cohort.marked_actions(marked, number)
+        assert found.columns == expected.columns
+        order = ["session_id"]
+        assert found.orderBy(*order).collect() == expected.orderBy(*order).collect()
+
+
+def test_session_tasks_read_the_actions_once(spark, tmp_path, monkeypatch):
+    b.users(spark, [{"user_id": i, "age": 20 + i} for i in range(6)]).write.parquet(f"{tmp_path}/user_info.parquet")
+    rows = [{"user_id": i % 6, "session_id": str(i), "action_time": f"2024-03-01 10:00:{i:02}"} for i in range(12)]
+    b.actions(spark, rows).write.parquet(f"{tmp_path}/user_visit_action.parquet")
+    saved = [(1, "session", "{}"), (2, "session", '{"ages": [20, 22]}'), (3, "session", '{"ages": [90, 99]}')]
+    b.tasks(spark, saved).write.parquet(f"{tmp_path}/task.parquet")
+    reads = []
+    actions = Tables.actions
+    monkeypatch.setattr(Tables, "actions", lambda self: reads.append(1) or actions(self))
+    out = str(tmp_path / "out")
+    report = tasks.run_saved_tasks(spark, str(tmp_path), output_dir=out).collect()
+    assert [(r.task_id, r.status) for r in report] == [(1, "done"), (2, "done"), (3, "done")]
+    stats = read_task_result(spark, f"{out}/{tasks.SESSION_AGGR_STAT}").collect()
+    assert {r.task_id: r.session_count for r in stats} == {1: 12, 2: 6, 3: 0}
+    assert len(reads) == 1
