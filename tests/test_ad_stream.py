@@ -10,6 +10,7 @@ import datetime as dt
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from clickscope.session import work_root
 from clickscope.streaming import counts as sc
@@ -265,3 +266,30 @@ def test_listing_from_earlier_counts(spark):
     )
     listed = {r.user_id: r.batch_id for r in ads.listing_batches(clicks, 2, prior).collect()}
     assert listed == {1: 11, 4: 12}
+
+
+@pytest.mark.parametrize("length", ["60 minutes", "5 minutes"])
+@pytest.mark.parametrize("changed", [None, "changed"])
+def test_sliding_hours_equal_those_of_single_minutes(spark, length, changed):
+    """Around midnight, with gaps, shared minutes, no ad and no time."""
+    at = [0, 1, 2, 30, 59, 60, 61, 200, 1380, 1381, 1439, 1440, 1441, 1500, 2880, 4320]
+    rows = [(60 * m, ad, 1 + (m * ad) % 7, [True, False, None][(m + ad) % 3]) for m in at for ad in (1, 2)]
+    rows += [(60, None, 4, True), (None, 1, 9, True), (60 * 30, 1, 2, True)]
+    counts = spark.createDataFrame(rows, "s long, ad_id long, click_count long, changed boolean")
+    counts = counts.withColumn("minute", F.timestamp_seconds("s")).drop("s")
+    of_interest = F.bool_or(F.coalesce("changed", F.lit(False))) if changed else F.lit(True)
+    expected = (
+        counts.groupBy(F.window("minute", length, "1 minute").alias("w"), "ad_id")
+        .agg(F.sum("click_count").alias("click_count"), of_interest.alias("kept"))
+        .where("kept")
+        .select("w.start", "w.end", "ad_id", "click_count")
+    )
+    found = ads.sliding_ad_clicks(counts, length, changed)
+    assert found.dtypes == [("window_start", "timestamp"), ("window_end", "timestamp"), ("ad_id", "bigint"), ("click_count", "bigint")]
+    assert sorted(map(str, map(tuple, found.collect()))) == sorted(map(str, map(tuple, expected.collect())))
+
+
+def test_sliding_hours_are_written_out_after_the_shuffle(spark):
+    counts = spark.range(5).select(F.timestamp_seconds(F.col("id") * 60).alias("minute"), F.lit(1).alias("ad_id"), F.lit(1).alias("click_count"))
+    plan = ads.sliding_ad_clicks(counts)._jdf.queryExecution().executedPlan().toString()
+    assert "Expand" not in plan and "Aggregate" not in plan and plan.count("Exchange") == 1
